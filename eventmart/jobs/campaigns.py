@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_RUN_TS, REPORT_USER
 from eventmart.jobs.common import flat_log, table
+from eventmart.jobs.sqlparts import kind as _kind
+from eventmart.jobs.sqlparts import week_start as _week
 from eventmart.operators import campaigns as ops
 from eventmart.operators.approx import approx_distinct
 from eventmart.operators.orders import order_lifecycle
@@ -123,3 +125,112 @@ def tenant_slice_overwrite(
         "number_of_campaigns_transferred",
         "total_number_of_unsubscribe",
     )
+
+
+# --- reference SQL -----------------------------------------------------------
+
+_R = f"(SELECT *, {_kind()} AS kind, CAST(response_ts AS DATE) AS day FROM campaign_responses)"
+
+CAMPAIGN_SENDS_SQL = f"""SELECT campaign_id, count(DISTINCT response_id) AS number_of_campaigns_transferred,
+  min(day) AS date_first_campaign_sent_with_campaign_name, max(day) AS date_last_campaign_sent_with_campaign_name
+FROM {_R} WHERE kind = 'sent' GROUP BY campaign_id"""
+
+CAMPAIGN_RESPONSE_SUMMARY_SQL = f"""SELECT campaign_id,
+  min(day) FILTER (WHERE kind = 'open') AS first_date_of_open, max(day) FILTER (WHERE kind = 'open') AS last_date_of_open,
+  min(day) FILTER (WHERE kind = 'click') AS first_date_of_click, max(day) FILTER (WHERE kind = 'click') AS last_date_of_click,
+  min(day) FILTER (WHERE kind = 'unsubscribe') AS first_date_of_unsubscribe,
+  max(day) FILTER (WHERE kind = 'unsubscribe') AS last_date_of_unsubscribe,
+  count(DISTINCT response_id) FILTER (WHERE kind = 'unsubscribe') AS total_number_of_unsubscribe
+FROM {_R} WHERE kind IN ('open', 'click', 'unsubscribe') GROUP BY campaign_id"""
+
+CAMPAIGN_WEEKLY_AVG_SQL = f"""SELECT campaign_id, kind, count(DISTINCT response_id) / count(DISTINCT {_week('day')}) AS avg_per_week
+FROM {_R} WHERE kind IN ('open', 'click') AND response_ts IS NOT NULL GROUP BY campaign_id, kind"""
+
+_INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?\\d+') THEN try_cast(trim({c}) AS INTEGER) END"
+
+RUN_METADATA_SQL = f"""SELECT batch_id, client, brand, brand_id, delta_folder, lower(load_type) AS load_type,
+  {_INT.format(c='raw_copy_time')} AS raw_copy_time, {_INT.format(c='spark_processing_time')} AS spark_processing_time,
+  {_INT.format(c='sql_copy_time')} AS sql_copy_time,
+  CAST({_INT.format(c='raw_copy_time')} AS BIGINT) + {_INT.format(c='spark_processing_time')}
+    + {_INT.format(c='sql_copy_time')} AS total_time,
+  started_at
+FROM load_runs"""
+
+CAMPAIGN_STATS_SQL = f"""WITH s AS ({CAMPAIGN_SENDS_SQL}),
+a AS ({CAMPAIGN_RESPONSE_SUMMARY_SQL}),
+w AS ({CAMPAIGN_WEEKLY_AVG_SQL}),
+run AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY client, brand ORDER BY batch_id DESC) AS rn FROM ({RUN_METADATA_SQL}))
+  WHERE rn = 1),
+lr AS (SELECT batch_id, lg_path, sql_table_name FROM load_runs)
+SELECT run.brand_id, run.load_type, run.raw_copy_time, run.spark_processing_time, run.sql_copy_time,
+  lr.lg_path AS adls_lg_path, lr.sql_table_name,
+  s.number_of_campaigns_transferred, s.date_first_campaign_sent_with_campaign_name,
+  s.date_last_campaign_sent_with_campaign_name, d.campaign_name, s.campaign_id,
+  coalesce(wo.avg_per_week, 0) AS total_number_of_open_per_week, a.first_date_of_open, a.last_date_of_open,
+  coalesce(wc.avg_per_week, 0) AS total_number_of_click_per_week, a.first_date_of_click, a.last_date_of_click,
+  coalesce(a.total_number_of_unsubscribe, 0) AS total_number_of_unsubscribe,
+  a.first_date_of_unsubscribe, a.last_date_of_unsubscribe,
+  TIMESTAMP '2025-01-01 00:00:00' AS etl_created_date, TIMESTAMP '2025-01-01 00:00:00' AS etl_updated_date,
+  'etl' AS etl_created_by, 'etl' AS etl_updated_by, run.batch_id AS etl_batch_id, 'Email Campaign' AS etl_source
+FROM s JOIN campaign_dim d ON s.campaign_id = d.campaign_id
+LEFT JOIN a ON a.campaign_id = s.campaign_id
+LEFT JOIN w wo ON wo.campaign_id = s.campaign_id AND wo.kind = 'open'
+LEFT JOIN w wc ON wc.campaign_id = s.campaign_id AND wc.kind = 'click'
+LEFT JOIN run ON run.client = d.client AND run.brand = d.brand
+LEFT JOIN lr ON lr.batch_id = run.batch_id"""
+
+CAMPAIGN_FUNNEL_SQL = f"""WITH r AS (
+  SELECT campaign_id, recipient_id, bool_or(kind = 'sent') AS sent, bool_or(kind = 'open') AS opened,
+    bool_or(kind = 'click') AS clicked, bool_or(kind = 'unsubscribe') AS unsub
+  FROM {_R} GROUP BY campaign_id, recipient_id)
+SELECT campaign_id, count(*) AS recipients_sent, count(*) FILTER (WHERE opened) AS opened,
+  count(*) FILTER (WHERE clicked) AS clicked, count(*) FILTER (WHERE unsub) AS unsubscribed,
+  count(*) FILTER (WHERE opened) / count(*) AS open_rate, count(*) FILTER (WHERE clicked) / count(*) AS click_rate
+FROM r WHERE sent GROUP BY campaign_id"""
+
+RECIPIENT_SUPPRESSION_LIST_SQL = f"""SELECT client, brand, recipient_id, min(response_ts) AS first_unsubscribed_at,
+  count(DISTINCT campaign_id) AS campaigns, max(customer_id) AS customer_id
+FROM {_R} WHERE kind IN ('unsubscribe', 'unsubscribed') GROUP BY client, brand, recipient_id"""
+
+CAMPAIGN_WEEKLY_ENGAGEMENT_SQL = f"""SELECT campaign_id, {_week('day')} AS week_start,
+  count(DISTINCT response_id) FILTER (WHERE kind = 'sent') AS sent,
+  count(DISTINCT response_id) FILTER (WHERE kind = 'open') AS opens,
+  count(DISTINCT response_id) FILTER (WHERE kind = 'click') AS clicks,
+  count(DISTINCT response_id) FILTER (WHERE kind = 'unsubscribe') AS unsubscribes
+FROM {_R} WHERE kind IN ('sent', 'open', 'click', 'unsubscribe') AND response_ts IS NOT NULL GROUP BY 1, 2"""
+
+CAMPAIGN_RESPONSE_ROLLUP_SQL = f"""SELECT CASE grouping(client, brand, kind) WHEN 0 THEN 'client_brand_kind' WHEN 3 THEN 'client'
+    WHEN 6 THEN 'kind' ELSE 'total' END AS level,
+  client, brand, kind, count(DISTINCT response_id) AS responses, count(DISTINCT recipient_id) AS recipients
+FROM {_R} GROUP BY GROUPING SETS ((client, brand, kind), (client), (kind), ())"""
+
+CAMPAIGN_DIM_CONFLICTS_SQL = """WITH d AS (SELECT campaign_id, count(*) AS dim_rows FROM campaign_dim GROUP BY campaign_id),
+r AS (SELECT campaign_id, count(*) AS responses FROM campaign_responses GROUP BY campaign_id)
+SELECT d.campaign_id, 'duplicate' AS issue, d.dim_rows, coalesce(r.responses, 0) AS responses
+FROM d LEFT JOIN r USING (campaign_id) WHERE d.dim_rows > 1
+UNION ALL
+SELECT r.campaign_id, 'missing', 0, r.responses FROM r WHERE r.campaign_id NOT IN (SELECT campaign_id FROM d)"""
+
+TENANT_BATCH_RECONCILIATION_SQL = """WITH a AS (SELECT client, brand, delta_folder, count(*) AS runs FROM load_runs GROUP BY ALL),
+b AS (SELECT client, brand, delta_folder, count(*) AS responses FROM campaign_responses GROUP BY ALL),
+j AS (SELECT coalesce(a.client, b.client) AS client, coalesce(a.brand, b.brand) AS brand,
+        coalesce(a.delta_folder, b.delta_folder) AS delta_folder, coalesce(runs, 0) AS runs,
+        coalesce(responses, 0) AS responses
+      FROM a FULL OUTER JOIN b ON a.client = b.client AND a.brand = b.brand AND a.delta_folder = b.delta_folder)
+SELECT *, CASE WHEN runs = 0 THEN 'no_run' WHEN responses = 0 THEN 'no_data' WHEN runs > 1 THEN 'rerun' ELSE 'ok' END AS status
+FROM j"""
+
+CAMPAIGN_OPEN_LATENCY_SQL = f"""WITH f AS (
+  SELECT campaign_id, recipient_id, min(response_ts) FILTER (WHERE kind = 'sent') AS s,
+    min(response_ts) FILTER (WHERE kind = 'open') AS o
+  FROM {_R} WHERE response_ts IS NOT NULL GROUP BY campaign_id, recipient_id),
+l AS (SELECT campaign_id, CAST(floor((epoch_us(o) - epoch_us(s)) / 1000000.0) AS BIGINT) AS latency
+      FROM f WHERE s IS NOT NULL AND o IS NOT NULL),
+k AS (SELECT campaign_id, latency, row_number() OVER (PARTITION BY campaign_id ORDER BY latency) AS pos,
+        count(*) OVER (PARTITION BY campaign_id) AS n FROM l WHERE latency >= 0)
+SELECT campaign_id, any_value(n) AS recipients, min(latency) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS median_seconds,
+  max(latency) AS max_seconds FROM k GROUP BY campaign_id"""
+
+APPROX_CAMPAIGN_REACH_EXACT_SQL = f"""SELECT campaign_id, kind, CAST(count(DISTINCT recipient_id) AS DOUBLE) AS approx_recipients,
+  count(*) AS responses FROM {_R} WHERE kind IS NOT NULL GROUP BY campaign_id, kind"""

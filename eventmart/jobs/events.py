@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.jobs.common import event_log, flat_log, table
+from eventmart.jobs.sqlparts import DEDUP_CTE, EVENT_TIME, FLAT_CTE
 from eventmart.operators import events as ops
 from eventmart.operators.nested import event_envelope as _envelope
 from eventmart.operators.nested import flatten_struct as _flatten
@@ -77,3 +78,75 @@ def entity_event_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.data_quality_profile(flat_log(spark, source_dir))
+
+
+# --- reference SQL -----------------------------------------------------------
+
+_FLAT_COLS = "id, aggregate_id, type, event_timestamp, received_at, birthdate, customer_id, name"
+
+FLATTEN_STRUCT_SQL = """SELECT id, aggregate_id, type, "timestamp", received_at,
+  data.birthdate AS birthdate, data.customer_id AS customer_id, data.name AS name FROM event_log"""
+
+EVENT_ENVELOPE_SQL = """SELECT aggregate_id, data.birthdate AS birthdate, data.customer_id AS customer_id, data.name AS name
+FROM event_log"""
+
+RAW_LANDING_SQL = f"WITH {FLAT_CTE}\nSELECT {_FLAT_COLS} FROM flat"
+
+RAW_LANDING_BY_DATE_SQL = f"WITH {FLAT_CTE}\nSELECT {_FLAT_COLS}, CAST(event_timestamp AS DATE) AS event_date FROM flat"
+
+EVENT_DEDUP_SQL = f"WITH {FLAT_CTE}, {DEDUP_CTE}\nSELECT {_FLAT_COLS} FROM dedup"
+
+DUPLICATE_EVENT_REPORT_SQL = """SELECT id, count(*) AS copies, count(DISTINCT received_at) AS deliveries,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+  count(DISTINCT (aggregate_id, type, "timestamp", data)) AS variants
+FROM event_log GROUP BY id HAVING count(*) > 1"""
+
+UNKNOWN_EVENT_TYPES_SQL = """SELECT type, count(*) AS rows, lower(trim(type)) AS normalized,
+  coalesce(lower(trim(type)) IN ('customer_registered', 'customer_updated', 'order_accepted', 'order_fulfilled',
+    'order_cancelled'), false) AS matches_known
+FROM event_log
+WHERE type IS NULL OR type NOT IN ('customer_registered', 'customer_updated', 'order_accepted', 'order_fulfilled',
+  'order_cancelled')
+GROUP BY type"""
+
+EVENT_VALIDATION_SQL = f"""SELECT id, received_at,
+  CASE WHEN data IS NULL THEN 'null_payload'
+       WHEN type IS NULL OR type NOT IN ('customer_registered', 'customer_updated', 'order_accepted', 'order_fulfilled',
+         'order_cancelled') THEN 'bad_type'
+       WHEN ({EVENT_TIME}) IS NULL THEN 'bad_time'
+       WHEN data.customer_id IS NULL OR data.customer_id = '' THEN 'no_customer' END AS reason
+FROM event_log"""
+
+LATE_EVENTS_SQL = f"""WITH {FLAT_CTE}
+SELECT id, type, event_timestamp, received_at,
+  CAST(floor((epoch_us(received_at) - epoch_us(event_timestamp)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM flat WHERE event_timestamp IS NOT NULL AND epoch_us(received_at) - epoch_us(event_timestamp) > 3600000000"""
+
+HOURLY_LANDING_VOLUME_SQL = f"""WITH {FLAT_CTE}
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS received,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_timestamp) > 3600000000) AS late,
+  count(*) FILTER (WHERE event_timestamp IS NULL) AS bad_time, count(DISTINCT id) AS distinct_ids
+FROM flat GROUP BY 1"""
+
+ENTITY_EVENT_SPAN_SQL = f"""WITH {FLAT_CTE}
+SELECT aggregate_id, count(*) AS event_count, count(DISTINCT id) AS distinct_events,
+  min(event_timestamp) AS first_event_time, max(event_timestamp) AS last_event_time
+FROM flat GROUP BY aggregate_id"""
+
+DATA_QUALITY_PROFILE_SQL = f"""WITH {FLAT_CTE},
+cells AS (
+  SELECT column_name, value, is_text FROM (
+    SELECT 'id' AS column_name, id AS value, true AS is_text FROM flat
+    UNION ALL SELECT 'aggregate_id', aggregate_id, true FROM flat
+    UNION ALL SELECT 'type', type, true FROM flat
+    UNION ALL SELECT 'event_timestamp', CAST(event_timestamp AS VARCHAR), false FROM flat
+    UNION ALL SELECT 'received_at', CAST(received_at AS VARCHAR), false FROM flat
+    UNION ALL SELECT 'birthdate', birthdate, true FROM flat
+    UNION ALL SELECT 'customer_id', customer_id, true FROM flat
+    UNION ALL SELECT 'name', name, true FROM flat))
+SELECT column_name, count(*) AS total, count(*) FILTER (WHERE value IS NULL) AS nulls,
+  count(DISTINCT value) AS distinct_values,
+  CAST(min(CASE WHEN is_text THEN length(value) END) AS INTEGER) AS min_length,
+  CAST(max(CASE WHEN is_text THEN length(value) END) AS INTEGER) AS max_length,
+  count(*) FILTER (WHERE is_text AND trim(value) = '') AS empty
+FROM cells GROUP BY column_name"""

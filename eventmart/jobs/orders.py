@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_DATE, REPORT_RUN_TS
 from eventmart.jobs.common import deduped_log, event_log, flat_log
+from eventmart.jobs.sqlparts import DEDUP_CTE, FLAT_CTE
+from eventmart.jobs.sqlparts import age_years as _age
+from eventmart.jobs.sqlparts import epoch_s as _ep
+from eventmart.jobs.sqlparts import valid_date as _vd
 from eventmart.operators import orders as ops
 from eventmart.operators.events import daily_order_activity as _daily
 from eventmart.operators.events import flat_events
@@ -86,3 +90,107 @@ def fulfilment_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def daily_order_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return _daily(flat_log(spark, source_dir))
+
+
+# --- reference SQL -----------------------------------------------------------
+
+_COMPLETION_FROM = """SELECT min(event_timestamp) AS order_accepted_time, max(event_timestamp) AS order_fulfilled_time,
+  CAST(floor((%(s)s) / 60) AS BIGINT) AS order_completion_in_min, %(s)s AS order_completion_in_sec,
+  CAST(floor((%(s)s) / 3600) AS BIGINT) AS order_completion_in_hr, aggregate_id
+FROM %(src)s WHERE type IN ('order_accepted', 'order_fulfilled') GROUP BY aggregate_id ORDER BY aggregate_id"""
+_SPAN = f"({_ep('max(event_timestamp)')} - {_ep('min(event_timestamp)')})"
+
+ORDER_SPECIFIC_TIME_SQL = f"WITH {FLAT_CTE}\n" + _COMPLETION_FROM % {"s": _SPAN, "src": "flat"}
+TIME_TO_FULFIL_SQL = ORDER_SPECIFIC_TIME_SQL
+SUMMARIES_AS_OF_CUTOFF_SQL = (
+    f"WITH {FLAT_CTE}\n"
+    + _COMPLETION_FROM % {"s": _SPAN, "src": "(SELECT * FROM flat WHERE received_at < TIMESTAMP '2024-07-01 00:00:00')"}
+)
+
+CANCELLATIONS_BY_AGE_SQL = f"""WITH {FLAT_CTE}
+SELECT {_age(_vd('birthdate'), "DATE '2025-01-01'")} AS age_in_year, count(*) AS cancelled_count
+FROM flat WHERE type = 'order_cancelled' GROUP BY 1"""
+
+CANCELLATIONS_BY_AGE_AT_EVENT_SQL = f"""WITH {FLAT_CTE}
+SELECT {_age(_vd('birthdate'), 'CAST(event_timestamp AS DATE)')} AS age_in_year, count(*) AS cancelled_count
+FROM flat WHERE type = 'order_cancelled' GROUP BY 1"""
+
+_LIFECYCLE_CTE = f"""{FLAT_CTE},
+o AS (SELECT * FROM flat WHERE type IN ('order_accepted', 'order_fulfilled', 'order_cancelled')),
+pick AS (
+  SELECT aggregate_id, customer_id FROM (
+    SELECT aggregate_id, customer_id, row_number() OVER (
+      PARTITION BY aggregate_id ORDER BY event_timestamp IS NULL, event_timestamp, id, customer_id) AS rn
+    FROM o WHERE customer_id IS NOT NULL) WHERE rn = 1),
+times AS (
+  SELECT aggregate_id,
+    min(event_timestamp) FILTER (WHERE type = 'order_accepted') AS accepted_at,
+    min(event_timestamp) FILTER (WHERE type = 'order_fulfilled') AS fulfilled_at,
+    min(event_timestamp) FILTER (WHERE type = 'order_cancelled') AS cancelled_at
+  FROM o GROUP BY aggregate_id),
+lifecycle AS (
+  SELECT t.aggregate_id, p.customer_id, accepted_at, fulfilled_at, cancelled_at,
+    {_ep('fulfilled_at')} - {_ep('accepted_at')} AS fulfil_seconds,
+    CASE WHEN cancelled_at IS NOT NULL THEN 'cancelled' WHEN fulfilled_at IS NOT NULL THEN 'fulfilled' ELSE 'open' END AS status
+  FROM times t LEFT JOIN pick p USING (aggregate_id))"""
+
+ORDER_LIFECYCLE_SQL = f"WITH {_LIFECYCLE_CTE}\nSELECT * FROM lifecycle"
+
+ORDER_CURRENT_STATUS_SQL = f"""WITH {FLAT_CTE},
+o AS (SELECT * FROM flat WHERE type IN ('order_accepted', 'order_fulfilled', 'order_cancelled') AND event_timestamp IS NOT NULL)
+SELECT aggregate_id, current_type, status_time, event_count FROM (
+  SELECT aggregate_id, type AS current_type, event_timestamp AS status_time,
+    count(*) OVER (PARTITION BY aggregate_id) AS event_count,
+    row_number() OVER (PARTITION BY aggregate_id ORDER BY event_timestamp DESC, received_at DESC, id DESC) AS rn
+  FROM o) WHERE rn = 1"""
+
+OPEN_ORDERS_AGING_SQL = f"""WITH {_LIFECYCLE_CTE}
+SELECT aggregate_id, customer_id, accepted_at,
+  CAST(floor((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(accepted_at)) / 86400000000.0) AS BIGINT) AS days_open
+FROM lifecycle WHERE accepted_at IS NOT NULL AND fulfilled_at IS NULL AND cancelled_at IS NULL"""
+
+ORDER_SEQUENCE_ANOMALIES_SQL = f"""WITH {FLAT_CTE},
+o AS (SELECT * FROM flat WHERE type IN ('order_accepted', 'order_fulfilled', 'order_cancelled')),
+per AS (
+  SELECT aggregate_id,
+    count(DISTINCT id) FILTER (WHERE type = 'order_accepted') AS accepts,
+    count(*) FILTER (WHERE type = 'order_fulfilled') AS fulfils,
+    count(*) FILTER (WHERE type = 'order_cancelled') AS cancels,
+    min(event_timestamp) FILTER (WHERE type = 'order_accepted') AS fa,
+    min(event_timestamp) FILTER (WHERE type = 'order_fulfilled') AS ff
+  FROM o GROUP BY aggregate_id)
+SELECT aggregate_id, 'no_accept' AS anomaly FROM per WHERE accepts = 0
+UNION ALL SELECT aggregate_id, 'multi_accept' FROM per WHERE accepts > 1
+UNION ALL SELECT aggregate_id, 'fulfil_before_accept' FROM per WHERE ff < fa
+UNION ALL SELECT aggregate_id, 'fulfilled_and_cancelled' FROM per WHERE fulfils > 0 AND cancels > 0"""
+
+ORDER_EVENT_GAPS_SQL = f"""WITH {FLAT_CTE}, {DEDUP_CTE}
+SELECT aggregate_id, id, type, event_timestamp,
+  lag(type) OVER w AS prev_type,
+  {_ep('event_timestamp')} - {_ep('lag(event_timestamp) OVER w')} AS gap_seconds
+FROM dedup WHERE starts_with(aggregate_id, 'ord_') AND event_timestamp IS NOT NULL
+WINDOW w AS (PARTITION BY aggregate_id ORDER BY event_timestamp, received_at, id)"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""WITH {_LIFECYCLE_CTE}
+SELECT customer_id, count(*) AS orders,
+  count(*) FILTER (WHERE status = 'fulfilled') AS fulfilled,
+  count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+  count(*) FILTER (WHERE status = 'open') AS open_orders,
+  min(accepted_at) AS first_accepted_at, max(accepted_at) AS last_accepted_at
+FROM lifecycle WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+DAILY_ORDER_ACTIVITY_SQL = f"""WITH {FLAT_CTE}
+SELECT CAST(event_timestamp AS DATE) AS event_date, type, count(*) AS events, count(DISTINCT aggregate_id) AS orders
+FROM flat WHERE type IN ('order_accepted', 'order_fulfilled', 'order_cancelled') AND event_timestamp IS NOT NULL
+GROUP BY 1, 2"""
+
+CANCELLATION_RATE_BY_AGE_SQL = f"""WITH {_LIFECYCLE_CTE},
+prof AS (
+  SELECT customer_id, birthdate FROM (
+    SELECT customer_id, birthdate, row_number() OVER (
+      PARTITION BY customer_id ORDER BY event_timestamp IS NOT NULL DESC, event_timestamp DESC, received_at DESC, id DESC) AS rn
+    FROM flat WHERE type IN ('customer_registered', 'customer_updated') AND customer_id IS NOT NULL) WHERE rn = 1)
+SELECT {_age(_vd('p.birthdate'), "DATE '2025-01-01'")} AS age_in_year, count(*) AS orders,
+  count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+  count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
+FROM lifecycle l LEFT JOIN prof p ON l.customer_id = p.customer_id GROUP BY 1"""
