@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or one space, time, optional fraction,
-# optional 'Z' or +HH:MM / -HH:MM offset. Anything else is not a time.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
+# then 'Z' or a +HH:MM / -HH:MM offset (ZONED), or nothing, meaning UTC (PLAIN).
+EVENT_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PLAIN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,20 +18,16 @@ def _col(c: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Event time text to a timestamp instant, NULL when it is not a real time.
 
-    Text without a zone means UTC. The text is rebuilt as ISO-8601 with an
-    explicit zone before the cast, so the result does not depend on the session
-    time zone, and ``try_cast`` turns impossible calendar values (February 30,
-    hour 24) into NULL instead of raising under ANSI mode.
+    The shape is checked with an anchored pattern; text without a zone gets an
+    explicit 'Z', so the result never depends on the session time zone.
+    ``try_cast`` then turns impossible calendar values (February 30, hour 24)
+    into NULL instead of raising under ANSI mode. One pattern test and one
+    cast per row keep this inside generated code.
     """
     t = _col(text)
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    iso = F.concat(
-        F.regexp_extract(t, EVENT_TIME_PATTERN, 1),
-        F.lit("T"),
-        F.regexp_extract(t, EVENT_TIME_PATTERN, 2),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    return F.when(t.rlike(EVENT_TIME_ZONED), t.try_cast("timestamp")).when(
+        t.rlike(EVENT_TIME_PLAIN), F.concat(t, F.lit("Z")).try_cast("timestamp")
     )
-    return F.when(t.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

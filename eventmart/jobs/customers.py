@@ -18,13 +18,21 @@ from eventmart.operators.events import flat_events
 from eventmart.operators.identity import identity_clusters
 from eventmart.functions.times import utc_date
 from eventmart.plans.upserts import read_customer_dimension, upsert_customer_dimension
-from eventmart.plans.warehouse import refresh, table_path
+from eventmart.plans.warehouse import table_path
+from eventmart.sources.sinks import append_parquet
 from eventmart.session import run_dir
 
 
 def _built_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Append the event log, as one batch, to a new copy of ``table`` and read it back."""
     root = run_dir(spark, table)
-    refresh(spark, event_log(spark, source_dir), root, [table], REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    flat = flat_log(spark, source_dir)
+    build = {
+        "customer_demographic": lambda: ops.customer_demographic(flat, REPORT_DATE, REPORT_RUN_TS, REPORT_USER),
+        "aggregate_id_fl_fact": lambda: ops.aggregate_id_fact(flat, REPORT_RUN_TS, REPORT_USER),
+        "id_fl_fact": lambda: ops.id_fact(flat, REPORT_RUN_TS, REPORT_USER),
+    }[table]
+    append_parquet(build(), table_path(root, table))
     return spark.read.parquet(table_path(root, table))
 
 

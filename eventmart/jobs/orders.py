@@ -17,32 +17,30 @@ from eventmart.operators.events import flat_events
 from eventmart.operators.customers import latest_profile
 from eventmart.plans.warehouse import table_path, write_summaries
 from eventmart.session import run_dir
-from eventmart.sources.sinks import append_parquet
 
 
-def _summary_from_landed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    root = run_dir(spark, table)
-    append_parquet(flat_log(spark, source_dir), table_path(root, "raw_nested_df"))
-    write_summaries(spark, root, [table], REPORT_DATE)
-    return spark.read.parquet(table_path(root, table))
+def _summaries(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    root = run_dir(spark, "summaries")
+    write_summaries(spark, root, tables, REPORT_DATE, flat_log(spark, source_dir))
+    return root
 
 
 def order_specific_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order completion summary, written as a sorted table and read back in order."""
-    return _summary_from_landed(spark, source_dir, "order_specific_time_summary").orderBy("aggregate_id")
+    """Order completion summary, overwritten as a sorted table and read back in order."""
+    root = _summaries(spark, source_dir, ["order_specific_time_summary"])
+    return spark.read.parquet(table_path(root, "order_specific_time_summary")).orderBy("aggregate_id")
 
 
 def time_to_fulfil(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order completion summary published under its second name."""
-    root = run_dir(spark, "time_to_fulfil")
-    append_parquet(flat_log(spark, source_dir), table_path(root, "raw_nested_df"))
-    write_summaries(spark, root, ["order_specific_time_summary", "time_to_fulfil_order_summary"], REPORT_DATE)
+    root = _summaries(spark, source_dir, ["order_specific_time_summary", "time_to_fulfil_order_summary"])
     return spark.read.parquet(table_path(root, "time_to_fulfil_order_summary")).orderBy("aggregate_id")
 
 
 def cancellations_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cancellation events per age at the report date, written as the probability summary."""
-    return _summary_from_landed(spark, source_dir, "probability_summary")
+    """Cancellation events per age at the report date, overwritten as the probability summary."""
+    root = _summaries(spark, source_dir, ["probability_summary"])
+    return spark.read.parquet(table_path(root, "probability_summary"))
 
 
 def cancellations_by_age_at_event(spark: SparkSession, source_dir: str) -> DataFrame:

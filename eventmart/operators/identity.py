@@ -7,7 +7,7 @@ links, labelled by their smallest id.
 Links are built as stars (each id to the smallest id sharing its name and
 birthdate), never as all pairs of a group, and components are found by
 iterated minimum-label propagation over those edges, with lineage cut by a
-reliable checkpoint every few rounds.
+written table in the shared storage every few rounds.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from eventmart.functions.dates import valid_date
-from eventmart.session import ensure_checkpoint_dir
+from eventmart.session import materialize
 
 
 def _normalize_names(names: pd.Series) -> pd.Series:
@@ -67,16 +67,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     Each round sends every node's label across its edges (both directions) and
     keeps the minimum; it stops when a round changes no label.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select(F.col("cid").alias("node"), F.col("cid").alias("label")).checkpoint()
+    both = materialize(both, "identity-edges")
+    labels = materialize(nodes.select(F.col("cid").alias("node"), F.col("cid").alias("label")), "identity-labels")
     persisted = []
     for i in range(max_rounds):
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
         new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
         if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
+            new = materialize(new, "identity-labels")
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(new)
@@ -85,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             break
-    labels = labels.checkpoint()
+    labels = materialize(labels, "identity-labels")
     for df in persisted:
         df.unpersist()
     return labels

@@ -81,3 +81,31 @@ def with_last_marked(
     return joined.withColumn(out, F.coalesce(F.col("_local_last"), F.col("_carry"))).drop(
         b, "_mark", "_local_last", "_carry"
     )
+
+
+def with_running_totals(
+    df: DataFrame,
+    key: str,
+    bucket: Column,
+    order_cols: list[str],
+    values: list[str],
+) -> DataFrame:
+    """Add ``prior_<v>``: the sum of ``v`` over the key's earlier rows (0 for the first).
+
+    Sums inside a (key, bucket) come from a window; earlier buckets contribute
+    through per-bucket totals, so a hot key is spread over its buckets.
+    """
+    b = "_bucket"
+    rows = df.withColumn(b, bucket)
+    w_local = Window.partitionBy(key, b).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    for v in values:
+        rows = rows.withColumn(f"_lsum_{v}", F.coalesce(F.sum(v).over(w_local), F.lit(0)))
+    totals = rows.groupBy(key, b).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    w_key = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key, b, *[F.coalesce(F.sum(f"_t_{v}").over(w_key), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    joined = rows.join(offsets, [key, b], "inner")
+    for v in values:
+        joined = joined.withColumn(f"prior_{v}", (F.col(f"_o_{v}") + F.col(f"_lsum_{v}")).cast("long"))
+    return joined.drop(b, *[f"_lsum_{v}" for v in values], *[f"_o_{v}" for v in values])

@@ -60,9 +60,12 @@ def fixed_clock(as_of=None, run_ts=None) -> tuple[dt.date | str, dt.datetime | s
     return (as_of if as_of is not None else now.date(), run_ts if run_ts is not None else now)
 
 
-def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of) -> None:
-    """Rebuild the summaries named in ``tables`` from the whole raw zone."""
-    raw = spark.read.parquet(table_path(root, "raw_nested_df"))
+def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of, flat: DataFrame | None = None) -> None:
+    """Rebuild the summaries named in ``tables`` from the whole flat log.
+
+    The flat log is the raw zone under ``root`` unless ``flat`` is given.
+    """
+    raw = flat if flat is not None else spark.read.parquet(table_path(root, "raw_nested_df"))
     order_tables = [t for t in ("order_specific_time_summary", "time_to_fulfil_order_summary") if t in tables]
     if order_tables:
         # Computed once; the second table is a copy of the first, read back

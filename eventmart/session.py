@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "eventmart.warehouse.dir"
 
@@ -54,3 +54,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/eventmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared storage and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes the plan a
+    single time, and survives the loss of any executor afterwards.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -8,6 +8,7 @@ appending doubles rows on a retry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Characters Spark percent-escapes in partition folder names.
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
@@ -46,15 +47,22 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     w.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], files_per_partition: int = 1) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    Output files become visible only when the write job commits, so a failed
-    run leaves every partition as it was.
+    Rows are first shuffled by partition value (split ``files_per_partition``
+    ways by a hash of the row, so a large partition is written by several
+    tasks), which gives each partition folder a few large files instead of one
+    small file from every task. Output files become visible only when the
+    write job commits, so a failed run leaves every partition as it was.
     """
     check_not_reading(df, path)
+    keys = [F.col(c) for c in partition_by]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
     (
-        df.write.mode("overwrite")
+        df.repartition(*keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
