@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_RUN_TS, REPORT_USER
 from eventmart.jobs.common import flat_log, table
+from eventmart.jobs.orders import ORDER_LIFECYCLE_SQL
 from eventmart.jobs.sqlparts import kind as _kind
 from eventmart.jobs.sqlparts import week_start as _week
 from eventmart.operators import campaigns as ops
@@ -234,3 +235,26 @@ SELECT campaign_id, any_value(n) AS recipients, min(latency) FILTER (WHERE pos =
 
 APPROX_CAMPAIGN_REACH_EXACT_SQL = f"""SELECT campaign_id, kind, CAST(count(DISTINCT recipient_id) AS DOUBLE) AS approx_recipients,
   count(*) AS responses FROM {_R} WHERE kind IS NOT NULL GROUP BY campaign_id, kind"""
+
+# Lifecycle rows of the orders, as a CTE body for the attribution statements.
+_LIFECYCLE = ORDER_LIFECYCLE_SQL.replace("SELECT * FROM lifecycle", "SELECT * FROM lifecycle WHERE accepted_at IS NOT NULL AND customer_id IS NOT NULL")
+
+CAMPAIGN_ORDER_ATTRIBUTION_SQL = f"""WITH o AS ({_LIFECYCLE}),
+c AS (SELECT customer_id, campaign_id, response_id, response_ts FROM {_R}
+      WHERE kind = 'click' AND customer_id IS NOT NULL AND response_ts IS NOT NULL),
+m AS (
+  SELECT o.aggregate_id, o.customer_id, c.campaign_id, c.response_ts AS click_ts, o.accepted_at,
+    row_number() OVER (PARTITION BY o.aggregate_id ORDER BY c.response_ts DESC, c.campaign_id DESC, c.response_id DESC) AS rn
+  FROM o JOIN c ON o.customer_id = c.customer_id
+   AND c.response_ts <= o.accepted_at AND epoch_us(o.accepted_at) - epoch_us(c.response_ts) <= 604800000000)
+SELECT aggregate_id, customer_id, campaign_id, click_ts, accepted_at FROM m WHERE rn = 1"""
+
+CUSTOMER_CAMPAIGN_ENGAGEMENT_SQL = f"""WITH a AS ({CAMPAIGN_ORDER_ATTRIBUTION_SQL}),
+l AS ({ORDER_LIFECYCLE_SQL}),
+e AS (SELECT customer_id, count(DISTINCT response_id) FILTER (WHERE kind = 'open') AS opens,
+        count(DISTINCT response_id) FILTER (WHERE kind = 'click') AS clicks, count(DISTINCT campaign_id) AS campaigns
+      FROM {_R} WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT e.customer_id, opens, clicks, campaigns,
+  coalesce((SELECT count(*) FROM l WHERE l.customer_id = e.customer_id), 0) AS orders,
+  coalesce((SELECT count(*) FROM a WHERE a.customer_id = e.customer_id), 0) AS attributed_orders
+FROM e"""

@@ -150,3 +150,9 @@ SELECT column_name, count(*) AS total, count(*) FILTER (WHERE value IS NULL) AS
   CAST(max(CASE WHEN is_text THEN length(value) END) AS INTEGER) AS max_length,
   count(*) FILTER (WHERE is_text AND trim(value) = '') AS empty
 FROM cells GROUP BY column_name"""
+
+# Hourly event counts per type by event time (the streaming job's final table).
+HOURLY_EVENT_TYPE_COUNTS_SQL = f"""WITH {FLAT_CTE}
+SELECT date_trunc('hour', event_timestamp) AS window_start,
+  date_trunc('hour', event_timestamp) + INTERVAL 1 HOUR AS window_end, type, count(*) AS events
+FROM flat WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3"""

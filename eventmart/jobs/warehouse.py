@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_DATE, REPORT_RUN_TS, REPORT_USER
 from eventmart.jobs.common import event_log
+from eventmart.jobs.sqlparts import FLAT_CTE
+from eventmart.jobs.sqlparts import age_years as _age
+from eventmart.jobs.sqlparts import valid_date as _vd
 from eventmart.operators.events import FLAT_COLUMNS
 from eventmart.plans import batches
 from eventmart.plans.upserts import apply_daily_batches, read_order_lifecycle, upsert_order_lifecycle
@@ -72,3 +75,26 @@ def order_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     table = f"{run_dir(spark, 'order_lifecycle')}/orders"
     apply_daily_batches(spark, event_log(spark, source_dir), table, upsert_order_lifecycle, runs=4)
     return read_order_lifecycle(spark, table)
+
+
+# --- reference SQL -----------------------------------------------------------
+
+# The raw zone after landing every daily batch: the flat log plus its landing day.
+BATCH_LANDING_SQL = f"""WITH {FLAT_CTE}
+SELECT id, aggregate_id, type, event_timestamp, received_at, birthdate, customer_id, name,
+  CAST(received_at AS DATE) AS landing_date
+FROM flat"""
+
+LANDING_RESTART_SQL = BATCH_LANDING_SQL
+RAW_ZONE_COMPACTION_SQL = BATCH_LANDING_SQL
+
+WAREHOUSE_REFRESH_SQL = f"""WITH {FLAT_CTE},
+orders AS (SELECT DISTINCT aggregate_id FROM flat WHERE type IN ('order_accepted', 'order_fulfilled')),
+ages AS (SELECT DISTINCT {_age(_vd('birthdate'), "DATE '2025-01-01'")} AS a FROM flat WHERE type = 'order_cancelled')
+SELECT 'raw_nested_df' AS table_name, count(*) AS row_count FROM flat
+UNION ALL SELECT 'customer_demographic', count(*) FROM flat
+UNION ALL SELECT 'aggregate_id_fl_fact', count(*) FROM flat
+UNION ALL SELECT 'id_fl_fact', count(*) FROM flat
+UNION ALL SELECT 'order_specific_time_summary', count(*) FROM orders
+UNION ALL SELECT 'time_to_fulfil_order_summary', count(*) FROM orders
+UNION ALL SELECT 'probability_summary', count(*) FROM ages"""

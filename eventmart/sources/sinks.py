@@ -60,8 +60,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], files_p
     keys = [F.col(c) for c in partition_by]
     if files_per_partition > 1:
         keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    # An explicit task count keeps the write parallel: adaptive execution would
+    # otherwise merge small shuffle outputs into one task writing every folder.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(*keys)
+        df.repartition(tasks, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -62,7 +62,14 @@ CASES = [
     (campaigns.campaign_dim_conflicts, campaigns.CAMPAIGN_DIM_CONFLICTS_SQL, False),
     (campaigns.tenant_batch_reconciliation, campaigns.TENANT_BATCH_RECONCILIATION_SQL, False),
     (campaigns.campaign_open_latency, campaigns.CAMPAIGN_OPEN_LATENCY_SQL, False),
+    (campaigns.campaign_order_attribution, campaigns.CAMPAIGN_ORDER_ATTRIBUTION_SQL, False),
+    (campaigns.customer_campaign_engagement, campaigns.CUSTOMER_CAMPAIGN_ENGAGEMENT_SQL, False),
     (warehouse.order_lifecycle_upsert, orders.ORDER_LIFECYCLE_SQL, False),
+    (warehouse.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL, False),
+    (warehouse.batch_landing, warehouse.BATCH_LANDING_SQL, False),
+    (warehouse.landing_restart, warehouse.LANDING_RESTART_SQL, False),
+    (warehouse.raw_zone_compaction, warehouse.RAW_ZONE_COMPACTION_SQL, False),
+    (warehouse.idempotent_fact_reload, customers.ID_FACT_SQL, False),
 ]
 
 
