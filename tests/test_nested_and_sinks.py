@@ -105,3 +105,11 @@ def test_refresh_rejects_unknown_table_before_writing(spark, tiny):
     import os
 
     assert os.listdir(root) == []
+
+
+def test_sql_over_views(spark):
+    from eventmart.sources.views import sql_over_views
+
+    events = spark.createDataFrame([("o1", "order_cancelled"), ("o2", "order_accepted"), ("o3", None)], "aggregate_id string, type string")
+    out = sql_over_views(spark, {"flat_events": events}, "SELECT aggregate_id FROM flat_events WHERE type = 'order_cancelled'")
+    assert [r.aggregate_id for r in out.collect()] == ["o1"]
