@@ -26,7 +26,7 @@ from eventmart.functions.times import utc_date
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
 from eventmart.plans.storage import path_exists, publish_version, read_current
-from eventmart.plans.warehouse import fixed_clock, table_path, write_summaries
+from eventmart.plans.warehouse import fixed_clock, spread, table_path, write_summaries
 from eventmart.sources.sinks import append_parquet, write_partitioned
 
 COMMIT_LOG = "_commits"
@@ -86,7 +86,7 @@ def land_pending_batches(
     would) and is how a restart is exercised. Returns the days of each run.
     """
     as_of, run_ts = fixed_clock(as_of, run_ts)
-    flat = with_landing_date(flat_events(nested)).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = spread(with_landing_date(flat_events(nested))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         done = committed_dates(spark, root)
         pending = [d for d in batch_dates(flat) if d not in done]
