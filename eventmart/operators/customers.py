@@ -16,6 +16,9 @@ from eventmart.operators.ordered import with_last_marked, with_previous
 
 SOURCE_LABEL = "Nested_Json"
 
+# Total order of one customer's events: event time, then landing time, then id.
+ORDER_KEY = ["event_timestamp", "received_at", "id"]
+
 
 def customer_key(flat: DataFrame | None = None, algo: str = "md5") -> Column:
     """Surrogate key column over customer_id, birthdate and name."""
@@ -129,22 +132,27 @@ def profile_history(deduped: DataFrame) -> DataFrame:
     """Versions of each customer's (name, birthdate) with validity intervals.
 
     A version starts at the first profile event and at every event whose
-    values differ from the previous event's. Profile events are a few per
-    customer, so a window per customer is small.
+    values differ from the previous event's; it ends where the next version
+    starts. Both steps are ordered scans split by day, so a customer with a
+    very long profile history is spread over many tasks.
     """
-    rows = _profile_events(deduped).where(F.col("event_timestamp").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("event_timestamp", "received_at", "id")
-    prev_name, prev_birth = F.lag("name").over(w), F.lag("birthdate").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~F.col("name").eqNullSafe(prev_name) | ~F.col("birthdate").eqNullSafe(prev_birth)
-    starts = rows.withColumn("_start", changed).where("_start")
-    wv = Window.partitionBy("customer_id").orderBy("event_timestamp", "received_at", "id")
-    valid_to = F.lead("event_timestamp").over(wv)
-    return starts.select(
+    rows = _profile_events(deduped).where(F.col("event_timestamp").isNotNull()).select(
+        "customer_id", "event_timestamp", "received_at", "id", "name", "birthdate"
+    )
+    day = utc_date("event_timestamp")
+    walked = with_previous(rows, "customer_id", day, ORDER_KEY, ["name", "birthdate"])
+    changed = (
+        (F.col("seq") == 1)
+        | ~F.col("name").eqNullSafe(F.col("prev_name"))
+        | ~F.col("birthdate").eqNullSafe(F.col("prev_birthdate"))
+    )
+    starts = walked.where(changed).select("customer_id", "event_timestamp", "received_at", "id", "name", "birthdate")
+    ends = with_previous(starts, "customer_id", day, ORDER_KEY, ["event_timestamp"], descending=True)
+    return ends.select(
         "customer_id",
         F.col("event_timestamp").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        F.col("prev_event_timestamp").alias("valid_to"),
+        F.col("prev_event_timestamp").isNull().alias("is_current"),
         "name",
         "birthdate",
     )
@@ -175,9 +183,6 @@ def _timed_customer_events(deduped: DataFrame) -> DataFrame:
     return deduped.where(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
-ORDER_KEY = ["event_timestamp", "received_at", "id"]
-
-
 def customer_event_sequence(deduped: DataFrame) -> DataFrame:
     """Each customer's events numbered in time order, with whole seconds since the previous."""
     rows = _timed_customer_events(deduped)

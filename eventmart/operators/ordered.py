@@ -21,22 +21,26 @@ def with_previous(
     bucket: Column,
     order_cols: list[str],
     carry: list[str],
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``seq`` (1-based position per key) and ``prev_<c>`` for each carry column.
 
     ``order_cols`` must give a total order within a key, and the bucket must
-    not decrease along it.
+    not decrease along it. With ``descending`` the walk runs from the last row
+    backwards, so ``prev_<c>`` holds the next row's value.
     """
     b = "_bucket"
     rows = df.withColumn(b, bucket)
-    w_local = Window.partitionBy(key, b).orderBy(*order_cols)
+    order = [F.col(c).desc() for c in order_cols] if descending else [F.col(c) for c in order_cols]
+    w_local = Window.partitionBy(key, b).orderBy(*order)
     rows = rows.withColumn("_local_seq", F.row_number().over(w_local))
     for c in carry:
         rows = rows.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
 
-    last = F.max_by(F.struct(*carry), F.struct(*order_cols))
+    pick = F.min_by if descending else F.max_by
+    last = pick(F.struct(*carry), F.struct(*order_cols))
     summary = rows.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
-    w_key = Window.partitionBy(key).orderBy(b)
+    w_key = Window.partitionBy(key).orderBy(F.col(b).desc() if descending else F.col(b))
     summary = summary.select(
         key,
         b,

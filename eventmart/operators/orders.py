@@ -11,6 +11,7 @@ from eventmart.functions.audit import as_timestamp
 from eventmart.functions.dates import age_years, valid_date
 from eventmart.functions.times import epoch_seconds
 from eventmart.operators.events import MICROS_PER_SECOND, ORDER_TYPES
+from eventmart.operators.ordered import with_previous
 
 COMPLETION_TYPES = ("order_accepted", "order_fulfilled")
 
@@ -176,18 +177,21 @@ def order_sequence_anomalies(flat: DataFrame) -> DataFrame:
 def order_event_gaps(deduped: DataFrame) -> DataFrame:
     """Per order event, the previous event's kind and the whole seconds since it.
 
-    An order has a handful of events, so a window per order stays small.
+    The walk per order is split by day, so even an order with an unusually
+    long history is spread over several tasks.
     """
     ts = F.col("event_timestamp")
     rows = deduped.where(F.col("aggregate_id").startswith("ord_") & ts.isNotNull())
-    w = Window.partitionBy("aggregate_id").orderBy("event_timestamp", "received_at", "id")
-    return rows.select(
+    walked = with_previous(
+        rows, "aggregate_id", F.to_date(ts), ["event_timestamp", "received_at", "id"], ["type", "event_timestamp"]
+    )
+    return walked.select(
         "aggregate_id",
         "id",
         "type",
         "event_timestamp",
-        F.lag("type").over(w).alias("prev_type"),
-        (epoch_seconds(ts) - epoch_seconds(F.lag(ts).over(w))).cast("long").alias("gap_seconds"),
+        F.col("prev_type"),
+        (epoch_seconds(ts) - epoch_seconds(F.col("prev_event_timestamp"))).cast("long").alias("gap_seconds"),
     )
 
 

@@ -106,3 +106,11 @@ def test_cancellation_model_learns_a_signal(spark):
     scored, auc = cancellation_propensity(lifecycle, profiles)
     assert scored.count() == len(rows)
     assert auc > 0.8
+
+
+def test_with_previous_descending_equals_lead(spark):
+    df = _skewed_rows(spark)
+    got = with_previous(df, "k", F.to_date("t"), ["t", "id"], ["id"], descending=True).select("id", "prev_id")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    plain = df.select("id", F.lead("id").over(w))
+    assert_same_rows(got.collect(), plain.collect())
