@@ -1,6 +1,6 @@
 """Run one published job and store its result.
 
-    spark-submit -m eventmart order_specific_time /data/events /data/out/order_specific_time
+    spark-submit eventmart/__main__.py order_specific_time /data/events /data/out/order_specific_time
     python -m eventmart --list
 """
 
