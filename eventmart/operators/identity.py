@@ -61,11 +61,17 @@ def identity_links(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """Smallest reachable node per node, by iterated minimum-label propagation.
-
-    Each round sends every node's label across its edges (both directions) and
-    keeps the minimum; it stops when a round changes no label.
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
+    """Smallest node of each node's connected component.
+
+    Each round (1) sends every node's label across its edges in both
+    directions and keeps the minimum, then (2) replaces each label by its own
+    label's label (pointer jumping). A label is always a node of the same
+    component no larger than the node, so at the fixed point every component
+    carries its smallest node; pointer jumping halves long chains each round,
+    so rounds grow with the logarithm of the component diameter. Reaching
+    ``max_rounds`` without a fixed point raises instead of returning partial
+    clusters.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both, "identity-edges")
@@ -73,7 +79,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     persisted = []
     for i in range(max_rounds):
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("node").alias("_target"), F.col("label").alias("_hop"))
+        new = spread.join(hop, spread.label == hop._target, "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         if (i + 1) % checkpoint_every == 0:
             new = materialize(new, "identity-labels")
         else:
@@ -84,6 +94,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
     labels = materialize(labels, "identity-labels")
     for df in persisted:
         df.unpersist()

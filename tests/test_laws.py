@@ -114,3 +114,18 @@ def test_with_previous_descending_equals_lead(spark):
     w = Window.partitionBy("k").orderBy("t", "id")
     plain = df.select("id", F.lead("id").over(w))
     assert_same_rows(got.collect(), plain.collect())
+
+
+def test_components_of_a_long_chain(spark):
+    """A chain of ids linked one to the next collapses to its smallest id."""
+    from eventmart.operators.identity import connected_components
+
+    n = 300
+    ids = [f"c{i:04d}" for i in range(n)]
+    order = ids[:]
+    random.Random(5).shuffle(order)
+    nodes = spark.createDataFrame([(c,) for c in ids] + [("lonely",)], "cid string")
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src string, dst string")
+    got = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert got["lonely"] == "lonely"
+    assert {got[c] for c in ids} == {"c0000"}
