@@ -195,22 +195,48 @@ def customer_sessions(deduped: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per customer: runs of events with no gap over ``gap_seconds``.
 
     Gaps compare exact times, so a gap of exactly ``gap_seconds`` stays in the
-    session. Each event is tagged with the start time of its session (the last
+    session. Each event is tagged with the start of its session (the last
     session-opening event at or before it), then sessions are aggregated.
+
+    The scan is split by (customer, day). Inside a day every event but the
+    first knows whether it opens a session; the day's first event depends on
+    the previous active day's last event. One small per-day summary (first and
+    last time, last locally known opening) walked per customer supplies both
+    that answer and the session start carried in from earlier days, so the
+    events are shuffled once for the window and joined once with the summary.
     """
-    rows = _timed_customer_events(deduped)
-    day = utc_date("event_timestamp")
-    seq = with_previous(rows, "customer_id", day, ORDER_KEY, ["event_timestamp"])
-    gap_micros = F.unix_micros(F.col("event_timestamp")) - F.unix_micros(F.col("prev_event_timestamp"))
-    opens = F.col("prev_event_timestamp").isNull() | (gap_micros > gap_seconds * 1_000_000)
-    marked = seq.withColumn("_opens", opens)
-    tagged = with_last_marked(
-        marked,
+    limit = gap_seconds * 1_000_000
+    rows = _timed_customer_events(deduped).withColumn("_day", utc_date("event_timestamp"))
+    ts = F.col("event_timestamp")
+    w_day = Window.partitionBy("customer_id", "_day").orderBy(*ORDER_KEY)
+    prev = F.lag(ts).over(w_day)
+    local = rows.select(
+        "*",
+        (F.row_number().over(w_day) == 1).alias("_first"),
+        (F.unix_micros(ts) - F.unix_micros(prev) > limit).alias("_local_open"),
+    )
+    days = local.groupBy("customer_id", "_day").agg(
+        F.min(ts).alias("_first_ts"),
+        F.max(ts).alias("_last_ts"),
+        F.max(F.when(F.col("_local_open"), ts)).alias("_last_local_open"),
+    )
+    w_walk = Window.partitionBy("customer_id").orderBy("_day")
+    prev_last = F.lag("_last_ts").over(w_walk)
+    first_opens = prev_last.isNull() | (F.unix_micros(F.col("_first_ts")) - F.unix_micros(prev_last) > limit)
+    walked = days.select("customer_id", "_day", "_first_ts", "_last_local_open", first_opens.alias("_first_opens"))
+    day_last_open = F.coalesce(F.col("_last_local_open"), F.when(F.col("_first_opens"), F.col("_first_ts")))
+    carried = walked.select(
         "customer_id",
-        utc_date("event_timestamp"),
-        ORDER_KEY,
-        F.when(F.col("_opens"), F.col("event_timestamp")),
+        "_day",
+        "_first_opens",
+        F.last(day_last_open, ignorenulls=True).over(w_walk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    joined = local.join(carried, ["customer_id", "_day"])
+    opens = F.when(F.col("_first"), F.col("_first_opens")).otherwise(F.coalesce(F.col("_local_open"), F.lit(False)))
+    upto = w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = joined.withColumn("_opens", opens).withColumn(
         "session_start",
+        F.coalesce(F.last(F.when(F.col("_opens"), ts), ignorenulls=True).over(upto), F.col("_carry")),
     )
     ord_id = F.when(F.col("aggregate_id").startswith("ord_"), F.col("aggregate_id"))
     return tagged.groupBy("customer_id", "session_start").agg(

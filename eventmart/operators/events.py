@@ -44,12 +44,13 @@ def micros_between(start: Column, end: Column) -> Column:
 def dedup_events(flat: DataFrame) -> DataFrame:
     """One row per event id: the first delivery (earliest received_at).
 
-    Copies with equal id and received_at are identical, so the pick is unique.
-    A group-by with ``min_by`` combines map-side, so a heavily redelivered id
-    never gathers all its copies into one task.
+    Copies with equal id and received_at are identical, so the pick is unique:
+    the minimum of (received_at, other columns) per id. The group-by combines
+    map-side, so a heavily redelivered id never gathers all its copies into
+    one task.
     """
-    rest = [c for c in flat.columns if c != "id"]
-    first = flat.groupBy("id").agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("_e"))
+    rest = ["received_at"] + [c for c in flat.columns if c not in ("id", "received_at")]
+    first = flat.groupBy("id").agg(F.min(F.struct(*rest)).alias("_e"))
     return first.select("id", *[F.col(f"_e.{c}").alias(c) for c in rest]).select(*flat.columns)
 
 
