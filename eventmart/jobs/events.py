@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.jobs.common import event_log, flat_log, table
+from eventmart.jobs.common import event_log, flat_log
 from eventmart.jobs.sqlparts import DEDUP_CTE, EVENT_TIME, FLAT_CTE
 from eventmart.operators import events as ops
 from eventmart.operators.nested import event_envelope as _envelope
