@@ -44,3 +44,14 @@ def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     d = _col(day)
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def elapsed_time(start: Column | str, end: Column | str) -> dict[str, Column]:
+    """Whole seconds between two times (difference of whole epoch seconds) and
+    the whole minutes and hours in that total (totals, not remainders)."""
+    sec = epoch_seconds(end) - epoch_seconds(start)
+    return {
+        "minutes": F.floor(sec / 60),
+        "seconds": sec.cast("long"),
+        "hours": F.floor(sec / 3600),
+    }

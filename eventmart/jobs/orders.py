@@ -86,6 +86,11 @@ def fulfilment_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     return ops.fulfilment_time_quantiles(ops.order_lifecycle(flat_log(spark, source_dir)))
 
 
+def monthly_order_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the orders accepted in each month ended, for trend reporting."""
+    return ops.monthly_order_outcomes(ops.order_lifecycle(flat_log(spark, source_dir)))
+
+
 def daily_order_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return _daily(flat_log(spark, source_dir))
 
@@ -192,3 +197,12 @@ SELECT {_age(_vd('p.birthdate'), "DATE '2025-01-01'")} AS age_in_year, count(*)
   count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
   count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
 FROM lifecycle l LEFT JOIN prof p ON l.customer_id = p.customer_id GROUP BY 1"""
+
+MONTHLY_ORDER_OUTCOMES_SQL = f"""WITH {_LIFECYCLE_CTE}
+SELECT CAST(date_trunc('month', accepted_at) AS DATE) AS month, count(*) AS orders,
+  count(*) FILTER (WHERE status = 'fulfilled') AS fulfilled,
+  count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+  count(*) FILTER (WHERE status = 'open') AS open_orders,
+  avg(fulfil_seconds) FILTER (WHERE status = 'fulfilled' AND fulfil_seconds >= 0) AS avg_fulfil_seconds,
+  count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
+FROM lifecycle WHERE accepted_at IS NOT NULL GROUP BY 1"""

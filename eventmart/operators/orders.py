@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.audit import as_timestamp
 from eventmart.functions.dates import age_years, valid_date
-from eventmart.functions.times import epoch_seconds
+from eventmart.functions.times import elapsed_time, epoch_seconds
 from eventmart.operators.events import MICROS_PER_SECOND, ORDER_TYPES
 from eventmart.operators.ordered import with_previous
 
@@ -32,15 +32,20 @@ def order_completion(flat: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("order_fulfilled_time"),
         )
     )
-    sec = epoch_seconds("order_fulfilled_time") - epoch_seconds("order_accepted_time")
+    return completion_columns(spans).orderBy("aggregate_id")
+
+
+def completion_columns(spans: DataFrame) -> DataFrame:
+    """The summary columns of per-order (earliest, latest) time spans."""
+    took = elapsed_time("order_accepted_time", "order_fulfilled_time")
     return spans.select(
         "order_accepted_time",
         "order_fulfilled_time",
-        F.floor(sec / 60).alias("order_completion_in_min"),
-        sec.cast("long").alias("order_completion_in_sec"),
-        F.floor(sec / 3600).alias("order_completion_in_hr"),
+        took["minutes"].alias("order_completion_in_min"),
+        took["seconds"].alias("order_completion_in_sec"),
+        took["hours"].alias("order_completion_in_hr"),
         "aggregate_id",
-    ).orderBy("aggregate_id")
+    )
 
 
 def cancellations_by_age(flat: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
@@ -246,3 +251,22 @@ def fulfilment_time_quantiles(lifecycle: DataFrame, quantiles=(0.5, 0.9, 0.99),
     return agg.select(F.explode(pairs).alias("_p"), "orders").select(
         F.col("_p.q").cast("double").alias("q"), F.col("_p.seconds").cast("long").alias("seconds"), "orders"
     )
+
+
+def monthly_order_outcomes(lifecycle: DataFrame) -> DataFrame:
+    """Per UTC month of acceptance: orders by final status, cancellation rate and
+    the average accept-to-fulfil seconds of fulfilled orders (reversed pairs left out)."""
+    s = F.col("status")
+    ok_fulfil = F.when((s == "fulfilled") & (F.col("fulfil_seconds") >= 0), F.col("fulfil_seconds"))
+    return (
+        lifecycle.where(F.col("accepted_at").isNotNull())
+        .groupBy(F.trunc(F.to_date("accepted_at"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(s == "fulfilled").alias("fulfilled"),
+            F.count_if(s == "cancelled").alias("cancelled"),
+            F.count_if(s == "open").alias("open_orders"),
+            F.avg(ok_fulfil).alias("avg_fulfil_seconds"),
+        )
+        .withColumn("cancel_rate", F.col("cancelled") / F.col("orders"))
+    )

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions.times import epoch_seconds, utc_date
+from eventmart.functions.times import utc_date
 from eventmart.operators.events import FLAT_COLUMNS, flat_events
 from eventmart.operators.ingest import INGEST_COLUMNS, parse_event_lines
-from eventmart.operators.orders import COMPLETION_TYPES
+from eventmart.operators.orders import COMPLETION_TYPES, completion_columns
 from eventmart.plans.upserts import merge_into
 from eventmart.sources.sinks import replace_slice
 
@@ -144,16 +144,7 @@ def stream_order_completion(spark: SparkSession, source: str, table: str, checkp
 
 
 def read_order_completion(spark: SparkSession, table: str) -> DataFrame:
-    spans = spark.read.parquet(table)
-    sec = epoch_seconds("order_fulfilled_time") - epoch_seconds("order_accepted_time")
-    return spans.select(
-        "order_accepted_time",
-        "order_fulfilled_time",
-        F.floor(sec / 60).alias("order_completion_in_min"),
-        sec.cast("long").alias("order_completion_in_sec"),
-        F.floor(sec / 3600).alias("order_completion_in_hr"),
-        "aggregate_id",
-    )
+    return completion_columns(spark.read.parquet(table))
 
 
 def stream_event_type_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1, buckets: int = 64) -> None:

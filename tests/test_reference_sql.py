@@ -23,6 +23,7 @@ CASES = [
     (orders.order_event_gaps, orders.ORDER_EVENT_GAPS_SQL, False),
     (orders.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL, False),
     (orders.daily_order_activity, orders.DAILY_ORDER_ACTIVITY_SQL, False),
+    (orders.monthly_order_outcomes, orders.MONTHLY_ORDER_OUTCOMES_SQL, False),
     (orders.cancellation_rate_by_age, orders.CANCELLATION_RATE_BY_AGE_SQL, False),
     (customers.customer_demographic, customers.CUSTOMER_DEMOGRAPHIC_SQL, False),
     (customers.aggregate_id_fact, customers.AGGREGATE_ID_FACT_SQL, False),
