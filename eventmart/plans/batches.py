@@ -49,7 +49,8 @@ def committed_dates(spark: SparkSession, root: str) -> set[dt.date]:
     return {r.landing_date for r in spark.read.parquet(path).select("landing_date").distinct().collect()}
 
 
-def record_commit(spark: SparkSession, root: str, dates: list[dt.date], run_ts) -> None:
+def record_commit(spark: SparkSession, root: str, dates: list[dt.date]) -> None:
+    """Append the run's days to the commit log once all of its writes succeeded."""
     rows = [(d,) for d in dates]
     log = spark.createDataFrame(rows, "landing_date date").withColumn("committed_at", F.current_timestamp())
     append_parquet(log, f"{root}/{COMMIT_LOG}")
@@ -98,7 +99,7 @@ def land_pending_batches(
             batch = flat.where(F.col("landing_date").isin(days))
             write_batches(batch, root, tables, as_of, run_ts, user)
             write_summaries(spark, root, ["order_specific_time_summary", "probability_summary"], as_of)
-            record_commit(spark, root, days, run_ts)
+            record_commit(spark, root, days)
         return groups
     finally:
         flat.unpersist()
@@ -141,7 +142,3 @@ def compact_raw_zone(spark: SparkSession, root: str, target_rows_per_file: int =
     compacted.write.mode("error").partitionBy("landing_date").parquet(f"{zone}/{version}")
     publish_version(spark, zone, version)
     return version
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    return len(spark.read.parquet(path).inputFiles())

@@ -30,11 +30,6 @@ def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
-def json_members(text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object column with a declared schema (NULL when invalid)."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
-
-
 # A JSON string literal, with escapes; written as an unrolled loop with
 # possessive quantifiers so long strings do not recurse in the regex engine.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
