@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.session import run_dir
+
 
 def scan_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Parse JSON text with a schema inferred from all of the data.
 
     Every member found anywhere is kept; conflicting types widen to text, and
-    lines that are not JSON objects land in ``_corrupt_record``. Inference runs
-    as a distributed pass over the text column, like reading JSON files.
+    lines that are not JSON objects land in ``_corrupt_record``. The text
+    column is first written as plain text files to the shared storage, so the
+    JSON reader infers and parses it in the JVM like any JSON-lines input.
     """
-    text = lines.select(F.col(text_col).alias("value"))
-    return (
-        spark.read.option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(text.rdd.map(lambda r: r.value))
-    )
+    path = run_dir(spark, "json-lines")
+    lines.select(F.col(text_col).alias("value")).write.mode("error").text(path)
+    return read_json_files(spark, path)
 
 
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read JSON-lines files, inferring the schema unless one is given."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
