@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from the session: ``eventmart.warehouse.dir`` when set, else the
     checkpoint folder the cluster names (``spark.checkpoint.dir`` or the one set
-    on the SparkContext). No machine-local default is invented here.
+    on the SparkContext). Only a local-mode session with neither set gets a
+    scratch folder of its own; on a cluster the setting is required.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
@@ -32,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is the shared folder, recorded for the rest of the session.
+        root = tempfile.mkdtemp(prefix="eventmart-")
+        spark.conf.set(WAREHOUSE_CONF, root)
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir or "
