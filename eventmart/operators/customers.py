@@ -19,7 +19,7 @@ SOURCE_LABEL = "Nested_Json"
 ORDER_KEY = ["event_timestamp", "received_at", "id"]
 
 
-def customer_key(flat: DataFrame | None = None, algo: str = "md5") -> Column:
+def customer_key(algo: str = "md5") -> Column:
     """Surrogate key column over customer_id, birthdate and name."""
     text = customer_key_text("customer_id", "birthdate", "name")
     if algo == "md5":
@@ -39,7 +39,7 @@ def customer_demographic(
     """
     ages = age_breakdown(valid_date("birthdate"), as_of)
     dim = flat.select(
-        customer_key(algo=algo).alias("customer_hash_key"),
+        customer_key(algo).alias("customer_hash_key"),
         "name",
         "customer_id",
         "birthdate",
@@ -81,7 +81,7 @@ def customer_surrogate_keys(nested: DataFrame, algo: str = "md5") -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    return triples.select("customer_id", "birthdate", "name", customer_key(algo=algo).alias("customer_hash_key"), "events")
+    return triples.select("customer_id", "birthdate", "name", customer_key(algo).alias("customer_hash_key"), "events")
 
 
 def _profile_events(flat: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,16 @@ def merge_into(
     if not path_exists(spark, table):
         overwrite_parquet(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
         return
-    touched = [r.bucket for r in upd.select("bucket").distinct().collect()]
-    stored = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-    merged = combine(stored.drop("bucket").unionByName(upd.drop("bucket"), allowMissingColumns=True))
-    staging = run_dir(spark, "merge-staging")
-    overwrite_parquet(merged.withColumn("bucket", bucket), staging)
+    # The batch state is read twice (touched buckets, then the merge): keep it.
+    upd = upd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r.bucket for r in upd.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+        merged = combine(stored.drop("bucket").unionByName(upd.drop("bucket"), allowMissingColumns=True))
+        staging = run_dir(spark, "merge-staging")
+        overwrite_parquet(merged.withColumn("bucket", bucket), staging)
+    finally:
+        upd.unpersist()
     write_partitioned(spark.read.parquet(staging), table, ["bucket"])
 
 
