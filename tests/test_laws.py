@@ -129,3 +129,36 @@ def test_components_of_a_long_chain(spark):
     got = {r.node: r.label for r in connected_components(nodes, edges).collect()}
     assert got["lonely"] == "lonely"
     assert {got[c] for c in ids} == {"c0000"}
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, tiny):
+    from eventmart.plans import batches
+    from eventmart.plans.storage import current_version
+    from eventmart.plans.warehouse import table_path
+
+    root = run_dir(spark, "compaction-law")
+    log = event_log(spark, tiny)
+    # A raw zone of many small files per day, as repeated small appends leave it.
+    flat = batches.with_landing_date(flat_events(log))
+    flat.repartition(6).write.partitionBy("landing_date").parquet(table_path(root, "raw_nested_df"))
+    before = batches.read_raw_zone(spark, root)
+    files_before = len(before.inputFiles())
+    rows_before = before.collect()
+    version = batches.compact_raw_zone(spark, root, target_rows_per_file=10_000_000)
+    after = batches.read_raw_zone(spark, root)
+    assert current_version(spark, f"{root}/raw_zone") == version
+    assert len(after.inputFiles()) < files_before
+    assert_same_rows(after.select(*before.columns).collect(), rows_before)
+    assert spark.read.parquet(table_path(root, "raw_nested_df")).count() == len(rows_before)
+
+
+def test_restart_after_uncommitted_batch_lands_each_day_once(spark, tiny):
+    from eventmart.plans import batches
+
+    root = run_dir(spark, "restart-law")
+    log = event_log(spark, tiny)
+    groups = batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00", stop_after_runs=1)
+    batches.interrupt_batch(spark, log, root, groups[1][0])
+    batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00")
+    batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00")
+    assert batches.read_raw_zone(spark, root).count() == log.count()
