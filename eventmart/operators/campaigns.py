@@ -298,10 +298,10 @@ def campaign_order_attribution(lifecycle: DataFrame, responses: DataFrame, windo
     Orders and clicks are merged into one time-ordered stream per customer;
     each order takes the latest click at or before it (clicks sort before
     orders at equal times, and among clicks at one time the larger campaign
-    and response id win). The scan is split by day so a heavy customer is
+    and response id win). The scan is split by hour so a heavy customer is
     spread over many tasks; no order is paired with every click.
     """
-    from eventmart.operators.ordered import with_last_marked
+    from eventmart.operators.ordered import hour_bucket, with_last_marked
 
     orders = lifecycle.where(F.col("accepted_at").isNotNull() & F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -330,7 +330,7 @@ def campaign_order_attribution(lifecycle: DataFrame, responses: DataFrame, windo
     tagged = with_last_marked(
         stream,
         "customer_id",
-        utc_date("_t"),
+        hour_bucket("_t"),
         ["_t", "_is_order", "campaign_id", "response_id", "aggregate_id"],
         click_mark,
         "_click",

@@ -11,7 +11,7 @@ from eventmart.functions.dates import age_breakdown, age_years, as_date, valid_d
 from eventmart.functions.keys import customer_key_text, md5_key, murmur3_key
 from eventmart.functions.times import epoch_seconds, utc_date
 from eventmart.operators.events import ORDER_TYPES, PROFILE_TYPES
-from eventmart.operators.ordered import with_previous
+from eventmart.operators.ordered import hour_bucket, with_previous
 
 SOURCE_LABEL = "Nested_Json"
 
@@ -132,21 +132,21 @@ def profile_history(deduped: DataFrame) -> DataFrame:
 
     A version starts at the first profile event and at every event whose
     values differ from the previous event's; it ends where the next version
-    starts. Both steps are ordered scans split by day, so a customer with a
+    starts. Both steps are ordered scans split by hour, so a customer with a
     very long profile history is spread over many tasks.
     """
     rows = _profile_events(deduped).where(F.col("event_timestamp").isNotNull()).select(
         "customer_id", "event_timestamp", "received_at", "id", "name", "birthdate"
     )
-    day = utc_date("event_timestamp")
-    walked = with_previous(rows, "customer_id", day, ORDER_KEY, ["name", "birthdate"])
+    hour = hour_bucket("event_timestamp")
+    walked = with_previous(rows, "customer_id", hour, ORDER_KEY, ["name", "birthdate"])
     changed = (
         (F.col("seq") == 1)
         | ~F.col("name").eqNullSafe(F.col("prev_name"))
         | ~F.col("birthdate").eqNullSafe(F.col("prev_birthdate"))
     )
     starts = walked.where(changed).select("customer_id", "event_timestamp", "received_at", "id", "name", "birthdate")
-    ends = with_previous(starts, "customer_id", day, ORDER_KEY, ["event_timestamp"], descending=True)
+    ends = with_previous(starts, "customer_id", hour, ORDER_KEY, ["event_timestamp"], descending=True)
     return ends.select(
         "customer_id",
         F.col("event_timestamp").alias("valid_from"),
@@ -185,7 +185,7 @@ def _timed_customer_events(deduped: DataFrame) -> DataFrame:
 def customer_event_sequence(deduped: DataFrame) -> DataFrame:
     """Each customer's events numbered in time order, with whole seconds since the previous."""
     rows = _timed_customer_events(deduped)
-    seq = with_previous(rows, "customer_id", utc_date("event_timestamp"), ORDER_KEY, ["event_timestamp"])
+    seq = with_previous(rows, "customer_id", hour_bucket("event_timestamp"), ORDER_KEY, ["event_timestamp"])
     gap = epoch_seconds("event_timestamp") - epoch_seconds("prev_event_timestamp")
     return seq.select("customer_id", "id", "type", "event_timestamp", "seq", gap.cast("long").alias("gap_seconds"))
 
@@ -197,15 +197,15 @@ def customer_sessions(deduped: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     session. Each event is tagged with the start of its session (the last
     session-opening event at or before it), then sessions are aggregated.
 
-    The scan is split by (customer, day). Inside a day every event but the
-    first knows whether it opens a session; the day's first event depends on
-    the previous active day's last event. One small per-day summary (first and
+    The scan is split by (customer, hour). Inside an hour every event but the
+    first knows whether it opens a session; the hour's first event depends on
+    the previous active hour's last event. One small per-hour summary (first and
     last time, last locally known opening) walked per customer supplies both
-    that answer and the session start carried in from earlier days, so the
+    that answer and the session start carried in from earlier hours, so the
     events are shuffled once for the window and joined once with the summary.
     """
     limit = gap_seconds * 1_000_000
-    rows = _timed_customer_events(deduped).withColumn("_day", utc_date("event_timestamp"))
+    rows = _timed_customer_events(deduped).withColumn("_day", hour_bucket("event_timestamp"))
     ts = F.col("event_timestamp")
     w_day = Window.partitionBy("customer_id", "_day").orderBy(*ORDER_KEY)
     prev = F.lag(ts).over(w_day)

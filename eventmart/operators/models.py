@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.dates import age_years, as_date, valid_date
 from eventmart.functions.times import utc_date
 from eventmart.operators.campaigns import with_kind
-from eventmart.operators.ordered import with_running_totals
+from eventmart.operators.ordered import hour_bucket, with_running_totals
 from eventmart.session import materialize
 
 
@@ -68,7 +68,7 @@ def cancellation_features(lifecycle: DataFrame, profiles: DataFrame) -> DataFram
     birth = profiles.select("customer_id", valid_date("birthdate").alias("_birth"))
     known = orders.where(F.col("customer_id").isNotNull())
     history = with_running_totals(
-        known, "customer_id", utc_date("accepted_at"), ["accepted_at", "aggregate_id"], ["order", "cancelled"]
+        known, "customer_id", hour_bucket("accepted_at"), ["accepted_at", "aggregate_id"], ["order", "cancelled"]
     )
     anonymous = orders.where(F.col("customer_id").isNull()).select(
         *orders.columns, F.lit(0).cast("long").alias("prior_order"), F.lit(0).cast("long").alias("prior_cancelled")

@@ -2,11 +2,11 @@
 
 A window partitioned by customer puts every event of a customer in one task;
 when one customer holds a large share of the log, that task holds it too. These
-helpers split each key's rows into time buckets (by default the UTC day),
+helpers split each key's rows into time buckets (``hour_bucket``: the UTC hour),
 compute the window inside each (key, bucket) and then carry values across
 buckets through a small per-bucket summary. The summary has one row per
 non-empty (key, bucket), so even the hottest key contributes at most one row
-per day to it. All steps are built-in window and aggregate functions.
+per hour to it. All steps are built-in window and aggregate functions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hour_bucket(ts: Column | str) -> Column:
+    """The default split of a key's rows: the UTC hour of their time."""
+    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+
+
 def with_previous(
     df: DataFrame,
     key: str,

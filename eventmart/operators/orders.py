@@ -11,7 +11,7 @@ from eventmart.functions.audit import as_timestamp
 from eventmart.functions.dates import age_years, valid_date
 from eventmart.functions.times import elapsed_time, epoch_seconds
 from eventmart.operators.events import MICROS_PER_SECOND, ORDER_TYPES
-from eventmart.operators.ordered import with_previous
+from eventmart.operators.ordered import hour_bucket, with_previous
 
 COMPLETION_TYPES = ("order_accepted", "order_fulfilled")
 
@@ -182,13 +182,13 @@ def order_sequence_anomalies(flat: DataFrame) -> DataFrame:
 def order_event_gaps(deduped: DataFrame) -> DataFrame:
     """Per order event, the previous event's kind and the whole seconds since it.
 
-    The walk per order is split by day, so even an order with an unusually
+    The walk per order is split by hour, so even an order with an unusually
     long history is spread over several tasks.
     """
     ts = F.col("event_timestamp")
     rows = deduped.where(F.col("aggregate_id").startswith("ord_") & ts.isNotNull())
     walked = with_previous(
-        rows, "aggregate_id", F.to_date(ts), ["event_timestamp", "received_at", "id"], ["type", "event_timestamp"]
+        rows, "aggregate_id", hour_bucket(ts), ["event_timestamp", "received_at", "id"], ["type", "event_timestamp"]
     )
     return walked.select(
         "aggregate_id",
