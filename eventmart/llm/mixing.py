@@ -26,7 +26,7 @@ from eventmart.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 
 def share_out(sizes: list[int], weights: list[float], total: float, max_repeats: float) -> list[float]:
