@@ -24,7 +24,8 @@ from pyspark.sql.window import Window as W
 from eventmart.llm.common import documents, free_name
 from eventmart.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: Runs of anything but ASCII white space.
+WORD = r"\S+"
 MAX_SOURCES = 100_000
 BUCKET_ROWS = 2_000
 
