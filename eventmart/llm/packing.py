@@ -41,8 +41,8 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
-def tokenize(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
-    """Token ids of each whole text, closed by ``end_id``.
+def tokenize(docs: DataFrame, vocabulary: str, end_id: int | None = 0, shift: int = 0) -> DataFrame:
+    """Token ids of each whole text plus ``shift``, closed by ``end_id`` if there is one.
 
     Columns: doc_id, source, n_tokens and ids, a binary of little-endian
     unsigned 16-bit ids. ``vocabulary`` is the path of a rank file on the
@@ -53,13 +53,13 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks.value)
-        end = np.array([end_id], "<u2").tobytes()
+        end = b"" if end_id is None else np.array([end_id], "<u2").tobytes()
         for x in batches:
             ids = []
             for text in x.pop("text"):
                 text = text or ""
                 tokens = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
-                ids.append(np.array(tokens, "<u2").tobytes() + end)
+                ids.append((np.array(tokens, "<u2") + np.uint16(shift)).tobytes() + end)
             yield x.assign(n_tokens=[len(i) // 2 for i in ids], ids=ids)
 
     return docs.select("doc_id", "source", "text").mapInPandas(encoded, "doc_id long, source string, n_tokens long, ids binary")
