@@ -68,7 +68,9 @@ def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, words in enumerate(split_lines(text)):
                 if len(words) >= least:
                     rows.append((doc, mark, i, xxhash.xxh3_64_intdigest(b" ".join(words)), half_keys(words)))
-        doc, mark, line, code, keys = zip(*rows) if rows else [()] * 5
+        if not rows:
+            continue
+        doc, mark, line, code, keys = zip(*rows)
         yield pd.DataFrame(
             {
                 "place": np.array(doc, np.int64),
