@@ -19,14 +19,21 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return name
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``materialize`` for large steps: their shuffle files go as soon as the table is written."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def drop_repeated_ids(df: DataFrame, key: str) -> DataFrame:
     """One row for each ``key``; only rows whose key repeats are shuffled with their texts.
 

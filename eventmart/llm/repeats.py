@@ -21,13 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.common import documents
-from eventmart.session import materialize
+from eventmart.llm.common import documents, written
 
 LENGTH, PIECE = 50, 16
 LAST_ID = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
-LONGEST_RUN = 1 << 12
+RUN_BITS = 12
+LONGEST_RUN = (1 << RUN_BITS) - 1
 BLOCK = 1 << 20
 #: Rows gathered before they are handed to Spark.
 ROWS = 500_000
@@ -84,16 +84,17 @@ def _bytes(text: str | None) -> bytes:
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans of bytes to remove: place (the doc_id), mark (a hash of the text), starts and ends.
+    """Spans of bytes to remove from each document: doc and spans, which may overlap.
 
-    ``docs`` has place, mark and text. Spans may overlap.
+    ``docs`` has place (the order of documents), mark (a hash of the text), doc (a
+    hash of both) and text.
     """
 
     def frame(x: pd.DataFrame, found: list[tuple]) -> pd.DataFrame:
         of, rank, start, size = zip(*found)
         row = np.repeat(of, [len(r) for r in rank])
         rank, start, size = map(np.concatenate, (rank, start, size))
-        return pd.DataFrame({"rank": rank, "place": x["place"].to_numpy()[row], "mark": x["mark"].to_numpy()[row], "start": start, "size": size})
+        return pd.DataFrame({"rank": rank, "mark": x["mark"].to_numpy()[row], "doc": x["doc"].to_numpy()[row], "run": start << RUN_BITS | size})
 
     def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -109,48 +110,50 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if found:
                 yield frame(x, found)
 
-    runs = docs.mapInPandas(ranked, "rank long, place long, mark long, start long, size int")
+    runs = docs.mapInPandas(ranked, "rank long, mark long, doc long, run long")
     # Ranks that only one text holds are unique; copies of a text do not count.
     held = runs.groupBy("rank").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
-    shared = materialize(held.where("low < high").select("rank"), "repeats-ranks")
-    firsts = docs.groupBy("mark").agg(F.min("place").alias("place"))
-    rivals = runs.join(shared, "rank", "left_semi").join(firsts, ["mark", "place"], "left_semi")
-    rivals = materialize(
-        rivals.groupBy(F.col("place").alias("to_place"), F.col("mark").alias("to_mark")).agg(
-            F.collect_list("rank").alias("ranks"), F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")
-        ),
-        "repeats-rivals",
-    )
+    shared = written(held.where("low < high").select("rank"), "repeats-ranks")
+    rivals = runs.select("rank", "doc", "run").join(shared, "rank", "left_semi")
+    rivals = rivals.groupBy(F.col("doc").alias("of_doc")).agg(F.collect_list("rank").alias("ranks"), F.collect_list("run").alias("runs"))
+    # Of several copies of a text only the first can be an earlier document to others.
+    firsts = docs.groupBy("mark").agg(F.min("place").alias("place")).join(docs.select("mark", "place", "doc").distinct(), ["mark", "place"]).select(F.col("doc").alias("of_doc"))
+    rivals = written(rivals.join(firsts, "of_doc", "left_semi"), "repeats-rivals")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["rank", "place", "mark", "start", "part"]
+        columns = ["rank", "place", "doc", "start", "part"]
         for x in batches:
             rows = []
-            for place, mark, text, ranks, starts, sizes in zip(*(x[c] for c in ("place", "mark", "text", "ranks", "starts", "sizes"))):
-                text = _bytes(text)
-                stops = starts + sizes + length - 1
-                rows += [(r, place, mark, a, text[a:b]) for r, a, b in zip(ranks.tolist(), starts.tolist(), stops.tolist())]
+            for place, doc, text, ranks, runs in zip(*(x[c] for c in ("place", "doc", "text", "ranks", "runs"))):
+                text, starts = _bytes(text), runs >> RUN_BITS
+                stops = starts + (runs & LONGEST_RUN) + length - 1
+                rows += [(r, place, doc, a, text[a:b]) for r, a, b in zip(ranks.tolist(), starts.tolist(), stops.tolist())]
                 if len(rows) >= ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
-            yield pd.DataFrame(rows, columns=columns)
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
-    texts = docs.join(rivals, (F.col("place") == F.col("to_place")) & (F.col("mark") == F.col("to_mark")))
-    parts = texts.select("place", "mark", "text", "ranks", "starts", "sizes").mapInPandas(cut, "rank long, place long, mark long, start long, part binary")
+    texts = docs.join(rivals, F.col("doc") == F.col("of_doc"))
+    parts = texts.select("place", "doc", "text", "ranks", "runs").mapInPandas(cut, "rank long, place long, doc long, start long, part binary")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come by rank: strings are compared within a batch and with those of a rank that began before it."""
         hasher = Hasher()
         seen_rank, seen, seen_place = None, np.empty(0, np.uint64), np.empty(0, np.int64)
         for whole in batches:
-            for at in range(0, len(whole), 20_000):
-                x = whole.iloc[at : at + 20_000]
-                if not len(x):
-                    continue
-                size = np.array([len(p) for p in x["part"]]) - length + 1
-                codes = np.concatenate([hasher(np.frombuffer(p, np.uint8), length) for p in x["part"]])
+            ends, at = np.cumsum([len(p) for p in whole["part"]]), 0
+            while at < len(whole):
+                # As many parts as one block of bytes holds are hashed at once.
+                skipped = ends[at - 1] if at else 0
+                stop = int(np.searchsorted(ends, skipped + BLOCK, side="right"))
+                x, end, at = whole.iloc[at:stop], ends[at:stop] - skipped, stop
+                begin = np.concatenate([[0], end[:-1]])
+                size = end - begin - length + 1
                 place, rank = x["place"].to_numpy(), x["rank"].to_numpy()
                 row = np.repeat(np.arange(len(x)), size)
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+                codes = hasher(np.frombuffer(b"".join(x["part"]), np.uint8), length)[begin[row] + nth]
                 if rank[0] != seen_rank:
                     seen, seen_place = seen[:0], seen_place[:0]
                 all_codes, all_places = np.concatenate([seen, codes]), np.concatenate([seen_place, place[row]])
@@ -164,18 +167,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     keep[which[: len(seen)]] = True
                 seen_rank, seen, seen_place = rank[-1], distinct[keep], earliest[keep]
                 # Neighbouring strings of one run make one span.
-                new_row = np.concatenate([[True], row[1:] != row[:-1]])
-                nth = np.arange(len(row)) - np.maximum.accumulate(np.where(new_row, np.arange(len(row)), 0))
+                new_row = nth == 0
                 begins = np.flatnonzero(again & (new_row | np.concatenate([[True], ~again[:-1]])))
                 stops = np.flatnonzero(again & np.concatenate([new_row[1:] | ~again[1:], [True]]))
                 start = x["start"].to_numpy()[row[begins]]
                 yield pd.DataFrame(
-                    {"place": place[row[begins]], "mark": x["mark"].to_numpy()[row[begins]], "start": start + nth[begins], "end": start + nth[stops] + length}
+                    {"doc": x["doc"].to_numpy()[row[begins]], "start": start + nth[begins], "end": start + nth[stops] + length}
                 )
 
     by_rank = parts.repartition("rank").sortWithinPartitions("rank", "place")
-    spans = by_rank.mapInPandas(compared, "place long, mark long, start long, end long")
-    return spans.groupBy("place", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = by_rank.mapInPandas(compared, "doc long, start long, end long")
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -188,13 +190,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     comes last.
     """
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("place"), F.xxhash64("text").alias("mark"), "text")
-    spans = repeated_spans(rows.select("place", "mark", "text"), length)
-    marks = rows.select("place", "mark").distinct()
+    rows = rows.withColumn("doc", F.xxhash64("place", "mark"))
+    spans = repeated_spans(rows.select("place", "mark", "doc", "text"), length)
+    marks = rows.select("place", "mark", "doc").distinct()
     copies = marks.join(marks.groupBy("mark").agg(F.min("place").alias("first")), "mark").where("first < place")
-    lost = spans.select("place", "mark", "spans", F.lit(False).alias("copy")).unionByName(
-        copies.select("place", "mark", F.lit(None).cast("array<struct<start:long,end:long>>").alias("spans"), F.lit(True).alias("copy"))
+    lost = spans.select("doc", "spans", F.lit(False).alias("copy")).unionByName(
+        copies.select("doc", F.lit(None).cast("array<struct<start:long,end:long>>").alias("spans"), F.lit(True).alias("copy"))
     )
-    lost = materialize(lost.select(F.col("place").alias("of_place"), F.col("mark").alias("of_mark"), "spans", "copy"), "repeats-spans")
+    lost = written(lost.select(F.col("doc").alias("of_doc"), "spans", "copy"), "repeats-spans")
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
@@ -215,7 +218,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
             yield frame.assign(doc_id=frame["doc_id"].astype("Int64"))
 
-    joined = rows.join(lost, (F.col("place") == F.col("of_place")) & (F.col("mark") == F.col("of_mark")), "left")
+    joined = rows.join(lost, F.col("doc") == F.col("of_doc"), "left")
     return joined.select("doc_id", "text", "spans", "copy").mapInPandas(cleaned, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
