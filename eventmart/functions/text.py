@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^[+-]?\d+$"
 
 
+# What counts as white space around a value.
+BLANKS = " \t\n\r\x0b\f"
+
+
+def stripped(text: Column | str) -> Column:
+    """Text without surrounding white space, tabs and line breaks included."""
+    return F.btrim(_col(text), F.lit(BLANKS))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def normalized_kind(text: Column | str) -> Column:
     """Response or event kind: trimmed and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(_col(text)))
+    return F.lower(stripped(text))
 
 
 def parse_int32(text: Column | str) -> Column:
@@ -24,5 +33,5 @@ def parse_int32(text: Column | str) -> Column:
     Overflow, fractions, 'n/a' and empty text all give NULL rather than an
     error under ANSI mode.
     """
-    t = F.trim(_col(text))
+    t = stripped(text)
     return F.when(t.rlike(INT_PATTERN), t.try_cast("int"))

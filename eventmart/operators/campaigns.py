@@ -63,7 +63,7 @@ def campaign_weekly_avg(responses: DataFrame) -> DataFrame:
 
 def latest_runs(runs: DataFrame) -> DataFrame:
     """The load run with the largest batch id per client and brand, typed."""
-    typed = run_metadata(runs).join(runs.select("batch_id", "lg_path", "sql_table_name"), "batch_id")
+    typed = run_metadata(runs).drop("load_type").join(runs.select("batch_id", "load_type", "lg_path", "sql_table_name"), "batch_id")
     return typed.groupBy("client", "brand").agg(F.max_by(F.struct(*typed.columns), F.col("batch_id")).alias("_r")).select("_r.*")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.text import stripped
 from eventmart.functions.times import parse_event_time, utc_date
 from eventmart.operators.nested import flatten_struct
 
@@ -177,7 +178,7 @@ def data_quality_profile(flat: DataFrame) -> DataFrame:
         F.countDistinct(v).alias("distinct_values"),
         F.min(text_len).cast("int").alias("min_length"),
         F.max(text_len).cast("int").alias("max_length"),
-        F.count_if(F.col("is_text") & (F.trim(v) == "")).alias("empty"),
+        F.count_if(F.col("is_text") & (stripped(v) == "")).alias("empty"),
     )
     return profile
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.text import stripped
 from eventmart.functions.times import parse_event_time
 from eventmart.sources.json_lines import strict_json_object
 
@@ -42,7 +43,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     event time parsed like the flat log; a numeric timestamp is no time.
     Every other line keeps only its line_id and the 'quarantined' status.
     """
-    v = F.try_parse_json(F.trim(F.col("line")))
+    v = F.try_parse_json(stripped("line"))
     data = _member(v, "$.data")
     data_type = F.schema_of_variant(data)
     valid = (
@@ -83,7 +84,7 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "quarantined").select("line_id", "source_file", "line")
 
 
-def member_paths(lines: DataFrame, max_depth: int = 256, unprobed_depth: int = 8) -> DataFrame:
+def member_paths(lines: DataFrame, unprobed_depth: int = 8) -> DataFrame:
     """Every (line, member path, JSON type) of the valid JSON-object lines.
 
     Paths join member names with '.', and add '[]' for array elements. Each
@@ -92,11 +93,11 @@ def member_paths(lines: DataFrame, max_depth: int = 256, unprobed_depth: int = 8
     are added only while an emptiness probe finds containers left, so every
     member of even the deepest line is reported.
     """
-    v = F.try_parse_json(F.trim(F.col("line")))
+    v = F.try_parse_json(stripped("line"))
     roots = lines.where(strict_json_object(F.col("line"))).select("line_id", "source_file", F.lit("").alias("path"), v.alias("v"))
     levels = []
     frontier = roots
-    for _ in range(max_depth):
+    while True:
         kind = F.schema_of_variant("v")
         members = F.map_entries(F.variant_get("v", "$", "map<string,variant>"))
         elements = F.transform(

@@ -63,15 +63,21 @@ def cancellation_features(lifecycle: DataFrame, profiles: DataFrame) -> DataFram
         "customer_id",
         "accepted_at",
         (F.col("status") == "cancelled").cast("int").alias("cancelled"),
-        F.lit(1).alias("order"),
+        "cancelled_at",
     )
     birth = profiles.select("customer_id", valid_date("birthdate").alias("_birth"))
+    # An order counts from its acceptance, a cancellation only from when it happened.
     known = orders.where(F.col("customer_id").isNotNull())
+    accepted = known.select("*", F.col("accepted_at").alias("at"), F.lit(1).alias("order"), F.lit(0).alias("cancellation"))
+    cancelled = known.where((F.col("cancelled") == 1) & F.col("cancelled_at").isNotNull()).select(
+        "*", F.col("cancelled_at").alias("at"), F.lit(0).alias("order"), F.lit(1).alias("cancellation")
+    )
     history = with_running_totals(
-        known, "customer_id", hour_bucket("accepted_at"), ["accepted_at", "aggregate_id"], ["order", "cancelled"]
+        accepted.unionByName(cancelled), "customer_id", hour_bucket("at"), ["at", "cancellation", "aggregate_id"], ["order", "cancellation"]
     )
+    history = history.where(F.col("order") == 1).drop("at", "order", "cancellation")
     anonymous = orders.where(F.col("customer_id").isNull()).select(
-        *orders.columns, F.lit(0).cast("long").alias("prior_order"), F.lit(0).cast("long").alias("prior_cancelled")
+        *orders.columns, F.lit(0).cast("long").alias("prior_order"), F.lit(0).cast("long").alias("prior_cancellation")
     )
     rows = history.unionByName(anonymous).join(birth, "customer_id", "left")
     return rows.select(
@@ -80,7 +86,7 @@ def cancellation_features(lifecycle: DataFrame, profiles: DataFrame) -> DataFram
         "accepted_at",
         age_years("_birth", F.to_date("accepted_at")).alias("age_in_year"),
         F.col("prior_order").alias("prior_orders"),
-        F.col("prior_cancelled").alias("prior_cancellations"),
+        F.col("prior_cancellation").alias("prior_cancellations"),
         F.hour("accepted_at").alias("hour"),
         F.dayofweek("accepted_at").alias("weekday"),
         F.col("cancelled").cast("double").alias("cancelled"),

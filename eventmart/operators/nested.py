@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.functions.text import stripped
 from eventmart.sources.json_lines import strict_json_object
 
 
@@ -54,10 +55,11 @@ def explode_payload(lines: DataFrame, line_col: str = "line", id_col: str = "lin
     element, give no rows. Parsing uses Spark's VARIANT functions, so the JSON
     is read once per line inside the JVM.
     """
-    v = F.try_parse_json(F.trim(F.col(line_col)))
+    v = F.try_parse_json(stripped(line_col))
     data = F.variant_get(v, "$.data", "variant")
+    inner = F.variant_get("_data", "$", "array<variant>")
     parsed = lines.where(strict_json_object(F.col(line_col))).select(F.col(id_col), data.alias("_data")).where(
-        F.schema_of_variant(F.col("_data")).startswith("ARRAY<ARRAY<")
+        F.when(F.schema_of_variant("_data").startswith("ARRAY<"), F.forall(inner, lambda x: F.schema_of_variant(x).startswith("ARRAY<")))
     )
     exploded = parsed.select(F.col(id_col), F.posexplode(F.variant_get("_data", "$", "array<variant>")).alias("pos", "_inner"))
 

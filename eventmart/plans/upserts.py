@@ -45,8 +45,10 @@ def merge_into(
     keys = [key] if isinstance(key, str) else list(key)
     bucket = bucket_of(F.struct(*keys), buckets)
     upd = updates.withColumn("bucket", bucket)
-    if not path_exists(spark, table):
-        overwrite_parquet(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
+    # A write marks its end, so one that broke off counts as none; an empty one would leave a table without a schema.
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        if not upd.isEmpty():
+            overwrite_parquet(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
         return
     # The batch state is read twice (touched buckets, then the merge): keep it.
     upd = upd.persist(StorageLevel.MEMORY_AND_DISK)

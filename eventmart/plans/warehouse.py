@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
 from eventmart.operators.orders import cancellations_by_age, order_completion
-from eventmart.sources.sinks import append_parquet, overwrite_parquet
+from eventmart.sources.sinks import append_parquet, check_not_reading, overwrite_parquet
 
 TABLE_FOLDERS = {
     "raw_nested_df": "raw/nested_df",
@@ -54,17 +54,6 @@ def land_events(nested: DataFrame, root: str) -> DataFrame:
     return flat
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch read from fewer input splits than the cluster has cores.
-
-    A batch that is reused by several writes is worth one shuffle when its
-    source has only a few splits (a single small file); a batch already split
-    at least as widely as the cluster is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def fixed_clock(as_of=None, run_ts=None) -> tuple[dt.date | str, dt.datetime | str]:
     """One as-of date and one run time for a whole run."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -109,7 +98,10 @@ def refresh(
     if unknown:
         raise ValueError(f"unknown tables: {unknown}")
     as_of, run_ts = fixed_clock(as_of, run_ts)
-    flat = spread(flat_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    # A cached frame no longer tells what it reads, so this comes first.
+    for table in {"raw_nested_df", *tables}:
+        check_not_reading(batch, table_path(root, table))
+    flat = flat_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The raw zone is always landed: the summaries are rebuilt from it.
         append_parquet(flat, table_path(root, "raw_nested_df"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.functions.text import stripped
 from eventmart.session import run_dir
 
 
@@ -43,15 +44,18 @@ def strict_json_object(text: Column) -> Column:
     checked with string literals removed: brackets balance and no value starts
     right after a closing bracket.
     """
-    t = F.trim(text)
+    t = stripped(text)
     v = F.try_parse_json(t)
     bare = F.regexp_replace(t, _JSON_STRING, '""')
 
     def count(ch: str) -> Column:
         return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
 
+    # As the only element of an array, the text may not hold a second value after a comma.
+    alone = F.size(F.variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")) == 1
     return (
         v.isNotNull()
+        & F.coalesce(alone, F.lit(False))
         & F.schema_of_variant(v).startswith("OBJECT<")
         & t.endswith("}")
         & (count("{") == count("}"))

@@ -7,6 +7,8 @@ appending doubles rows on a retry.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,8 @@ _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f
 
 
 def _norm(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path.rstrip("/") + "/"
+    """The folder itself: a path counts as the same with and without its scheme and host."""
+    return unquote(urlsplit(path).path).rstrip("/") + "/"
 
 
 def check_not_reading(df: DataFrame, target: str) -> None:
