@@ -19,10 +19,10 @@ millions of lines share costs no more than others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,73 +30,110 @@ from eventmart.llm.common import documents, free_name
 from eventmart.session import materialize
 
 MIN_WORDS = 8
-BASE = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
+LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+BLOCK_BYTES = 1 << 18
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def split_lines(text: str | None) -> list[list[bytes]]:
-    return [line.split() for line in (text or "").encode("utf-8", "surrogatepass").split(b"\n")]
+@lru_cache(maxsize=8)
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base & (1 << 64) - 1, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
-def half_keys(words: list[bytes]) -> list[int]:
-    """Hashes of the halves that a line one edit away may share.
+class _Runs:
+    """Hashes of any run of items: prefix sums of item times base ** place, shifted back to place 0."""
 
-    The partner can be a word longer or shorter, so halves are taken as if the
-    line had its own length and one word less.
-    """
-    n = len(words)
-    heads, tails = {n // 2, (n - 1) // 2}, {n - n // 2, n - 1 - (n - 1) // 2}
-    digest = xxhash.xxh3_64_intdigest
-    return [digest(b" ".join(words[:k]), 1) for k in heads] + [digest(b" ".join(words[n - k :]), 2) for k in tails]
+    def __init__(self, items: np.ndarray, base: int):
+        size = 1 << int(len(items) + 1).bit_length()
+        self.sums = np.zeros(len(items) + 1, np.uint64)
+        np.cumsum(items * _powers(base, size)[: len(items)], out=self.sums[1:])
+        self.back = _powers(pow(base, -1, 1 << 64), size)
 
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
 
-def deletion_variants(words: list[bytes]) -> np.ndarray:
-    """Hash of the whole line, then of the line without its first, second, ... word."""
-    code = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    power = np.full(len(words), BASE, np.uint64)
-    power[0] = 1
-    before = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(code * np.cumprod(power), out=before[1:])
-    back = np.uint64(pow(BASE, -1, 1 << 64))
-    return np.concatenate([before[-1:], before[:-1] + (before[-1] - before[1:]) * back]).view(np.int64)
+    def hashes_without(self, start: np.ndarray, end: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Hashes of the runs as they read without the item at ``out``."""
+        after = (self.sums[end] - self.sums[out + 1]) * self.back[1]
+        return (self.sums[out] - self.sums[start] + after) * self.back[start]
 
 
-def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class _Lines:
+    """The lines of some texts as runs of words: line i has the words first[i] to last[i] - 1."""
+
+    def __init__(self, texts: list[bytes]):
+        flat = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+        edges = np.flatnonzero(np.diff(SPACE[flat], prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        words = _Runs(flat.astype(np.uint64) + np.uint64(1), LETTER_BASE).hashes(starts, ends)
+        words = (words ^ (words >> np.uint64(32))) * np.uint64(LETTER_BASE)
+        self.words = _Runs(words ^ (words >> np.uint64(29)), WORD_BASE)
+        self.last = np.searchsorted(starts, np.flatnonzero(flat == 10))
+        self.first = np.concatenate([[0], self.last[:-1]])
+        self.per_text = np.array([t.count(b"\n") + 1 for t in texts])
+        self.offset = np.cumsum(self.per_text) - self.per_text
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, _Lines]]:
+    """Rows in blocks of about BLOCK_BYTES of text, which bounds the arrays over their bytes."""
     for x in batches:
-        rows = []
-        for doc, mark, least, text in zip(x["place"], x["mark"], x["least"], x["text"]):
-            for i, words in enumerate(split_lines(text)):
-                if len(words) >= least:
-                    rows.append((doc, mark, i, xxhash.xxh3_64_intdigest(b" ".join(words)), half_keys(words)))
-        if not rows:
-            continue
-        doc, mark, line, code, keys = zip(*rows)
+        start, size, texts = 0, 0, []
+        for i, text in enumerate(x["text"]):
+            texts.append((text or "").encode("utf-8", "surrogatepass"))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or i == len(x) - 1:
+                yield x.iloc[start : i + 1], _Lines(texts)
+                start, size, texts = i + 1, 0, []
+
+
+def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of each line and of the halves that a line one edit away may share.
+
+    The partner can be a word longer or shorter, so halves are taken as if the
+    line had its own length and one word less.
+    """
+    for x, lines in _blocks(batches):
+        text = np.repeat(np.arange(len(x)), lines.per_text)
+        n = lines.last - lines.first
+        kept = np.flatnonzero(n >= x["least"].to_numpy()[text])
+        text, n, a, b = text[kept], n[kept], lines.first[kept], lines.last[kept]
+        half, run = n // 2, lines.words.hashes
+        other = np.where(n % 2 == 0, run(a, np.maximum(a, a + half - 1)), ~run(np.maximum(a, b - half - 1), b))
         yield pd.DataFrame(
             {
-                "place": np.array(doc, np.int64),
-                "mark": np.array(mark, np.int64),
-                "line": np.array(line, np.int64),
-                "code": np.array(code, np.uint64).view(np.int64),
-                "halves": [np.array(k, np.uint64).view(np.int64) for k in keys],
+                "place": x["place"].to_numpy()[text],
+                "mark": x["mark"].to_numpy()[text],
+                "line": kept - lines.offset[text],
+                "code": run(a, b).view(np.int64),
+                "head": run(a, a + half).view(np.int64),
+                "tail": (~run(b - half, b)).view(np.int64),
+                "other": other.view(np.int64),
             }
         )
 
 
 def _variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for x in batches:
-        for place, text, numbers, codes in zip(x["place"], x["text"], x["numbers"], x["codes"]):
-            lines = split_lines(text)
-            found = [deletion_variants(lines[i]) for i in numbers]
-            size = [len(v) for v in found]
-            yield pd.DataFrame(
-                {
-                    "variant": np.concatenate(found),
-                    "left_out": np.concatenate([np.arange(-1, n - 1) for n in size]),
-                    "place": np.full(sum(size), place),
-                    "line": np.repeat(numbers, size),
-                    "code": np.repeat(codes, size),
-                }
-            )
+    """Hash of each line (left_out -1), then of the line without its first, second, ... word."""
+    for x, lines in _blocks(batches):
+        found = x["numbers"].map(len).to_numpy()
+        number = np.concatenate(x["numbers"].to_list())
+        at = number + np.repeat(lines.offset, found)
+        size = lines.last[at] - lines.first[at] + 1
+        a, b = np.repeat(lines.first[at], size), np.repeat(lines.last[at], size)
+        left_out = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) - 1
+        cut = lines.words.hashes_without(a, b, a + np.maximum(left_out, 0))
+        yield pd.DataFrame(
+            {
+                "variant": np.where(left_out < 0, lines.words.hashes(a, b), cut).view(np.int64),
+                "left_out": left_out.astype(np.int32),
+                "place": np.repeat(np.repeat(x["place"].to_numpy(), found), size),
+                "line": np.repeat(number, size),
+                "code": np.repeat(np.concatenate(x["codes"].to_list()), size),
+            }
+        )
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -110,13 +147,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("place"), F.xxhash64("text").alias("mark"), "text")
     lines = materialize(
-        rows.withColumn("least", F.lit(max(2, min_words))).mapInPandas(_keyed_lines, "place long, mark long, line long, code long, halves array<long>"),
+        rows.withColumn("least", F.lit(max(2, min_words))).mapInPandas(_keyed_lines, "place long, mark long, line long, code long, head long, tail long, other long"),
         "lines",
     )
     first = F.min(F.struct("place", "line", "mark")).alias("first")
-    distinct = materialize(lines.groupBy("code").agg(first, F.first("halves").alias("halves")), "lines-distinct")
+    distinct = materialize(lines.groupBy("code").agg(first, *[F.min(h).alias(h) for h in ("head", "tail", "other")]), "lines-distinct")
 
-    halves = distinct.select("code", F.explode("halves").alias("half"))
+    halves = distinct.select("code", F.explode(F.array("head", "tail", "other")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("code").distinct()
     by_text = (
@@ -131,18 +168,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "line-variants",
     )
 
+    # Most variants stand alone; only those that several lines share go on.
+    shared = variants.groupBy("variant").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high").select("variant")
+    met = materialize(variants.join(shared, "variant", "left_semi"), "line-variants-met")
+
     # The earliest line under each variant, by the place left out; -1 is the whole line.
     at = F.struct("place", "line")
-    earliest = variants.groupBy("variant", "left_out").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
-    under = earliest.groupBy(F.col("variant").alias("of")).agg(
+    under = met.groupBy("variant", "left_out").agg(F.min(at).alias("first")).groupBy(F.col("variant").alias("of")).agg(
         F.min(F.when(F.col("left_out") < 0, F.col("first"))).alias("whole"),
         F.min(F.when(F.col("left_out") >= 0, F.col("first"))).alias("cut"),
         F.map_from_entries(F.collect_list(F.struct("left_out", "first"))).alias("same"),
-        F.sum("n").alias("n"),
     )
-    met = variants.join(under.where("n > 1"), F.col("variant") == F.col("of"))
     other = F.least(F.element_at("same", F.col("left_out")), F.when(F.col("left_out") < 0, F.col("cut")).otherwise(F.col("whole")))
-    near = met.where(other < at).select(F.col("code").alias("near_code")).distinct()
+    near = met.join(under, F.col("variant") == F.col("of")).where(other < at).select(F.col("code").alias("near_code")).distinct()
 
     judged = lines.join(distinct.select(F.col("code").alias("of_code"), "first"), F.col("code") == F.col("of_code")).join(near, F.col("code") == F.col("near_code"), "left")
     again = F.struct("place", "line", "mark") != F.col("first")

@@ -118,7 +118,7 @@ def test_line_dedup(spark, docs, empty):
     seen, want = [], {}
     for i, text in enumerate(texts):
         want[i] = []
-        for n, words in enumerate(lines.split_lines(text)):
+        for n, words in enumerate(line.split() for line in (text or "").encode().split(b"\n")):
             if len(words) >= 8:
                 if any(one_edit(words, o) for o in seen):
                     want[i].append(n)
