@@ -13,10 +13,11 @@ from eventmart.jobs.sqlparts import valid_date as _vd
 from eventmart.operators.events import FLAT_COLUMNS
 from eventmart.plans import batches
 from eventmart.plans.upserts import apply_daily_batches, read_order_lifecycle, upsert_order_lifecycle
-from eventmart.plans.warehouse import refresh, table_path
+from eventmart.plans.warehouse import refresh
 from eventmart.session import run_dir
 
-LANDED_COLUMNS = FLAT_COLUMNS + ["landing_date"]
+# The log is a backlog of years; these jobs catch up with it half a year at a time.
+BACKLOG_DAYS = 185
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def _landed(df: DataFrame) -> DataFrame:
 def batch_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the log day by day (by landing date); the raw zone after the last day."""
     root = run_dir(spark, "batches")
-    batches.land_pending_batches(spark, event_log(spark, source_dir), root, 4, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
-    return _landed(batches.read_raw_zone(spark, root))
+    batches.land_pending_batches(spark, event_log(spark, source_dir), root, BACKLOG_DAYS, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    return _landed(batches.read_landed(spark, root))
 
 
 def landing_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,39 +42,39 @@ def landing_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "restart")
     log = event_log(spark, source_dir)
     groups = batches.land_pending_batches(
-        spark, log, root, 4, REPORT_DATE, REPORT_RUN_TS, REPORT_USER, stop_after_runs=2
+        spark, log, root, BACKLOG_DAYS, REPORT_DATE, REPORT_RUN_TS, REPORT_USER, stop_after_runs=2
     )
     if len(groups) > 2:
-        batches.interrupt_batch(spark, log, root, groups[2][0])
-    batches.land_pending_batches(spark, log, root, 4, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
-    return _landed(batches.read_raw_zone(spark, root))
+        flat = batches.with_landing_date(batches.flat_events(log))
+        day = flat.where(F.col("landing_date") == groups[2][0])
+        batches.write_batches(day, batches.batch_sizes(day), root, (batches.RAW_ZONE,), REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    batches.land_pending_batches(spark, log, root, BACKLOG_DAYS, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    return _landed(batches.read_landed(spark, root))
 
 
 def raw_zone_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land day by day, then compact the raw zone and read the published version."""
+    """Land day by day, then compact the raw zone and read it."""
     root = run_dir(spark, "compaction")
-    batches.land_pending_batches(spark, event_log(spark, source_dir), root, 4, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    batches.land_pending_batches(spark, event_log(spark, source_dir), root, BACKLOG_DAYS, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
     batches.compact_raw_zone(spark, root)
-    return _landed(batches.read_raw_zone(spark, root))
+    return _landed(batches.read_landed(spark, root))
 
 
 def idempotent_fact_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land day by day, resend the last three days; the id fact afterwards."""
     root = run_dir(spark, "reload")
     log = event_log(spark, source_dir)
-    groups = batches.land_pending_batches(spark, log, root, 4, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    groups = batches.land_pending_batches(spark, log, root, BACKLOG_DAYS, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
     days = [d for g in groups for d in g]
     resend = log.where(F.to_date(F.col("received_at")).isin(days[-3:]))
-    flat = batches.with_landing_date(batches.flat_events(resend))
-    batches.write_batches(flat, root, ("id_fl_fact",), REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
-    fact = spark.read.parquet(table_path(root, "id_fl_fact"))
-    return fact.drop("landing_date")
+    batches.resend_batches(spark, resend, root, ("id_fl_fact",), REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    return batches.read_landed(spark, root, "id_fl_fact").drop("landing_date")
 
 
 def order_lifecycle_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the log's daily batches into the order lifecycle table in landing order."""
     table = f"{run_dir(spark, 'order_lifecycle')}/orders"
-    apply_daily_batches(spark, event_log(spark, source_dir), table, upsert_order_lifecycle, runs=4)
+    apply_daily_batches(spark, event_log(spark, source_dir), table, upsert_order_lifecycle, days_per_run=BACKLOG_DAYS)
     return read_order_lifecycle(spark, table)
 
 

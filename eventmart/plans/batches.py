@@ -1,22 +1,20 @@
 """Daily batch landing with a commit log, restart, resend and compaction.
 
-A batch is the set of events landed on one UTC day (by ``received_at``). Each
-table written per batch is partitioned by ``landing_date`` and every batch
-write replaces exactly its own partitions (dynamic partition overwrite). That
-makes a batch write idempotent: writing a batch again, after a crash or as a
-resend, replaces its earlier rows instead of adding to them. After a run's
-writes succeed, its batches are recorded in a commit log; a restarted job
-skips committed batches and rewrites the rest.
-
-A run lands all pending batches in one Spark job per table (a daily job that
-was down for a week catches up in one run), so the number of jobs does not
-grow with the number of days.
+A batch is the set of events landed on one UTC day (by ``received_at``). Every
+write goes to a new version folder of its table, and the commit log says which
+version holds each day. Readers see only what the log names, so:
+
+* rows of a run that stopped before its commit never show, and a restart lands
+  those days again;
+* a day that is sent again, or has grown since, replaces its earlier rows;
+* compaction swaps all its days in one step, and later days stay visible.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,120 +23,132 @@ from pyspark.sql import functions as F
 from eventmart.functions.times import utc_date
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
-from eventmart.plans.storage import path_exists, publish_version, read_current
+from eventmart.plans.storage import path_exists
 from eventmart.plans.warehouse import fixed_clock, table_path, write_summaries
-from eventmart.sources.sinks import append_parquet, write_partitioned
+from eventmart.sources.sinks import append_parquet
 
 COMMIT_LOG = "_commits"
-BATCH_TABLES = ("raw_nested_df", "customer_demographic", "aggregate_id_fl_fact", "id_fl_fact")
+COMMIT_SCHEMA = "table_name string, landing_date date, version string, row_count long, committed_at timestamp"
+RAW_ZONE = "raw_nested_df"
+ROWS_PER_FILE = 2_000_000
+BATCH_TABLES = (RAW_ZONE, "customer_demographic", "aggregate_id_fl_fact", "id_fl_fact")
 
 
 def with_landing_date(flat: DataFrame) -> DataFrame:
     return flat.withColumn("landing_date", utc_date("received_at"))
 
 
-def batch_dates(flat_dated: DataFrame) -> list[dt.date]:
-    """The distinct landing days of a log (one value per calendar day)."""
-    return sorted(r.landing_date for r in flat_dated.select("landing_date").distinct().collect())
+def batch_sizes(flat_dated: DataFrame) -> dict[dt.date, int]:
+    """Rows of each landing day, in date order (one entry per calendar day)."""
+    return {r.landing_date: r["count"] for r in flat_dated.groupBy("landing_date").count().orderBy("landing_date").collect()}
 
 
-def committed_dates(spark: SparkSession, root: str) -> set[dt.date]:
+def live_batches(spark: SparkSession, root: str, table: str = RAW_ZONE) -> DataFrame:
+    """The version that holds each committed day of ``table``, and its rows."""
     path = f"{root}/{COMMIT_LOG}"
-    if not path_exists(spark, path):
-        return set()
-    return {r.landing_date for r in spark.read.parquet(path).select("landing_date").distinct().collect()}
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], COMMIT_SCHEMA)
+    last = F.max_by(F.struct("version", "row_count"), "committed_at").alias("last")
+    return log.where(F.col("table_name") == table).groupBy("landing_date").agg(last).select("landing_date", "last.*")
 
 
-def record_commit(spark: SparkSession, root: str, dates: list[dt.date]) -> None:
-    """Append the run's days to the commit log once all of its writes succeeded."""
-    rows = [(d,) for d in dates]
-    log = spark.createDataFrame(rows, "landing_date date").withColumn("committed_at", F.current_timestamp())
-    append_parquet(log, f"{root}/{COMMIT_LOG}")
+def commit(spark: SparkSession, root: str, tables: tuple[str, ...], version: str, sizes: dict[dt.date, int]) -> None:
+    """Make ``version`` the one that readers see for these days, in a single file."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(t, day, version, n, now) for t in tables for day, n in sizes.items()]
+    append_parquet(spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1), f"{root}/{COMMIT_LOG}")
 
 
-def write_batches(flat_dated: DataFrame, root: str, tables: tuple[str, ...], as_of, run_ts, user: str) -> None:
-    """Write the batches present in ``flat_dated`` into their partitions."""
+def read_landed(spark: SparkSession, root: str, table: str = RAW_ZONE, pending: tuple[str, list[dt.date]] | None = None) -> DataFrame:
+    """The committed days of a table.
+
+    ``pending``, a version and its days, is read as if it were committed.
+    """
+    live = live_batches(spark, root, table).select("version", "landing_date")
+    if pending:
+        version, days = pending
+        new = spark.createDataFrame([(version, day) for day in days], live.schema)
+        live = live.join(new, "landing_date", "left_anti").select(*live.columns).unionByName(new)
+    versions = [r.version for r in live.select("version").distinct().collect()]
+    rows = spark.read.parquet(table_path(root, table)).where(F.col("version").isin(versions))
+    # One row per calendar day: small at any size of the table.
+    return rows.join(F.broadcast(live), ["version", "landing_date"], "left_semi").drop("version")
+
+
+def write_batches(flat_dated: DataFrame, sizes: dict[dt.date, int], root: str, tables: tuple[str, ...], as_of, run_ts, user: str) -> str:
+    """Write the batches in ``flat_dated``, of these sizes, to a new version, not visible until committed."""
     builders = {
-        "raw_nested_df": lambda f: f,
+        RAW_ZONE: lambda f: f,
         "customer_demographic": lambda f: customer_demographic(f, as_of, run_ts, user, carry=("landing_date",)),
         "aggregate_id_fl_fact": lambda f: aggregate_id_fact(f, run_ts, user, carry=("landing_date",)),
         "id_fl_fact": lambda f: id_fact(f, run_ts, user, carry=("landing_date",)),
     }
+    version = f"v-{uuid.uuid4().hex}"
     for table in tables:
-        write_partitioned(builders[table](flat_dated), table_path(root, table), ["landing_date"])
+        _write_version(builders[table](flat_dated), table_path(root, table), version, sizes)
+    return version
+
+
+def _write_version(rows: DataFrame, path: str, version: str, sizes: dict[dt.date, int]) -> None:
+    """Write days side by side, each in as many parts as the largest of them needs."""
+    parts = math.ceil(max(sizes.values()) / ROWS_PER_FILE)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    # An explicit task count: adaptive execution would gather small days in one task.
+    tasks = min(len(sizes) * parts, max(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    append_parquet(rows.repartition(tasks, "landing_date", part), f"{path}/version={version}", ["landing_date"])
 
 
 def land_pending_batches(
     spark: SparkSession,
     nested: DataFrame,
     root: str,
-    runs: int = 4,
+    days_per_run: int = 1,
     as_of=None,
     run_ts=None,
     user: str = "etl",
     tables: tuple[str, ...] = BATCH_TABLES,
     stop_after_runs: int | None = None,
 ) -> list[list[dt.date]]:
-    """Land every batch of ``nested`` not yet committed under ``root``.
+    """Land every day of ``nested`` that is new or has more rows than were committed.
 
-    Pending days are landed in date order over ``runs`` runs; each run writes
-    its batches, rebuilds the summaries from the raw zone and then records its
-    days in the commit log. ``stop_after_runs`` ends the job early (as a stop
-    would) and is how a restart is exercised. Returns the days of each run.
+    ``nested`` holds whole days as far as they have arrived. Days are landed in
+    date order, ``days_per_run`` in each run (a long backlog is cheaper to catch
+    up with in larger runs). A run writes its days, rebuilds the summaries and
+    then commits. ``stop_after_runs`` ends the job early. Returns the days of each run.
     """
     as_of, run_ts = fixed_clock(as_of, run_ts)
     flat = with_landing_date(flat_events(nested)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        done = committed_dates(spark, root)
-        pending = [d for d in batch_dates(flat) if d not in done]
-        size = max(1, math.ceil(len(pending) / max(1, runs)))
-        groups = [pending[i : i + size] for i in range(0, len(pending), size)]
-        for i, days in enumerate(groups):
-            if stop_after_runs is not None and i >= stop_after_runs:
-                break
+        done = {r.landing_date: r.row_count for r in live_batches(spark, root).collect()}
+        sizes = {day: n for day, n in batch_sizes(flat).items() if n > done.get(day, 0)}
+        pending = list(sizes)
+        groups = [pending[i : i + days_per_run] for i in range(0, len(pending), days_per_run)]
+        for days in groups[:stop_after_runs]:
             batch = flat.where(F.col("landing_date").isin(days))
-            write_batches(batch, root, tables, as_of, run_ts, user)
-            write_summaries(spark, root, ["order_specific_time_summary", "probability_summary"], as_of)
-            record_commit(spark, root, days)
+            version = write_batches(batch, {day: sizes[day] for day in days}, root, tables, as_of, run_ts, user)
+            raw = read_landed(spark, root, pending=(version, days))
+            write_summaries(spark, root, ["order_specific_time_summary", "probability_summary"], as_of, raw)
+            commit(spark, root, tables, version, {day: sizes[day] for day in days})
         return groups
     finally:
         flat.unpersist()
 
 
-def interrupt_batch(spark: SparkSession, nested: DataFrame, root: str, day: dt.date) -> None:
-    """Write one batch's raw partition without committing it, as a run that
-    stopped between its data write and its commit record would leave it."""
-    flat = with_landing_date(flat_events(nested)).where(F.col("landing_date") == F.lit(day))
-    write_partitioned(flat, table_path(root, "raw_nested_df"), ["landing_date"])
-
-
-def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The raw zone as readers see it: the published compacted version if there
-    is one, else the landing folder."""
-    from eventmart.plans.storage import current_version
-
-    zone = f"{root}/raw_zone"
-    if path_exists(spark, zone) and current_version(spark, zone):
-        return read_current(spark, zone)
-    return spark.read.parquet(table_path(root, "raw_nested_df"))
+def resend_batches(spark: SparkSession, nested: DataFrame, root: str, tables: tuple[str, ...], as_of=None, run_ts=None, user: str = "etl") -> None:
+    """Write the days in ``nested`` again; they replace what the tables hold of them."""
+    as_of, run_ts = fixed_clock(as_of, run_ts)
+    flat = with_landing_date(flat_events(nested))
+    sizes = batch_sizes(flat)
+    if sizes:
+        commit(spark, root, tables, write_batches(flat, sizes, root, tables, as_of, run_ts, user), sizes)
 
 
-def compact_raw_zone(spark: SparkSession, root: str, target_rows_per_file: int = 2_000_000) -> str:
-    """Rewrite the raw zone into few large files per landing day, then publish.
+def compact_raw_zone(spark: SparkSession, root: str) -> None:
+    """Rewrite the committed days of the raw zone into few large files.
 
-    The compacted copy is written beside the table and published through the
-    table's version pointer, so readers switch from the old files to the new
-    ones in one step. Rows are range-partitioned by (landing_date, id), so a
-    large day is split over several files and tasks rather than one.
+    The old files stay for readers that have begun; new readers get the new ones.
     """
-    from eventmart.plans.storage import next_version
-
-    zone = f"{root}/raw_zone"
-    source = read_raw_zone(spark, root)
-    rows = source.count()
-    parts = max(1, math.ceil(rows / target_rows_per_file))
-    version = next_version(spark, zone)
-    compacted = source.repartitionByRange(parts, "landing_date", "id")
-    compacted.write.mode("error").partitionBy("landing_date").parquet(f"{zone}/{version}")
-    publish_version(spark, zone, version)
-    return version
+    sizes = {r.landing_date: r.row_count for r in live_batches(spark, root).collect()}
+    if sizes:
+        version = f"v-{uuid.uuid4().hex}"
+        _write_version(read_landed(spark, root), table_path(root, RAW_ZONE), version, sizes)
+        commit(spark, root, (RAW_ZONE,), version, sizes)

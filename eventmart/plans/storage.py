@@ -1,11 +1,8 @@
 """Small storage conventions shared by the write jobs.
 
-* Bucketed tables: rows carry ``bucket = pmod(xxhash64(key), n)`` and are
-  partitioned by it, so a merge rewrites only the buckets a batch touches and
-  a join on the key prunes untouched buckets.
-* Published versions: a table whose files are replaced as a whole (compaction)
-  is read through a one-line ``_CURRENT`` pointer that is swapped atomically,
-  so a reader sees the old files or the new ones, never a mix.
+Bucketed tables: rows carry ``bucket = pmod(xxhash64(key), n)`` and are
+partitioned by it, so a merge rewrites only the buckets a batch touches and a
+join on the key prunes untouched buckets.
 """
 
 from __future__ import annotations
@@ -13,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
-
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
     k = F.col(key) if isinstance(key, str) else key
@@ -30,49 +25,3 @@ def _fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
-
-
-def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
-    """Point ``table_root`` at ``version`` (a folder name under it) atomically.
-
-    The pointer is written to a new file and renamed over the old one; a
-    rename is a single metadata operation, so readers never see a partial
-    pointer.
-    """
-    fs, _, jvm = _fs(spark, table_root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_root}/_{POINTER}.{version}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{table_root}/{POINTER}")
-    if not fs.rename(tmp, final):
-        fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not publish {version} under {table_root}")
-
-
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    fs, _, jvm = _fs(spark, table_root)
-    p = jvm.org.apache.hadoop.fs.Path(f"{table_root}/{POINTER}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """Read the published version of a versioned table."""
-    version = current_version(spark, table_root)
-    if version is None:
-        raise FileNotFoundError(f"{table_root} has no published version")
-    return spark.read.parquet(f"{table_root}/{version}")
-
-
-def next_version(spark: SparkSession, table_root: str) -> str:
-    cur = current_version(spark, table_root)
-    n = int(cur[1:]) + 1 if cur else 1
-    return f"v{n:06d}"

@@ -115,17 +115,14 @@ def apply_daily_batches(
     nested: DataFrame,
     table: str,
     upsert: Callable[[SparkSession, DataFrame, str], None],
-    runs: int = 4,
+    days_per_run: int = 1,
 ) -> None:
-    """Apply the log's daily landing batches (UTC date of received_at) in date
-    order, ``runs`` runs in all, each merging its days into ``table``."""
-    import math
-
+    """Merge the log's daily landing batches (UTC date of received_at) into
+    ``table`` in date order, ``days_per_run`` of them in each merge."""
     flat = flat_events(nested).withColumn("landing_date", utc_date("received_at"))
     days = sorted(r.landing_date for r in flat.select("landing_date").distinct().collect())
-    size = max(1, math.ceil(len(days) / max(1, runs)))
-    for i in range(0, len(days), size):
-        upsert(spark, flat.where(F.col("landing_date").isin(days[i : i + size])).drop("landing_date"), table)
+    for i in range(0, len(days), days_per_run):
+        upsert(spark, flat.where(F.col("landing_date").isin(days[i : i + days_per_run])).drop("landing_date"), table)
 
 
 # --- event store --------------------------------------------------------------

@@ -12,9 +12,11 @@ from eventmart.jobs import campaigns, customers
 from eventmart.jobs.common import event_log
 from eventmart.operators.events import flat_events
 from eventmart.operators.models import cancellation_propensity
+from eventmart.operators.orders import order_completion
 from eventmart.operators.ordered import with_last_marked, with_previous, with_running_totals
-from eventmart.plans import tenant
+from eventmart.plans import batches, tenant
 from eventmart.plans.upserts import read_customer_dimension, upsert_customer_dimension
+from eventmart.plans.warehouse import table_path
 from eventmart.session import run_dir
 from eventmart.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -131,34 +133,53 @@ def test_components_of_a_long_chain(spark):
     assert {got[c] for c in ids} == {"c0000"}
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, tiny):
-    from eventmart.plans import batches
-    from eventmart.plans.storage import current_version
-    from eventmart.plans.warehouse import table_path
+CLOCK = {"as_of": "2025-01-01", "run_ts": "2025-01-01 00:00:00"}
 
-    root = run_dir(spark, "compaction-law")
-    log = event_log(spark, tiny)
-    # A raw zone of many small files per day, as repeated small appends leave it.
+
+def few_days(log):
+    return log.where("received_at >= '2024-03-04' and received_at < '2024-03-08'")
+
+
+def test_days_land_once_each_whatever_stops_or_arrives_late(spark, tiny):
+    root = run_dir(spark, "landing-law")
+    log = few_days(event_log(spark, tiny))
+    noon = log.where("received_at < '2024-03-05 12:00:00'")
+    assert len(batches.land_pending_batches(spark, noon, root, **CLOCK)) == 2
+    assert batches.read_landed(spark, root).count() == noon.count()
+
+    # A run that stops before its commit leaves rows that nobody sees.
     flat = batches.with_landing_date(flat_events(log))
-    flat.repartition(6).write.partitionBy("landing_date").parquet(table_path(root, "raw_nested_df"))
-    before = batches.read_raw_zone(spark, root)
-    files_before = len(before.inputFiles())
-    rows_before = before.collect()
-    version = batches.compact_raw_zone(spark, root, target_rows_per_file=10_000_000)
-    after = batches.read_raw_zone(spark, root)
-    assert current_version(spark, f"{root}/raw_zone") == version
-    assert len(after.inputFiles()) < files_before
-    assert_same_rows(after.select(*before.columns).collect(), rows_before)
-    assert spark.read.parquet(table_path(root, "raw_nested_df")).count() == len(rows_before)
-
-
-def test_restart_after_uncommitted_batch_lands_each_day_once(spark, tiny):
-    from eventmart.plans import batches
-
-    root = run_dir(spark, "restart-law")
-    log = event_log(spark, tiny)
-    groups = batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00", stop_after_runs=1)
-    batches.interrupt_batch(spark, log, root, groups[1][0])
-    batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00")
-    batches.land_pending_batches(spark, log, root, 4, "2025-01-01", "2025-01-01 00:00:00")
-    assert batches.read_raw_zone(spark, root).count() == log.count()
+    day = flat.where("landing_date = '2024-03-06'")
+    batches.write_batches(day, batches.batch_sizes(day), root, (batches.RAW_ZONE,), "2025-01-01", "2025-01-01 00:00:00", "etl")
+    assert batches.read_landed(spark, root).count() == noon.count()
+
+    # The half-landed day is completed; each day has a run of its own.
+    runs = batches.land_pending_batches(spark, log, root, **CLOCK)
+    assert [[str(d) for d in days] for days in runs] == [["2024-03-05"], ["2024-03-06"], ["2024-03-07"]]
+    assert batches.land_pending_batches(spark, log, root, **CLOCK) == []
+    for table in batches.BATCH_TABLES:
+        assert batches.read_landed(spark, root, table).count() == log.count()
+    assert_same_rows(batches.read_landed(spark, root).select(*flat.columns).collect(), flat.collect())
+    summary = spark.read.parquet(table_path(root, "order_specific_time_summary"))
+    assert_same_rows(summary.collect(), order_completion(flat).collect())
+
+    batches.resend_batches(spark, log.where("received_at >= '2024-03-07'"), root, ("id_fl_fact",), **CLOCK)
+    assert batches.read_landed(spark, root, "id_fl_fact").count() == log.count()
+
+
+def test_compaction_keeps_rows_and_later_landings_stay_visible(spark, tiny):
+    root = run_dir(spark, "compaction-law")
+    log = few_days(event_log(spark, tiny))
+    early = log.where("received_at < '2024-03-07'")
+    # A raw zone of many small files for each day, as repeated small appends leave it.
+    flat = batches.with_landing_date(flat_events(early))
+    flat.repartition(6).write.partitionBy("landing_date").parquet(f"{table_path(root, batches.RAW_ZONE)}/version=v-small")
+    batches.commit(spark, root, (batches.RAW_ZONE,), "v-small", batches.batch_sizes(flat))
+    batches.compact_raw_zone(spark, root)
+    after = batches.read_landed(spark, root)
+    (version,) = {r.version for r in batches.live_batches(spark, root).collect()}
+    assert len(spark.read.parquet(f"{table_path(root, batches.RAW_ZONE)}/version={version}").inputFiles()) == 3
+    assert_same_rows(after.collect(), flat.select(*after.columns).collect())
+
+    batches.land_pending_batches(spark, log, root, **CLOCK)
+    assert batches.read_landed(spark, root).count() == log.count() > early.count()
