@@ -110,9 +110,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if found:
                 yield frame(x, found)
 
+    def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The least and the greatest text that hold each rank, so a common rank gives two rows a frame."""
+        for x in ranked(batches):
+            rank, mark = x["rank"].to_numpy(), x["mark"].to_numpy()
+            order = np.argsort(rank)
+            rank, mark = rank[order], mark[order]
+            first = np.flatnonzero(np.concatenate([[True], rank[1:] != rank[:-1]]))
+            low, high = np.minimum.reduceat(mark, first), np.maximum.reduceat(mark, first)
+            two = low < high
+            yield pd.DataFrame({"rank": np.concatenate([rank[first], rank[first[two]]]), "mark": np.concatenate([low, high[two]])})
+
     runs = docs.mapInPandas(ranked, "rank long, mark long, doc long, run long")
     # Ranks that only one text holds are unique; copies of a text do not count.
-    held = runs.groupBy("rank").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    # Most ranks are rare: after the sums of each frame, more before the shuffle would only cost time.
+    held = docs.mapInPandas(holders, "rank long, mark long").repartition("rank")
+    held = held.groupBy("rank").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
     shared = written(held.where("low < high").select("rank"), "repeats-ranks")
     rivals = runs.select("rank", "doc", "run").join(shared, "rank", "left_semi")
     rivals = rivals.groupBy(F.col("doc").alias("of_doc")).agg(F.collect_list("rank").alias("ranks"), F.collect_list("run").alias("runs"))
