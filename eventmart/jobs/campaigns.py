@@ -34,14 +34,17 @@ def campaign_weekly_avg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def campaign_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The campaign report over all responses."""
-    return ops.campaign_stats(
+    """The campaign report over all responses, written to its report store and read back."""
+    root = f"{run_dir(spark, 'campaign-report')}/report"
+    tenant.write_campaign_report(
         _responses(spark, source_dir),
         table(spark, source_dir, "campaign_dim"),
         table(spark, source_dir, "load_runs"),
+        root,
         REPORT_RUN_TS,
         REPORT_USER,
     )
+    return spark.read.parquet(root).select(*ops.REPORT_COLUMNS)
 
 
 def run_metadata(spark: SparkSession, source_dir: str) -> DataFrame:

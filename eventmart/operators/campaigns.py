@@ -62,73 +62,93 @@ def campaign_weekly_avg(responses: DataFrame) -> DataFrame:
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
-    """The load run with the largest batch id per client and brand, typed."""
-    typed = run_metadata(runs).drop("load_type").join(runs.select("batch_id", "load_type", "lg_path", "sql_table_name"), "batch_id")
-    return typed.groupBy("client", "brand").agg(F.max_by(F.struct(*typed.columns), F.col("batch_id")).alias("_r")).select("_r.*")
+    """The load run with the largest batch id per client and brand, with stage times as ints."""
+    last = runs.groupBy("client", "brand").agg(F.max_by(F.struct(*runs.columns), F.col("batch_id")).alias("_r")).select("_r.*")
+    return last.withColumns({c: parse_int32(c) for c in ("raw_copy_time", "spark_processing_time", "sql_copy_time")})
 
 
 RUN_COLUMNS = ["brand_id", "load_type", "raw_copy_time", "spark_processing_time", "sql_copy_time", "adls_lg_path", "sql_table_name"]
 
 
-def campaign_stats(
-    responses: DataFrame, dim: DataFrame, runs: DataFrame, run_ts=None, user: str = "etl"
-) -> DataFrame:
-    """The per-campaign report: sends, weekly opens and clicks, unsubscribes, run and audit columns.
+def campaign_measures(responses: DataFrame) -> DataFrame:
+    """Per campaign with a send: all measures of the report, from one pass over the responses.
 
-    Sends are inner-joined to the dimension (a campaign missing from either is
-    dropped; a repeated dimension id repeats the row); response dates and
-    weekly averages are left-joined, with missing measures as 0. Run columns
-    come from the latest load run of the campaign's client and brand. All
-    inputs are aggregated to one row per campaign before any join.
+    Opens and clicks without a time belong to no week and do not count.
     """
-    sends = campaign_sends(responses)
-    summary = campaign_response_summary(responses)
-    weekly = campaign_weekly_avg(responses)
-    opens = weekly.where(F.col("kind") == "open").select("campaign_id", F.col("avg_per_week").alias("_opens"))
-    clicks = weekly.where(F.col("kind") == "click").select("campaign_id", F.col("avg_per_week").alias("_clicks"))
-    run = latest_runs(runs).select(
-        "client",
-        "brand",
-        "brand_id",
-        "load_type",
-        "raw_copy_time",
-        "spark_processing_time",
-        "sql_copy_time",
-        F.col("lg_path").alias("adls_lg_path"),
-        "sql_table_name",
-        F.col("batch_id").alias("etl_batch_id"),
+    kind, timed = F.col("kind"), F.col("response_ts").isNotNull()
+    by_kind = (
+        with_kind(responses)
+        .where(kind.isin("sent", "open", "click", "unsubscribe"))
+        .groupBy("campaign_id", "kind")
+        .agg(
+            F.countDistinct(F.when(timed | kind.isin("sent", "unsubscribe"), F.col("response_id"))).alias("n"),
+            F.countDistinct(week_start(_day())).alias("weeks"),
+            F.min(_day()).alias("first"),
+            F.max(_day()).alias("last"),
+        )
     )
+
+    def of(k: str, c: str) -> Column:
+        return F.max(F.when(kind == k, F.col(c)))
+
+    aggs = [
+        of("sent", "n").alias("number_of_campaigns_transferred"),
+        of("sent", "first").alias("date_first_campaign_sent_with_campaign_name"),
+        of("sent", "last").alias("date_last_campaign_sent_with_campaign_name"),
+        F.coalesce(of("unsubscribe", "n"), F.lit(0)).alias("total_number_of_unsubscribe"),
+    ]
+    for k in ("open", "click"):
+        aggs.append(F.coalesce(F.try_divide(of(k, "n"), of(k, "weeks")), F.lit(0.0)).alias(f"total_number_of_{k}_per_week"))
+    for k in ("open", "click", "unsubscribe"):
+        aggs += [of(k, "first").alias(f"first_date_of_{k}"), of(k, "last").alias(f"last_date_of_{k}")]
+    return by_kind.groupBy("campaign_id").agg(*aggs).where(F.col("number_of_campaigns_transferred").isNotNull())
+
+
+REPORT_COLUMNS = [
+    *RUN_COLUMNS,
+    "number_of_campaigns_transferred",
+    "date_first_campaign_sent_with_campaign_name",
+    "date_last_campaign_sent_with_campaign_name",
+    "campaign_name",
+    "campaign_id",
+    "total_number_of_open_per_week",
+    "first_date_of_open",
+    "last_date_of_open",
+    "total_number_of_click_per_week",
+    "first_date_of_click",
+    "last_date_of_click",
+    "total_number_of_unsubscribe",
+    "first_date_of_unsubscribe",
+    "last_date_of_unsubscribe",
+    "etl_created_date",
+    "etl_updated_date",
+    "etl_created_by",
+    "etl_updated_by",
+    "etl_batch_id",
+    "etl_source",
+]
+
+
+def tenant_campaign_stats(responses: DataFrame, dim: DataFrame, runs: DataFrame, run_ts=None, user: str = "etl") -> DataFrame:
+    """The per-campaign report after the client and brand that each row belongs to.
+
+    Sends are inner-joined to the dimension (a campaign missing from either is
+    dropped; a repeated dimension id repeats the row); missing measures are 0.
+    Run columns come from the latest load run of the campaign's client and
+    brand. Responses are aggregated to one row per campaign before any join.
+    """
+    run = latest_runs(runs).withColumnsRenamed({"lg_path": "adls_lg_path", "batch_id": "etl_batch_id"})
     report = (
-        sends.join(dim.select("campaign_id", "campaign_name", "client", "brand"), "campaign_id", "inner")
-        .join(summary, "campaign_id", "left")
-        .join(opens, "campaign_id", "left")
-        .join(clicks, "campaign_id", "left")
-        .join(run, ["client", "brand"], "left")
-    )
-    report = with_audit(report, run_ts, user, None)
-    return report.select(
-        *RUN_COLUMNS,
-        F.coalesce("number_of_campaigns_transferred", F.lit(0)).cast("long").alias("number_of_campaigns_transferred"),
-        "date_first_campaign_sent_with_campaign_name",
-        "date_last_campaign_sent_with_campaign_name",
-        "campaign_name",
-        "campaign_id",
-        F.coalesce("_opens", F.lit(0.0)).alias("total_number_of_open_per_week"),
-        "first_date_of_open",
-        "last_date_of_open",
-        F.coalesce("_clicks", F.lit(0.0)).alias("total_number_of_click_per_week"),
-        "first_date_of_click",
-        "last_date_of_click",
-        F.coalesce("total_number_of_unsubscribe", F.lit(0)).cast("long").alias("total_number_of_unsubscribe"),
-        "first_date_of_unsubscribe",
-        "last_date_of_unsubscribe",
-        "etl_created_date",
-        "etl_updated_date",
-        "etl_created_by",
-        "etl_updated_by",
-        "etl_batch_id",
-        F.lit(SOURCE_LABEL).alias("etl_source"),
+        campaign_measures(responses)
+        .join(dim.select("campaign_id", "campaign_name", "client", "brand"), "campaign_id")
+        .join(run.select("client", "brand", *RUN_COLUMNS, "etl_batch_id"), ["client", "brand"], "left")
     )
+    return with_audit(report, run_ts, user, SOURCE_LABEL).select("client", "brand", *REPORT_COLUMNS)
+
+
+def campaign_stats(responses: DataFrame, dim: DataFrame, runs: DataFrame, run_ts=None, user: str = "etl") -> DataFrame:
+    """The per-campaign report: sends, weekly opens and clicks, unsubscribes, run and audit columns."""
+    return tenant_campaign_stats(responses, dim, runs, run_ts, user).select(*REPORT_COLUMNS)
 
 
 def run_metadata(runs: DataFrame) -> DataFrame:

@@ -47,24 +47,19 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     w.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], files_per_partition: int = 1) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    Rows are first shuffled by partition value (split ``files_per_partition``
-    ways by a hash of the row, so a large partition is written by several
-    tasks), which gives each partition folder a few large files instead of one
-    small file from every task. Output files become visible only when the
-    write job commits, so a failed run leaves every partition as it was.
+    Rows are brought together by partition value, which gives each partition
+    folder a few large files instead of one small file from every task. The
+    shuffle is a rebalancing one: a value with more rows than one task should
+    write is split over several tasks by its measured size. Output files become
+    visible only when the write job commits, so a failed run leaves every
+    partition as it was.
     """
     check_not_reading(df, path)
-    keys = [F.col(c) for c in partition_by]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
-    # An explicit task count keeps the write parallel: adaptive execution would
-    # otherwise merge small shuffle outputs into one task writing every folder.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(tasks, *keys)
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

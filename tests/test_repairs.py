@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.__main__ import refresh_warehouse
 from eventmart.operators.models import cancellation_features
 from eventmart.operators.nested import explode_payload
+from eventmart.plans.tenant import write_campaign_report
 from eventmart.plans.upserts import merge_into
 from eventmart.plans.warehouse import refresh, table_path
 from eventmart.sources.json_lines import strict_json_object
-from eventmart.sources.sinks import check_not_reading
+from eventmart.sources.sinks import check_not_reading, write_partitioned
 
 EVENT = "id string, aggregate_id string, type string, timestamp string, data struct<birthdate:string,customer_id:string,name:string>, received_at timestamp"
 
@@ -58,3 +60,43 @@ def test_late_cancellation_is_not_known_early(spark):
     profiles = spark.createDataFrame([("c", "1990-01-01")], "customer_id string, birthdate string")
     got = {r.aggregate_id: (r.prior_orders, r.prior_cancellations) for r in cancellation_features(life, profiles).collect()}
     assert got == {"o1": (0, 0), "o2": (1, 0), "o3": (2, 1)}
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") % 10 > 0, "hot").otherwise("cold").alias("day"))
+        write_partitioned(rows, str(tmp_path / "t"), ["day"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "t" / "day=hot").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
+def test_campaign_report_replaces_only_its_own_slices(spark, tmp_path):
+    root = str(tmp_path / "report")
+    dim = spark.createDataFrame([(1, "Spring", "a", "x"), (2, "Autumn", "b", "y")], "campaign_id long, campaign_name string, client string, brand string")
+    run = "batch_id long, client string, brand string, brand_id long, load_type string, raw_copy_time string, spark_processing_time string, sql_copy_time string, lg_path string, sql_table_name string"
+
+    def load(batches: dict[str, int], sends: int) -> dict:
+        runs = spark.createDataFrame([(n, c, {"a": "x", "b": "y"}[c], 7, "Full", "5", "bad", None, "p", "t") for c, n in batches.items()], run)
+        sent = spark.createDataFrame([(i, c, "sent") for i in range(sends) for c in (1, 2)], "response_id long, campaign_id long, response_type string")
+        write_campaign_report(sent.withColumn("response_ts", F.lit("2024-05-01").cast("timestamp")), dim.where(F.col("client").isin(list(batches))), runs, root)
+        return {(r.client, r.batch): (r.number_of_campaigns_transferred, r.load_type) for r in spark.read.parquet(root).collect()}
+
+    assert load({"a": 1, "b": 1}, 2) == {("a", 1): (2, "Full"), ("b", 1): (2, "Full")}
+    assert load({"a": 2}, 3) == {("a", 1): (2, "Full"), ("a", 2): (3, "Full"), ("b", 1): (2, "Full")}
+    assert load({"a": 2}, 4) == {("a", 1): (2, "Full"), ("a", 2): (4, "Full"), ("b", 1): (2, "Full")}
+
+
+def test_warehouse_grows_with_each_refresh(spark, tmp_path):
+    events = [("e1", "ord_1", "order_accepted", "2024-01-01T00:00:00Z", ("1990-01-01", "cus_1", "A"), None)]
+    spark.createDataFrame(events, EVENT).write.parquet(str(tmp_path / "batch"))
+    held = []
+    for _ in range(2):
+        refresh_warehouse(spark, str(tmp_path / "batch"), str(tmp_path / "wh"))
+        held.append([spark.read.parquet(table_path(str(tmp_path / "wh"), t)).count() for t in ("raw_nested_df", "id_fl_fact", "order_specific_time_summary")])
+    first, second = held
+    assert first[0] == 1 and second == [2 * first[0], 2 * first[1], first[2]]
