@@ -58,13 +58,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     partition as it was.
     """
     check_not_reading(df, path)
-    (
-        df.hint("rebalance", *[F.col(c) for c in partition_by])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    # Small shuffle outputs stay apart: merged, one task would write every folder.
+    conf, merging = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = conf.get(merging)
+    conf.set(merging, "false")
+    try:
+        (
+            df.hint("rebalance", *[F.col(c) for c in partition_by])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+    finally:
+        conf.set(merging, before)
 
 
 def escape_path_value(value: str) -> str:
