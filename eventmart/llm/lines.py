@@ -10,7 +10,8 @@ may be two edits apart and do not count.
 
 A line has as many variants as words, so lines without any chance are set aside
 first: one edit leaves the first or the second half of a line as it was, and a
-line that shares neither half with another needs no variants.
+line that shares neither half with another needs no variants. Nor do short lines,
+in which one word is too much of the line: they only go where they repeat exactly.
 
 Only minima are taken over equal variants, never pairs, so a phrase that
 millions of lines share costs no more than others.
@@ -90,7 +91,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, _Li
 
 
 def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of each line and of the halves that a line one edit away may share.
+    """Hashes of each line that is not blank and of the halves that a line one edit away may share.
 
     The partner can be a word longer or shorter, so halves are taken as if the
     line had its own length and one word less.
@@ -98,7 +99,7 @@ def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for x, lines in _blocks(batches):
         text = np.repeat(np.arange(len(x)), lines.per_text)
         n = lines.last - lines.first
-        kept = np.flatnonzero(n >= x["least"].to_numpy()[text])
+        kept = np.flatnonzero(n)
         text, n, a, b = text[kept], n[kept], lines.first[kept], lines.last[kept]
         half, run = n // 2, lines.words.hashes
         other = np.where(n % 2 == 0, run(a, np.maximum(a, a + half - 1)), ~run(np.maximum(a, b - half - 1), b))
@@ -107,6 +108,7 @@ def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "place": x["place"].to_numpy()[text],
                 "mark": x["mark"].to_numpy()[text],
                 "line": kept - lines.offset[text],
+                "words": n,
                 "code": run(a, b).view(np.int64),
                 "head": run(a, a + half).view(np.int64),
                 "tail": (~run(b - half, b)).view(np.int64),
@@ -140,20 +142,22 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to remove: all that repeat, or come within one word of, an earlier line.
 
     Earlier means a smaller doc_id (a null one is the last), then a smaller line
-    number. Lines of fewer than ``min_words`` words are too common to count.
+    number. Lines of fewer than ``min_words`` words have to repeat exactly; blank
+    lines stay.
 
     Columns: place (the doc_id), mark (a hash of the text, which tells rows with
     one id apart) and gone (line numbers from 0).
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("place"), F.xxhash64("text").alias("mark"), "text")
     lines = materialize(
-        rows.withColumn("least", F.lit(max(2, min_words))).mapInPandas(_keyed_lines, "place long, mark long, line long, code long, head long, tail long, other long"),
+        rows.mapInPandas(_keyed_lines, "place long, mark long, line long, words long, code long, head long, tail long, other long"),
         "lines",
     )
     first = F.min(F.struct("place", "line", "mark")).alias("first")
-    distinct = materialize(lines.groupBy("code").agg(first, *[F.min(h).alias(h) for h in ("head", "tail", "other")]), "lines-distinct")
+    least = [F.min(c).alias(c) for c in ("words", "head", "tail", "other")]
+    distinct = materialize(lines.groupBy("code").agg(first, F.count(F.lit(1)).alias("times"), *least), "lines-distinct")
 
-    halves = distinct.select("code", F.explode(F.array("head", "tail", "other")).alias("half"))
+    halves = distinct.where(F.col("words") >= max(2, min_words)).select("code", F.explode(F.array("head", "tail", "other")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("code").distinct()
     by_text = (
@@ -182,9 +186,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     other = F.least(F.element_at("same", F.col("left_out")), F.when(F.col("left_out") < 0, F.col("cut")).otherwise(F.col("whole")))
     near = met.join(under, F.col("variant") == F.col("of")).where(other < at).select(F.col("code").alias("near_code")).distinct()
 
-    judged = lines.join(distinct.select(F.col("code").alias("of_code"), "first"), F.col("code") == F.col("of_code")).join(near, F.col("code") == F.col("near_code"), "left")
+    # Written first, so that the join with the lines can split up the most common ones.
+    judged = distinct.join(near, F.col("code") == F.col("near_code"), "left").where((F.col("times") > 1) | F.col("near_code").isNotNull())
+    judged = materialize(judged.select(F.col("code").alias("of_code"), "first", F.col("near_code").isNotNull().alias("near")), "lines-judged")
     again = F.struct("place", "line", "mark") != F.col("first")
-    gone = judged.where(again | F.col("near_code").isNotNull())
+    gone = lines.select("place", "mark", "line", "code").join(judged, F.col("code") == F.col("of_code")).where(again | F.col("near"))
     return gone.groupBy("place", "mark").agg(F.sort_array(F.collect_set("line")).alias("gone"))
 
 

@@ -114,13 +114,14 @@ def one_edit(a, b):
 
 def test_line_dedup(spark, docs, empty):
     texts = ["a b c d e f g h i\nx", "a b c d e f g h j", "a b c d e f h i", "z b c d e f g h z", "p q r s t u v w x", "p q r s t u v w x x", "a b c d e f g h i", None, ""]
+    texts += ["All rights reserved.\n\nx y", "\nx z\n All  rights reserved.\nx\nx z"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     seen, want = [], {}
     for i, text in enumerate(texts):
         want[i] = []
         for n, words in enumerate(line.split() for line in (text or "").encode().split(b"\n")):
-            if len(words) >= 8:
-                if any(one_edit(words, o) for o in seen):
+            if words:
+                if any(words == o or min(len(words), len(o)) >= 8 and one_edit(words, o) for o in seen):
                     want[i].append(n)
                 seen.append(words)
     got = lines.without_repeated_lines(table, removed="gone").collect()
