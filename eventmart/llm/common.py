@@ -34,15 +34,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
         conf.set(key, before)
 
 
-def drop_repeated_ids(df: DataFrame, key: str) -> DataFrame:
-    """One row for each ``key``; only rows whose key repeats are shuffled with their texts.
+def drop_repeated_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """One row for each combination of ``keys``; only rows whose keys repeat are shuffled with their texts.
 
-    Repeated keys are rare, so they are counted on the key alone first.
+    Repeated keys are rare, so they are counted on the keys alone first.
     """
-    again, mark = free_name(df, "again"), free_name(df, "again_key")
-    counts = df.groupBy(F.col(key).alias(mark)).agg(F.count(F.lit(1)).alias(again)).where(F.col(again) > 1).drop(again)
-    counts = materialize(counts, "repeated-ids")
+    again, marks = free_name(df, "again"), [free_name(df, f"again_{k}") for k in keys]
+    counts = df.groupBy(*[F.col(k).alias(m) for k, m in zip(keys, marks)]).agg(F.count(F.lit(1)).alias(again)).where(F.col(again) > 1).drop(again)
+    counts = materialize(counts, "repeated-keys")
     if not counts.take(1):
         return df
-    same = F.col(key).eqNullSafe(F.col(mark))
-    return df.join(counts, same, "left_anti").unionByName(df.join(counts, same, "left_semi").dropDuplicates([key]))
+    same = [F.col(k).eqNullSafe(F.col(m)) for k, m in zip(keys, marks)]
+    return df.join(counts, same, "left_anti").unionByName(df.join(counts, same, "left_semi").dropDuplicates([*keys]))

@@ -27,10 +27,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.common import documents, drop_repeated_ids, free_name
+from eventmart.llm.common import documents, drop_repeated_keys, free_name
 from eventmart.llm.components import smallest_reachable
 from eventmart.session import materialize
 
@@ -233,6 +233,13 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return materialize(found.distinct(), "simhash-links")
 
 
+def _linked(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """The distinct fingerprints in the column ``code``, each with the ``first`` of its rows and the root of its group."""
+    codes = materialize(prints.groupBy("code").agg(first.alias("first")), "simhash-distinct")
+    roots = smallest_reachable(fingerprint_links(codes.select("code"), max_bits))
+    return codes.join(roots, F.col("code") == F.col("node"), "left").select("code", "first", F.coalesce("root", "code").alias("root"))
+
+
 def group_near_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -243,11 +250,8 @@ def group_near_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     never names a group unless no member has an id.
     """
     prints = materialize(with_fingerprint(docs.select("doc_id", "text"), "code", shingle_words).select("doc_id", "code"), "simhash-prints")
-    codes = materialize(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    links = fingerprint_links(codes.select("code"), max_bits)
-    roots = smallest_reachable(links)
-    named = codes.join(roots, F.col("code") == F.col("node"), "left").select("code", "first_id", F.coalesce("root", "code").alias("root"))
-    firsts = named.groupBy(F.col("root").alias("of_root")).agg(F.min("first_id").alias("component_id"))
+    named = _linked(prints, F.min("doc_id"), max_bits)
+    firsts = named.groupBy(F.col("root").alias("of_root")).agg(F.min("first").alias("component_id"))
     members = named.join(firsts, F.col("root") == F.col("of_root")).select(F.col("code").alias("of_code"), "component_id")
     return prints.join(members, F.col("code") == F.col("of_code")).select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -255,15 +259,19 @@ def group_near_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without near duplicates: of each group, the document with the smallest id stays.
 
-    Columns are those of ``docs``. Repeated rows of one id count as copies, and
-    one of them stays. Documents without an id cannot be told apart from a
-    group's other members and go, unless their whole group lacks ids.
+    Columns are those of ``docs``. Every group keeps exactly one row. Rows
+    without an id come last; among rows of one id, or of none, a hash of the text
+    decides. Unrelated texts stay even if they share an id or have none.
     """
-    mark = free_name(docs, "first_of_group")
-    groups = group_near_documents(docs, shingle_words, max_bits)
-    first = groups.select(F.col("component_id").alias(mark)).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col(mark)), "left_semi")
-    return drop_repeated_ids(kept, "doc_id")
+    prints = with_fingerprint(docs.select("doc_id", "text"), "code", shingle_words).select("doc_id", F.xxhash64("text").alias("mark"), "code")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark"))
+    named = _linked(materialize(prints, "simhash-prints"), first, max_bits)
+    place, mark, own = (free_name(docs, c) for c in ("first_id", "first_mark", "text_mark"))
+    chosen = named.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias(place), F.col("first.mark").alias(mark))
+    chosen = materialize(chosen, "simhash-chosen")
+    same = F.col("doc_id").eqNullSafe(F.col(place)) & (F.col(own) == F.col(mark))
+    kept = docs.withColumn(own, F.xxhash64("text")).join(chosen, same, "left_semi")
+    return drop_repeated_keys(kept, "doc_id", own).drop(own)
 
 
 def near_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

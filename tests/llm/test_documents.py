@@ -90,6 +90,13 @@ def test_fingerprints_and_groups(docs, empty):
     assert simhash.group_near_documents(empty).count() == 0
 
 
+def test_unrelated_texts_stay_without_own_ids(spark):
+    texts = [prose(i) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_block_search_finds_all_links():
     rng = np.random.default_rng(0)
     codes = rng.integers(0, 1 << 64, 3_000, dtype=np.uint64)
