@@ -10,26 +10,71 @@ how many tokens and documents came before it and where the last one closed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 BLOCK_BYTES = 1 << 20
+#: Files up to this size are read as one value; one task reads about as much of a larger file.
+RANGE_BYTES = 1 << 26
+
+
+def _opened(file: str) -> tuple[FileSystem, str]:
+    """A client for the store that holds ``file``, and the path there."""
+    scheme, path = file.split(":", 1)
+    return FileSystem.from_uri(f"{scheme}:{'//' * (not path.startswith('//'))}{quote(path)}")
+
+
+def _readable(file: str) -> bool:
+    try:
+        store, path = _opened(file)
+        with store.open_input_file(path):
+            return True
+    except (OSError, ValueError, NotImplementedError):
+        return False
 
 
 def read_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The files under ``path`` in blocks: file, block (from 0) and data.
 
-    Files may hold up to 2 GB each, the most that Spark reads as one value.
-    ``block_bytes`` has to be a multiple of the width of an id.
+    Large files are read in ranges by many tasks, through Arrow's client for their
+    store. Where it has none, Spark reads each file as one value, which fails for
+    files over 2 GB. ``block_bytes`` has to be a multiple of the width of an id.
     """
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    large = files.where(F.col("length") > RANGE_BYTES).select(F.col("path").alias("file"), "length")
+    some = large.select("file").take(1)
+    in_ranges = bool(some) and _readable(some[0].file)
+
     cuts = F.sequence(F.lit(0), ((F.col("length") - 1) / block_bytes).cast("int"))
     blocks = F.transform(cuts, lambda i: F.substring("content", i * block_bytes + 1, F.lit(block_bytes)))
-    return files.select(F.col("path").alias("file"), F.posexplode(blocks).alias("block", "data"))
+    whole = files.where(F.col("length") <= RANGE_BYTES) if in_ranges else files
+    whole = whole.select(F.col("path").alias("file"), F.posexplode(blocks).alias("block", "data"))
+    if not in_ranges:
+        return whole
+
+    step = max(1, RANGE_BYTES // block_bytes)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            for file, first, length in zip(x["file"], x["first"], x["length"]):
+                store, at = _opened(file)
+                with store.open_input_file(at) as f:
+                    for block in range(first, min(first + step, -(-length // block_bytes))):
+                        f.seek(block * block_bytes)
+                        data = f.read(min(block_bytes, length - block * block_bytes))
+                        yield pd.DataFrame({"file": [file], "block": [block], "data": [data]})
+
+    last = F.floor((F.col("length") - 1) / block_bytes)
+    ranges = large.select("file", "length", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(step).cast("long"))).alias("first"))
+    # Spark lists a file in one task; its ranges are dealt out before they are read.
+    dealt = ranges.repartition(max(1, ranges.count()))
+    return whole.unionByName(dealt.mapInPandas(read, "file string, block int, data binary"))
 
 
 def count_tokens(blocks: DataFrame, end_id: int, width: int = 2) -> DataFrame:

@@ -215,3 +215,15 @@ def test_token_files(spark, tmp_path):
         assert [r.n_tokens for r in rows] == [*sizes, 2]
         assert [r.closed for r in rows] == [True] * 6 + [False]
         assert [r.start for r in rows] == np.cumsum([0] + [n + 1 for n in sizes]).tolist()
+
+
+def test_token_file_over_two_gigabytes(spark, tmp_path):
+    """The file is sparse: it takes up next to no disk."""
+    ends, size = [5, (1 << 30) + 3], (1 << 31) + 20
+    with open(tmp_path / "large #1%20.bin", "wb") as f:
+        for end in ends:
+            f.seek(2 * end)
+            f.write(b"\1\0")
+        f.truncate(size)
+    rows = token_files.count_tokens(token_files.read_blocks(spark, str(tmp_path)), 1).orderBy("document").collect()
+    assert [(r.start, r.n_tokens, r.closed) for r in rows] == [(0, 5, True), (6, ends[1] - 6, True), (ends[1] + 1, size // 2 - ends[1] - 1, False)]
