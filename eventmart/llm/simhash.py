@@ -7,14 +7,15 @@ bits. Documents are linked when their fingerprints differ in at most
 
 All pairs within the bound are found without comparing all pairs. Distinct
 fingerprints are sorted by Gray rank, in which neighbours share long bit
-patterns, and cut into blocks. What all fingerprints of a block have in common
-is factored into an upper node, a mask and its bits; inside a block the same is
-done for smaller and smaller runs. A search adds up the bits in which a
-fingerprint differs from the nodes above a run and leaves out the whole run
-once they are too many. Differing bits fall into two halves, one of which holds
-at most half of them: each fingerprint is therefore searched in two orders, one
-for each leading half, with the smaller bound on that half, which keeps the
-number of blocks that it visits small.
+patterns, and cut into blocks where their leading bits change. Those bits are
+the upper node of a block; inside it, what all fingerprints of smaller and
+smaller runs have in common is factored into a mask and its bits. A search adds
+up the bits in which a fingerprint differs from the nodes above a run and leaves
+out the whole run once they are too many. Differing bits fall into two halves,
+one of which holds at most half of them: each fingerprint is therefore searched
+in two orders, one for each leading half, with the smaller bound on that half. So
+it visits its own block and those few whose leading bits differ in as many places
+as that bound allows, whatever the size of the table.
 
 Copies cost nothing, since only distinct fingerprints are compared, and each
 task returns a spanning forest of the links it finds instead of all of them.
@@ -23,6 +24,7 @@ task returns a spanning forest of the links it finds instead of all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -37,8 +39,8 @@ from eventmart.session import materialize
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-BLOCK = 16_384
-MAX_BLOCKS = 4_096
+#: Fingerprints to a block, and the number of leading bits that blocks are cut by.
+BLOCK, LEAST_DEPTH, MOST_DEPTH = 65_536, 6, 16
 RUNS = (1_024, 64, 8)
 CHUNK = 1 << 16
 #: Fingerprints searched at once, and at most by one task, in one block.
@@ -150,75 +152,32 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``codes`` holds distinct fingerprints in the column ``code``.
     """
     spark = codes.sparkSession
-    total = codes.count()
-    blocks = max(1, min(MAX_BLOCKS, -(-total // BLOCK)))
-
-    @F.pandas_udf("long")
-    def swapped(x: pd.Series) -> pd.Series:
-        return pd.Series(_swap(x.to_numpy().view(np.uint64)).view(np.int64))
-
-    @F.pandas_udf("long")
-    def ranked(x: pd.Series) -> pd.Series:
-        # The sign bit is flipped, so that signed longs sort as unsigned ranks.
-        return pd.Series((gray_rank(x.to_numpy().view(np.uint64)) ^ np.uint64(1 << 63)).view(np.int64))
-
-    turned = codes.select(F.lit(0).alias("turn"), "code").unionByName(codes.select(F.lit(1).alias("turn"), swapped("code").alias("code")))
-    turned = materialize(turned.withColumn("rank", ranked("code")), "simhash-codes")
-    edges = {
-        turn: turned.where(F.col("turn") == turn).approxQuantile("rank", [k / blocks for k in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-        for turn in (0, 1)
-    }
-    # approxQuantile works in doubles: the cuts only have to be the same everywhere.
-    cuts = {turn: np.unique(np.array(x, dtype=np.float64)) for turn, x in edges.items()}
-
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            block = np.zeros(len(x), np.int64)
-            for turn, cut in cuts.items():
-                own = (x["turn"] == turn).to_numpy()
-                block[own] = np.searchsorted(cut, x["rank"].to_numpy()[own].astype(np.float64), side="right")
-            yield x.assign(block=block)
-
-    members = materialize(turned.mapInPandas(placed, "turn int, code long, rank long, block long"), "simhash-blocks")
-    # One upper node for each block: at most 2 * MAX_BLOCKS rows.
-    upper = members.groupBy("turn", "block").agg(F.bit_and("code").alias("both"), F.bit_or("code").alias("any")).collect()
-    nodes = {}
-    for turn in (0, 1):
-        own = [r for r in upper if r.turn == turn]
-        both, any_ = (np.array([r[k] for r in own], dtype=np.int64).view(np.uint64) for k in ("both", "any"))
-        nodes[turn] = (np.array([r.block for r in own], dtype=np.int64), ~(both ^ any_), both)
-
-    parts: dict[tuple[int, int], int] = {}
-
-    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            for turn, (ids, mask, bits) in nodes.items():
-                code = x["code"].to_numpy()[(x["turn"] == turn).to_numpy()]
-                step = max(1, (1 << 22) // max(1, len(ids)))
-                for at in range(0, len(code), step):
-                    some = code[at : at + step]
-                    who, where = np.nonzero(_near(some.view(np.uint64)[:, None], mask, bits & mask, max_bits))
-                    split = np.array([parts.get((turn, int(b)), 1) for b in ids])[where]
-                    part = (some[who].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % split
-                    yield pd.DataFrame({"turn": np.full(len(who), turn, np.int32), "block": ids[where], "part": part, "code": some[who]})
-
-    def visits() -> DataFrame:
-        return members.select("turn", "code").mapInPandas(routed, "turn int, block long, part long, code long")
-
+    depth = min(MOST_DEPTH, max(LEAST_DEPTH, (codes.count() // BLOCK).bit_length()))
+    swapped = F.shiftleft("code", 32).bitwiseOR(F.shiftrightunsigned("code", 32))
+    turned = codes.select(F.lit(0).alias("turn"), "code").unionByName(codes.select(F.lit(1).alias("turn"), swapped.alias("code")))
+    members = turned.withColumn("block", F.shiftrightunsigned("code", 64 - depth))
+
+    # Leading bits in which a visitor may differ from a block.
+    steps = [sum(1 << i for i in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(depth), n)]
+    size = {(r.turn, r.block): r["count"] for r in members.groupBy("turn", "block").count().collect()}
     # Blocks in a dense cluster get many visits: those are dealt to several tasks, each with a copy of the block.
-    crowded = visits().groupBy("turn", "block").count().where(F.col("count") > MOST_VISITS).collect()
-    parts.update({(r.turn, r.block): -(-r["count"] // MOST_VISITS) for r in crowded})
-    copies = F.lit(1)
-    for (turn, block), n in parts.items():
-        copies = F.when((F.col("turn") == turn) & (F.col("block") == block), n).otherwise(copies)
-    dealt = members.select("turn", "block", F.explode(F.sequence(F.lit(0).cast("long"), (copies - 1).cast("long"))).alias("part"), "code")
+    visited = {(turn, block): sum(size.get((turn, block ^ step), 0) for step in steps) for turn, block in size}
+    parts = spark.createDataFrame([(*k, -(-n // MOST_VISITS)) for k, n in visited.items()] or [(0, 0, 1)], "turn int, block long, parts int")
+    parts = F.broadcast(parts)  # at most two rows for each combination of MOST_DEPTH bits
+
+    # Of two blocks the one with the smaller number is visited, so that each pair is compared once.
+    visits = members.withColumn("own", F.col("block")).withColumn("block", F.explode(F.array(*[F.col("block").bitwiseXOR(F.lit(s)) for s in steps])))
+    visits = visits.where(F.col("block") <= F.col("own")).join(parts, ["turn", "block"])
+    part = F.pmod(F.xxhash64("code"), "parts").cast("int")
+    visits = visits.select(F.col("turn").alias("to_turn"), F.col("block").alias("to_block"), part.alias("to_part"), F.col("code").alias("visitor"))
+    dealt = members.join(parts, ["turn", "block"]).select("turn", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "code")
 
     def searched(key, member: pd.DataFrame, visit: pd.DataFrame) -> pd.DataFrame:
         code = member["code"].to_numpy().view(np.uint64)
         code = code[np.argsort(gray_rank(code))]
         left, right = np.empty(0, np.uint64), np.empty(0, np.uint64)
         if len(code) and len(visit):
-            for a, b in links_in_block(code, visit["code"].to_numpy().view(np.uint64), max_bits):
+            for a, b in links_in_block(code, visit["visitor"].to_numpy().view(np.uint64), max_bits):
                 left, right = np.concatenate([left, a]), np.concatenate([right, b])
                 if len(left) > 1 << 20:
                     left, right = spanning_forest(left, right)
@@ -228,8 +187,7 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             left, right = _swap(left), _swap(right)
         return pd.DataFrame({"src": left.view(np.int64), "dst": right.view(np.int64)})
 
-    key = ["turn", "block", "part"]
-    found = dealt.groupBy(*key).cogroup(visits().groupBy(*key)).applyInPandas(searched, "src long, dst long")
+    found = dealt.groupBy("turn", "block", "part").cogroup(visits.groupBy("to_turn", "to_block", "to_part")).applyInPandas(searched, "src long, dst long")
     return materialize(found.distinct(), "simhash-links")
 
 

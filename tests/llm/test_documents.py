@@ -227,3 +227,21 @@ def test_token_file_over_two_gigabytes(spark, tmp_path):
         f.truncate(size)
     rows = token_files.count_tokens(token_files.read_blocks(spark, str(tmp_path)), 1).orderBy("document").collect()
     assert [(r.start, r.n_tokens, r.closed) for r in rows] == [(0, 5, True), (6, ends[1] - 6, True), (ends[1] + 1, size // 2 - ends[1] - 1, False)]
+
+
+@pytest.mark.parametrize("most_visits,max_bits", [(4_000_000, 3), (50, 3), (4_000_000, 5)])
+def test_fingerprint_links_join_all_near_pairs(spark, monkeypatch, most_visits, max_bits):
+    monkeypatch.setattr(simhash, "MOST_VISITS", most_visits)
+    rng = np.random.default_rng(6)
+    codes = rng.integers(0, 2**64, 400, dtype=np.uint64)
+    near = codes[:200]
+    for _ in range(3):  # chains of codes, each up to three bits from the one before
+        near = near ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3, 200), dtype=np.uint64))
+        codes = np.concatenate([codes, near])
+    codes = np.unique(np.append(codes, np.uint64(0)))
+    left, right = np.nonzero(np.triu(np.bitwise_count(codes[:, None] ^ codes) <= max_bits, 1))
+    want = dict(zip(*map(np.ndarray.tolist, simhash.spanning_forest(codes[left], codes[right]))))
+    table = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "code long")
+    links = simhash.fingerprint_links(table, max_bits).toPandas()
+    got = simhash.spanning_forest(links["src"].to_numpy().view(np.uint64), links["dst"].to_numpy().view(np.uint64))
+    assert dict(zip(*map(np.ndarray.tolist, got))) == want and len(want) > 300
