@@ -44,7 +44,7 @@ def campaign_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         REPORT_RUN_TS,
         REPORT_USER,
     )
-    return spark.read.parquet(root).select(*ops.REPORT_COLUMNS)
+    return tenant.read_campaign_report(spark, root).select(*ops.REPORT_COLUMNS)
 
 
 def run_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,18 +119,34 @@ def tenant_slice_overwrite(
     root = f"{run_dir(spark, 'campaign_report')}/email_campaign_historical"
     tenant.build_store(spark, responses, dim, runs, root, REPORT_RUN_TS, REPORT_USER)
     tenant.rebuild_slice(spark, responses, dim, runs, root, client, brand, delta_folder, REPORT_RUN_TS, REPORT_USER)
-    store = tenant.read_store(spark, root)
-    return store.select(
-        F.col("client").cast("string"),
-        F.col("brand").cast("string"),
-        F.col("delta_folder").cast("string"),
+    return tenant.read_store(spark, root).select(
+        *tenant.SLICE_KEYS,
         "campaign_id",
         "campaign_name",
         "number_of_campaigns_transferred",
         "total_number_of_unsubscribe",
+        "etl_batch_id",
+        "adls_lg_path",
     )
 
 
+def campaign_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report measures of each campaign in every slice of the store, to follow it across weekly loads."""
+    root = f"{run_dir(spark, 'campaign_report')}/email_campaign_historical"
+    tables = [table(spark, source_dir, t) for t in ("campaign_responses", "campaign_dim", "load_runs")]
+    tenant.build_store(spark, *tables, root, REPORT_RUN_TS, REPORT_USER)
+    # A renamed campaign repeats its row under each name.
+    return tenant.read_store(spark, root).select(
+        *tenant.SLICE_KEYS,
+        "campaign_id",
+        "number_of_campaigns_transferred",
+        "total_number_of_open_per_week",
+        "total_number_of_click_per_week",
+        "total_number_of_unsubscribe",
+        "etl_batch_id",
+    ).distinct()
+
+
 # --- reference SQL -----------------------------------------------------------
 
 _R = f"(SELECT *, {_kind()} AS kind, CAST(response_ts AS DATE) AS day FROM campaign_responses)"
@@ -261,3 +277,27 @@ SELECT e.customer_id, opens, clicks, campaigns,
   coalesce((SELECT count(*) FROM l WHERE l.customer_id = e.customer_id), 0) AS orders,
   coalesce((SELECT count(*) FROM a WHERE a.customer_id = e.customer_id), 0) AS attributed_orders
 FROM e"""
+
+# The report of each slice, computed from all responses up to its folder.
+_SLICES_CTE = f"""slices AS (
+  SELECT client, brand, delta_folder, max(batch_id) AS etl_batch_id, arg_max(lg_path, batch_id) AS adls_lg_path
+  FROM load_runs GROUP BY ALL),
+report AS (
+  SELECT s.client, s.brand, s.delta_folder, r.campaign_id, etl_batch_id, adls_lg_path,
+    count(DISTINCT response_id) FILTER (WHERE kind = 'sent') AS sends,
+    count(DISTINCT response_id) FILTER (WHERE kind = 'open' AND day IS NOT NULL) AS opens,
+    count(DISTINCT {_week('day')}) FILTER (WHERE kind = 'open') AS open_weeks,
+    count(DISTINCT response_id) FILTER (WHERE kind = 'click' AND day IS NOT NULL) AS clicks,
+    count(DISTINCT {_week('day')}) FILTER (WHERE kind = 'click') AS click_weeks,
+    count(DISTINCT response_id) FILTER (WHERE kind = 'unsubscribe') AS unsubscribes
+  FROM slices s JOIN {_R} r ON r.client = s.client AND r.brand = s.brand AND r.delta_folder <= s.delta_folder
+  GROUP BY ALL HAVING sends > 0)"""
+
+TENANT_SLICE_OVERWRITE_SQL = f"""WITH {_SLICES_CTE}
+SELECT r.client, r.brand, r.delta_folder, r.campaign_id, d.campaign_name, sends, unsubscribes, etl_batch_id, adls_lg_path
+FROM report r JOIN campaign_dim d USING (client, brand, campaign_id)"""
+
+CAMPAIGN_REPORT_HISTORY_SQL = f"""WITH {_SLICES_CTE}
+SELECT client, brand, delta_folder, campaign_id, sends, coalesce(opens / nullif(open_weeks, 0), 0) AS opens_per_week,
+  coalesce(clicks / nullif(click_weeks, 0), 0) AS clicks_per_week, unsubscribes, etl_batch_id
+FROM report r SEMI JOIN campaign_dim d USING (client, brand, campaign_id)"""

@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw lines read as JSON with a schema inferred from all of them."""
-    return scan_json_lines(spark, _lines(spark, source_dir))
+    return scan_json_lines(_lines(spark, source_dir))
 
 
 def explode_payload(spark: SparkSession, source_dir: str) -> DataFrame:

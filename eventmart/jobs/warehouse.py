@@ -9,11 +9,12 @@ from eventmart.jobs import REPORT_DATE, REPORT_RUN_TS, REPORT_USER
 from eventmart.jobs.common import event_log
 from eventmart.jobs.sqlparts import FLAT_CTE
 from eventmart.jobs.sqlparts import age_years as _age
+from eventmart.jobs.sqlparts import epoch_s as _ep
 from eventmart.jobs.sqlparts import valid_date as _vd
 from eventmart.operators.events import FLAT_COLUMNS
 from eventmart.plans import batches
 from eventmart.plans.upserts import apply_daily_batches, read_order_lifecycle, upsert_order_lifecycle
-from eventmart.plans.warehouse import refresh
+from eventmart.plans.warehouse import query_tables, refresh
 from eventmart.session import run_dir
 
 # The log is a backlog of years; these jobs catch up with it half a year at a time.
@@ -26,6 +27,21 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh(spark, event_log(spark, source_dir), root, None, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
 
 
+#: Each customer's number of orders and slowest order.
+CUSTOMER_ORDERS_QUERY = """
+WITH owners AS (SELECT DISTINCT aggregate_id, customer_id FROM aggregate_id_fl_fact)
+SELECT customer_id, count(*) AS orders, max(order_completion_in_sec) AS slowest_sec
+FROM order_specific_time_summary JOIN owners USING (aggregate_id)
+GROUP BY customer_id"""
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str, query: str = CUSTOMER_ORDERS_QUERY) -> DataFrame:
+    """Build the warehouse and answer an analyst's SQL query over its tables."""
+    root = run_dir(spark, "warehouse")
+    refresh(spark, event_log(spark, source_dir), root, None, REPORT_DATE, REPORT_RUN_TS, REPORT_USER)
+    return query_tables(spark, root, query)
+
+
 def _landed(df: DataFrame) -> DataFrame:
     return df.select(*FLAT_COLUMNS, F.col("landing_date").cast("date"))
 
@@ -89,6 +105,13 @@ FROM flat"""
 LANDING_RESTART_SQL = BATCH_LANDING_SQL
 RAW_ZONE_COMPACTION_SQL = BATCH_LANDING_SQL
 
+WAREHOUSE_SQL_SQL = f"""WITH {FLAT_CTE},
+spans AS (
+  SELECT aggregate_id, {_ep('max(event_timestamp)')} - {_ep('min(event_timestamp)')} AS seconds
+  FROM flat WHERE type IN ('order_accepted', 'order_fulfilled') GROUP BY aggregate_id)
+SELECT customer_id, count(*) AS orders, max(seconds) AS slowest_sec
+FROM (SELECT DISTINCT aggregate_id, customer_id FROM flat) JOIN spans USING (aggregate_id) GROUP BY customer_id"""
+
 WAREHOUSE_REFRESH_SQL = f"""WITH {FLAT_CTE},
 orders AS (SELECT DISTINCT aggregate_id FROM flat WHERE type IN ('order_accepted', 'order_fulfilled')),
 ages AS (SELECT DISTINCT {_age(_vd('birthdate'), "DATE '2025-01-01'")} AS a FROM flat WHERE type = 'order_cancelled')

@@ -61,9 +61,9 @@ def campaign_weekly_avg(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(runs: DataFrame) -> DataFrame:
-    """The load run with the largest batch id per client and brand, with stage times as ints."""
-    last = runs.groupBy("client", "brand").agg(F.max_by(F.struct(*runs.columns), F.col("batch_id")).alias("_r")).select("_r.*")
+def latest_runs(runs: DataFrame, keys: tuple[str, ...] = ("client", "brand")) -> DataFrame:
+    """The load run with the largest batch id for each combination of ``keys``, with stage times as ints."""
+    last = runs.groupBy(*keys).agg(F.max_by(F.struct(*runs.columns), F.col("batch_id")).alias("_r")).select("_r.*")
     return last.withColumns({c: parse_int32(c) for c in ("raw_copy_time", "spark_processing_time", "sql_copy_time")})
 
 
@@ -104,29 +104,37 @@ def campaign_measures(responses: DataFrame) -> DataFrame:
     return by_kind.groupBy("campaign_id").agg(*aggs).where(F.col("number_of_campaigns_transferred").isNotNull())
 
 
-REPORT_COLUMNS = [
-    *RUN_COLUMNS,
-    "number_of_campaigns_transferred",
-    "date_first_campaign_sent_with_campaign_name",
-    "date_last_campaign_sent_with_campaign_name",
-    "campaign_name",
-    "campaign_id",
-    "total_number_of_open_per_week",
-    "first_date_of_open",
-    "last_date_of_open",
-    "total_number_of_click_per_week",
-    "first_date_of_click",
-    "last_date_of_click",
-    "total_number_of_unsubscribe",
-    "first_date_of_unsubscribe",
-    "last_date_of_unsubscribe",
-    "etl_created_date",
-    "etl_updated_date",
-    "etl_created_by",
-    "etl_updated_by",
-    "etl_batch_id",
-    "etl_source",
-]
+#: Columns of the report and their types.
+REPORT_SCHEMA = {
+    "brand_id": "long",
+    "load_type": "string",
+    "raw_copy_time": "int",
+    "spark_processing_time": "int",
+    "sql_copy_time": "int",
+    "adls_lg_path": "string",
+    "sql_table_name": "string",
+    "number_of_campaigns_transferred": "long",
+    "date_first_campaign_sent_with_campaign_name": "date",
+    "date_last_campaign_sent_with_campaign_name": "date",
+    "campaign_name": "string",
+    "campaign_id": "long",
+    "total_number_of_open_per_week": "double",
+    "first_date_of_open": "date",
+    "last_date_of_open": "date",
+    "total_number_of_click_per_week": "double",
+    "first_date_of_click": "date",
+    "last_date_of_click": "date",
+    "total_number_of_unsubscribe": "long",
+    "first_date_of_unsubscribe": "date",
+    "last_date_of_unsubscribe": "date",
+    "etl_created_date": "timestamp",
+    "etl_updated_date": "timestamp",
+    "etl_created_by": "string",
+    "etl_updated_by": "string",
+    "etl_batch_id": "long",
+    "etl_source": "string",
+}
+REPORT_COLUMNS = list(REPORT_SCHEMA)
 
 
 def tenant_campaign_stats(responses: DataFrame, dim: DataFrame, runs: DataFrame, run_ts=None, user: str = "etl") -> DataFrame:

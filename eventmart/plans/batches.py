@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from eventmart.functions.times import utc_date
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
-from eventmart.plans.storage import path_exists
 from eventmart.plans.warehouse import fixed_clock, table_path, write_summaries
+from eventmart.session import path_exists
 from eventmart.sources.sinks import append_parquet
 
 COMMIT_LOG = "_commits"

@@ -21,8 +21,8 @@ from eventmart.operators.customers import profile_state
 from eventmart.operators.events import dedup_events, flat_events
 from eventmart.operators.ingest import parse_event_lines, quarantined_lines
 from eventmart.operators.orders import lifecycle_from_state, merge_order_states, order_state
-from eventmart.plans.storage import bucket_of, path_exists
-from eventmart.session import run_dir
+from eventmart.plans.storage import bucket_of
+from eventmart.session import path_exists, run_dir
 from eventmart.sources.sinks import append_parquet, overwrite_parquet, write_partitioned
 
 DEFAULT_BUCKETS = 64

@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
 from eventmart.operators.orders import cancellations_by_age, order_completion
+from eventmart.session import path_exists
 from eventmart.sources.sinks import append_parquet, check_not_reading, overwrite_parquet
+from eventmart.sources.views import sql_over_views
 
 TABLE_FOLDERS = {
     "raw_nested_df": "raw/nested_df",
@@ -47,6 +49,12 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{TABLE_FOLDERS[table]}"
 
 
+def query_tables(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """Answer an SQL query over the warehouse under ``root``, whose tables go by their names in ``TABLE_FOLDERS``."""
+    held = [t for t in TABLE_FOLDERS if path_exists(spark, table_path(root, t))]
+    return sql_over_views(spark, {t: spark.read.parquet(table_path(root, t)) for t in held}, query)
+
+
 def land_events(nested: DataFrame, root: str) -> DataFrame:
     """Flatten a batch and append it to the raw zone; returns the landed batch."""
     flat = flat_events(nested)

@@ -58,6 +58,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its file system, which tell equal paths in two stores apart."""
+    fs, p = _file_system(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/eventmart/{name}-{uuid.uuid4().hex[:12]}"

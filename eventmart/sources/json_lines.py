@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventmart.functions.text import stripped
-from eventmart.session import run_dir
 
 
-def scan_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Parse JSON text with a schema inferred from all of the data.
+#: Quoted and plain member names, which stay, and the type names that a column cannot have.
+_SCHEMA_PART = re.compile(r"`(?:[^`]|``)*`|\w+: |OBJECT<>|OBJECT<|VARIANT|VOID")
+_COLUMN_TYPE = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<", "VARIANT": "STRING", "VOID": "STRING"}
 
-    Every member found anywhere is kept; conflicting types widen to text, and
-    lines that are not JSON objects land in ``_corrupt_record``. The text
-    column is first written as plain text files to the shared storage, so the
-    JSON reader infers and parses it in the JVM like any JSON-lines input.
-    """
-    path = run_dir(spark, "json-lines")
-    lines.select(F.col(text_col).alias("value")).write.mode("error").text(path)
-    return read_json_files(spark, path)
 
+def scan_json_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Parse JSON text with a schema inferred from all of the data; each row gives one row.
 
-def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read JSON-lines files, inferring the schema unless one is given."""
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    Every member found anywhere becomes a column. Members whose types conflict
+    are kept as JSON text. Text that is not exactly one JSON object, blank text
+    included, is kept in ``_corrupt_record`` with all members NULL.
+    """
+    text = F.col(text_col)
+    whole = F.coalesce(strict_json_object(text), F.lit(False))
+    found = lines.where(whole).agg(F.schema_of_variant_agg(F.try_parse_json(stripped(text)))).first()[0]
+    bad = F.when(~whole, text).alias("_corrupt_record")
+    if not found or not found.startswith("OBJECT<") or found == "OBJECT<>":
+        return lines.select(bad)
+    schema = _SCHEMA_PART.sub(lambda part: _COLUMN_TYPE.get(part[0], part[0]), found)
+    return lines.select(F.from_json(F.when(whole, text), schema).alias("_members"), bad).select("_members.*", "_corrupt_record")
 
 
 # A JSON string literal, with escapes; written as an unrolled loop with

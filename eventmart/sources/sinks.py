@@ -7,26 +7,42 @@ appending doubles rows on a retry.
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.session import full_path, materialize, path_exists
+
 # Characters Spark percent-escapes in partition folder names.
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {"\x7f"}
 
 
-def _norm(path: str) -> str:
-    """The folder itself: a path counts as the same with and without its scheme and host."""
-    return unquote(urlsplit(path).path).rstrip("/") + "/"
+def folders_read(df: DataFrame) -> set[str]:
+    """The folders and files that the frame was told to read, with scheme and host.
+
+    They come from the plan, so no files are listed, and a cached frame still
+    tells what it was read from.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = set()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        relation = leaf.relation() if leaf.getClass().getSimpleName() == "LogicalRelation" else None
+        if relation is not None and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            found |= {full_path(df.sparkSession, roots.apply(i).toString()) for i in range(roots.size())}
+    return found
 
 
 def check_not_reading(df: DataFrame, target: str) -> None:
-    """Raise if any file the frame reads lies under the target folder."""
-    t = _norm(target)
-    for f in df.inputFiles():
-        if _norm(f).startswith(t):
-            raise ValueError(f"refusing to write to {target}: the input reads {f}")
+    """Raise if the frame may read from the target folder.
+
+    It does if it reads that folder or part of it, or a folder around it; in the
+    last case a target that does not exist yet is safe.
+    """
+    own = f"{full_path(df.sparkSession, target)}/"
+    for folder in folders_read(df):
+        inside, around = f"{folder}/".startswith(own), own.startswith(f"{folder}/")
+        if inside or (around and path_exists(df.sparkSession, target)):
+            raise ValueError(f"refusing to write to {target}: the input reads {folder}")
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -96,10 +112,21 @@ def replace_slice(df: DataFrame, root: str, keys: dict[str, str]) -> None:
     df.drop(*keys.keys()).write.mode("overwrite").parquet(target)
 
 
-def read_slice_store(spark: SparkSession, root: str) -> DataFrame:
-    """Read a partitioned store with its partition columns as text."""
-    return (
-        spark.read.option("basePath", root)
-        .option("recursiveFileLookup", "false")
-        .parquet(root)
-    )
+def replace_slices(df: DataFrame, root: str, keys: list[str], slices: DataFrame) -> None:
+    """Overwrite the partitions named in ``slices``; those without rows in ``df`` are left empty.
+
+    Partitions that are not named stay as they are. ``df`` is written once
+    first, so it should be small beside the data it was computed from.
+    """
+    spark = df.sparkSession
+    rows = materialize(df, "slices")
+    write_partitioned(rows, root, keys)
+    for key in slices.select(*keys).distinct().join(rows, keys, "left_anti").collect():
+        # A slice that was never written needs no clearing.
+        if path_exists(spark, slice_path(root, key.asDict())):
+            replace_slice(rows.limit(0), root, key.asDict())
+
+
+def read_slice_store(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Read a partitioned store, empty or not; ``schema`` names the slice keys too and keeps them from being read as numbers."""
+    return spark.read.schema(schema).parquet(root)

@@ -92,9 +92,9 @@ def test_replace_slice_keeps_other_slices_and_clears_empty(spark):
     replace_slice(rows, root, {"client": "a"})
     replace_slice(spark.createDataFrame([("b", 3)], "client string, v int"), root, {"client": "b"})
     replace_slice(spark.createDataFrame([("a", 9)], "client string, v int"), root, {"client": "a"})
-    assert sorted(tuple(r) for r in read_slice_store(spark, root).select("client", "v").collect()) == [("a", 9), ("b", 3)]
+    assert sorted(tuple(r) for r in read_slice_store(spark, root, "v int, client string").select("client", "v").collect()) == [("a", 9), ("b", 3)]
     replace_slice(spark.createDataFrame([], "client string, v int"), root, {"client": "a"})
-    assert sorted(tuple(r) for r in read_slice_store(spark, root).select("client", "v").collect()) == [("b", 3)]
+    assert sorted(tuple(r) for r in read_slice_store(spark, root, "v int, client string").select("client", "v").collect()) == [("b", 3)]
 
 
 def test_refresh_rejects_unknown_table_before_writing(spark, tiny):
@@ -113,3 +113,34 @@ def test_sql_over_views(spark):
     events = spark.createDataFrame([("o1", "order_cancelled"), ("o2", "order_accepted"), ("o3", None)], "aggregate_id string, type string")
     out = sql_over_views(spark, {"flat_events": events}, "SELECT aggregate_id FROM flat_events WHERE type = 'order_cancelled'")
     assert [r.aggregate_id for r in out.collect()] == ["o1"]
+    spark.range(3).createOrReplaceTempView("flat_events")
+    sql_over_views(spark, {"flat_events": events, "more": events}, "SELECT * FROM more")
+    assert spark.table("flat_events").count() == 3 and not spark.catalog.tableExists("more")
+
+
+def test_json_scan_gives_one_row_for_each_row(spark):
+    from eventmart.sources.json_lines import scan_json_lines
+
+    # Made-up lines, some deliberately broken.
+    lines = ['{"a b": 1, "d": {"x": [1]}}', '{"a b": "t",\n "d": {"x": [2.5], "y": {}}, "VOID": null}', "", " \n ", None, '{"d": {"x": null}}}', "[1]", '{"d": [7]}']
+    got = scan_json_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [tuple(r) for r in got] == [(None, "1", '{"x":[1]}', None), (None, "t", '{"x":[2.5],"y":{}}', None), (None, None, None, ""), (None, None, None, " \n "), (None,) * 4, *[(None, None, None, x) for x in lines[5:7]], (None, None, "[7]", None)]
+    assert scan_json_lines(spark.createDataFrame([("x",)], "line string")).collect() == [Row(_corrupt_record="x")]
+    nested = scan_json_lines(spark.createDataFrame([('{"d": {"OBJECT": [{"y": 1}]}}',), ("{}",)], "line string"))
+    assert nested.schema.simpleString() == "struct<d:struct<OBJECT:array<struct<y:bigint>>>,_corrupt_record:string>" and nested.count() == 2
+
+
+def test_sinks_tell_stores_apart(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    # Two file systems over one folder: equal paths in different stores.
+    for store in ("landing", "lake"):
+        hadoop.set(f"fs.viewfs.mounttable.{store}.link./events", f"file://{tmp_path}/{store}")
+        (tmp_path / store).mkdir()
+    append_parquet(spark.range(3), "viewfs://landing/events/day")
+    landed = spark.read.parquet("viewfs://landing/events/day")
+    append_parquet(landed, "viewfs://lake/events/day")
+    assert spark.read.parquet("viewfs://lake/events/day").count() == 3
+    for target in ("viewfs://landing/events/day", "viewfs://landing/events", "viewfs://landing/events/day/"):
+        with pytest.raises(ValueError, match="refusing"):
+            append_parquet(landed.cache(), target)
+    append_parquet(landed, "viewfs://landing/events/day2")

@@ -66,6 +66,9 @@ CASES = [
     (campaigns.campaign_order_attribution, campaigns.CAMPAIGN_ORDER_ATTRIBUTION_SQL, False),
     (campaigns.customer_campaign_engagement, campaigns.CUSTOMER_CAMPAIGN_ENGAGEMENT_SQL, False),
     (warehouse.order_lifecycle_upsert, orders.ORDER_LIFECYCLE_SQL, False),
+    (campaigns.tenant_slice_overwrite, campaigns.TENANT_SLICE_OVERWRITE_SQL, False),
+    (campaigns.campaign_report_history, campaigns.CAMPAIGN_REPORT_HISTORY_SQL, False),
+    (warehouse.warehouse_sql, warehouse.WAREHOUSE_SQL_SQL, False),
     (warehouse.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL, False),
     (warehouse.batch_landing, warehouse.BATCH_LANDING_SQL, False),
     (warehouse.landing_restart, warehouse.LANDING_RESTART_SQL, False),
