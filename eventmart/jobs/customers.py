@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_DATE, REPORT_RUN_TS, REPORT_USER
 from eventmart.jobs.common import deduped_log, event_log, flat_log
+from eventmart.jobs.orders import LIFECYCLE_CTE
 from eventmart.jobs.sqlparts import DEDUP_CTE, FLAT_CTE, key_text, md5_key
 from eventmart.jobs.sqlparts import age_years as _age
 from eventmart.jobs.sqlparts import epoch_s as _ep
@@ -16,6 +17,7 @@ from eventmart.operators import customers as ops
 from eventmart.operators.approx import approx_distinct
 from eventmart.operators.events import flat_events
 from eventmart.operators.identity import identity_clusters
+from eventmart.operators.orders import order_lifecycle
 from eventmart.functions.times import utc_date
 from eventmart.plans.upserts import read_customer_dimension, upsert_customer_dimension
 from eventmart.plans.warehouse import table_path
@@ -79,6 +81,18 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity_clusters(event_log(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str, last_month: str = "2024-12-01") -> DataFrame:
+    """Per registration month, the share of customers who order in each month since."""
+    flat = flat_log(spark, source_dir)
+    return ops.cohort_retention(ops.latest_profile(flat), order_lifecycle(flat), last_month)
+
+
+def customer_merge_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of ids that seem to be one person, with their names, for review before they are merged."""
+    log = event_log(spark, source_dir)
+    return ops.merge_candidates(identity_clusters(log), ops.latest_profile(flat_events(log)))
+
+
 def orphan_order_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.orphan_order_customers(flat_log(spark, source_dir))
 
@@ -158,6 +172,16 @@ prof AS (
 
 CUSTOMER_LATEST_PROFILE_SQL = f"WITH {_PROFILE_CTE}\nSELECT customer_id, name, birthdate, profile_time, registered_at, profile_events FROM prof"
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {LIFECYCLE_CTE}, {_PROFILE_CTE.removeprefix(FLAT_CTE).lstrip(", ")},
+members AS (SELECT customer_id, date_trunc('month', registered_at) AS cohort FROM prof WHERE registered_at IS NOT NULL),
+offsets AS (SELECT unnest(range(0, 600)) AS step),
+orders AS (SELECT DISTINCT customer_id, date_trunc('month', accepted_at) AS month FROM lifecycle)
+SELECT CAST(cohort AS DATE) AS cohort_month, step AS month_offset, count(*) AS customers, count(o.customer_id) AS active_customers,
+  count(o.customer_id) / count(*) AS retention
+FROM members m JOIN offsets ON cohort + to_months(CAST(step AS INT)) <= DATE '2024-12-01'
+LEFT JOIN orders o ON o.customer_id = m.customer_id AND o.month = cohort + to_months(CAST(step AS INT))
+GROUP BY 1, 2"""
+
 CUSTOMER_DIM_UPSERT_SQL = f"""WITH {_PROFILE_CTE}
 SELECT customer_id, name, birthdate, profile_time, {md5_key(key_text())} AS customer_hash_key FROM prof"""
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.jobs.common import event_log, table
 from eventmart.operators import ingest as ops
 from eventmart.operators.nested import explode_payload as _explode
+from eventmart.plans.quarantine import ingest_lines, read_line_events, replay_quarantine
 from eventmart.plans.upserts import build_event_store, merge_event_lines, read_event_store
 from eventmart.session import run_dir
 from eventmart.sources.json_lines import scan_json_lines
-from eventmart.sources.sinks import append_parquet, overwrite_parquet
 from pyspark.sql import functions as F
 
 
@@ -30,12 +30,18 @@ def explode_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the lines; valid events go to the raw zone, bad lines to quarantine."""
     root = run_dir(spark, "json_ingest")
-    parsed_path = f"{root}/_parsed"
-    overwrite_parquet(ops.parse_event_lines(_lines(spark, source_dir)), parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    append_parquet(parsed.where(F.col("status") == "ok").select(*ops.INGEST_COLUMNS[:-1]), f"{root}/raw")
-    append_parquet(ops.quarantined_lines(parsed), f"{root}/quarantine")
-    return parsed.select(*ops.INGEST_COLUMNS)
+    return ingest_lines(spark, _lines(spark, source_dir), f"{root}/raw", f"{root}/quarantine").select(*ops.INGEST_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the lines, then replay the quarantine: events recovered from it and lines still in it."""
+    root = run_dir(spark, "json_ingest")
+    raw, quarantine = f"{root}/raw", f"{root}/quarantine"
+    ingest_lines(spark, _lines(spark, source_dir), raw, quarantine)
+    replay_quarantine(spark, quarantine, raw)
+    events = read_line_events(spark, raw).where(F.col("pos").isNotNull()).withColumn("status", F.lit("recovered"))
+    kept = spark.read.parquet(quarantine).select("line_id", F.lit("quarantined").alias("status"))
+    return events.unionByName(kept, allowMissingColumns=True).select("line_id", "pos", "status", *ops.INGEST_COLUMNS[1:-1])
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:

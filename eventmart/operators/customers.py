@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.audit import with_audit
 from eventmart.functions.dates import age_breakdown, age_years, as_date, valid_date
 from eventmart.functions.keys import customer_key_text, md5_key, murmur3_key
+from eventmart.functions.text import normalized_kind
 from eventmart.functions.times import epoch_seconds, utc_date
 from eventmart.operators.events import ORDER_TYPES, PROFILE_TYPES
 from eventmart.operators.ordered import hour_bucket, with_previous
@@ -265,6 +266,44 @@ def customer_activity_by_month(flat: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(profiles: DataFrame, lifecycle: DataFrame, last_month: str) -> DataFrame:
+    """Per registration month and months since then: the share of the cohort that placed an order.
+
+    Every offset up to ``last_month`` has a row, with zero where nobody ordered.
+    Orders are reduced to one row per customer and month before they meet the profiles.
+    """
+    last = F.to_date(F.lit(last_month))
+
+    def month(ts: str) -> Column:
+        return F.trunc(utc_date(ts), "month")
+
+    def offset(end: Column) -> Column:
+        return F.months_between(end, F.col("cohort_month")).cast("int")
+
+    members = profiles.where(F.col("registered_at").isNotNull()).select("customer_id", month("registered_at").alias("cohort_month"))
+    cohorts = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers")).where(F.col("cohort_month") <= last)
+    grid = cohorts.withColumn("month_offset", F.explode(F.sequence(F.lit(0), offset(last))))
+    ordered = lifecycle.where(F.col("accepted_at").isNotNull() & F.col("customer_id").isNotNull()).select("customer_id", month("accepted_at").alias("_month")).distinct()
+    active = members.join(ordered, "customer_id").groupBy("cohort_month", offset(F.col("_month")).alias("month_offset")).agg(F.count(F.lit(1)).alias("_active"))
+    rows = grid.join(active, ["cohort_month", "month_offset"], "left").withColumn("active_customers", F.coalesce("_active", F.lit(0)))
+    return rows.select("cohort_month", "month_offset", "customers", "active_customers", (F.col("active_customers") / F.col("customers")).alias("retention"))
+
+
+def merge_candidates(clusters: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per cluster of at least two ids: all ids, and the names on their profiles."""
+    several = clusters.where(F.col("cluster_size") > 1)
+    named = profiles.select(normalized_kind("customer_id").alias("customer_id"), "name", F.lit(1).alias("_profile"))
+    return (
+        several.join(named, "customer_id", "left")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.sort_array(F.collect_set("customer_id")).alias("customer_ids"),
+            F.count("_profile").alias("profiles"),
+            F.sort_array(F.collect_set("name")).alias("names"),
+        )
+    )
+
+
 def orphan_order_customers(flat: DataFrame) -> DataFrame:
     """Customers referenced by order events but never registered, with order counts.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.text import stripped
 from eventmart.functions.times import parse_event_time
+from eventmart.operators.nested import explode_payload
 from eventmart.sources.json_lines import strict_json_object
 
 INGEST_COLUMNS = ["line_id", "id", "aggregate_id", "type", "event_timestamp", "birthdate", "customer_id", "name", "status"]
@@ -84,6 +85,21 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "quarantined").select("line_id", "source_file", "line")
 
 
+def recovered_events(quarantined: DataFrame) -> DataFrame:
+    """Flat events from quarantined lines whose payload is a list of customer arrays, one for each array.
+
+    The line has to name its event like a valid one: id, aggregate_id and type are strings.
+    """
+    v = F.try_parse_json(stripped("line"))
+    named = quarantined.select(
+        "line_id",
+        "line",
+        *[_string_member(v, f"$.{c}").alias(c) for c in ("id", "aggregate_id", "type")],
+        parse_event_time(_string_member(v, "$.timestamp")).alias("event_timestamp"),
+    ).where(F.col("id").isNotNull() & F.col("aggregate_id").isNotNull() & F.col("type").isNotNull())
+    return explode_payload(named, keep=("id", "aggregate_id", "type", "event_timestamp"))
+
+
 def member_paths(lines: DataFrame, unprobed_depth: int = 8) -> DataFrame:
     """Every (line, member path, JSON type) of the valid JSON-object lines.
 

@@ -46,22 +46,22 @@ def event_envelope(events: DataFrame, payload: str = "data") -> DataFrame:
 ARRAY_PAYLOAD_FIELDS = ("birthdate", "customer_id", "name")
 
 
-def explode_payload(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
+def explode_payload(lines: DataFrame, line_col: str = "line", id_col: str = "line_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per inner array of a JSON line whose ``data`` is an array of arrays.
 
     Each position is kept as text only when it is a JSON string; missing
     positions, nulls and other JSON types give NULL. Lines that are not JSON
     objects, or whose data is absent, empty, an object or has a non-array
-    element, give no rows. Parsing uses Spark's VARIANT functions, so the JSON
+    element, give no rows. Columns in ``keep`` follow the position. Parsing uses Spark's VARIANT functions, so the JSON
     is read once per line inside the JVM.
     """
     v = F.try_parse_json(stripped(line_col))
     data = F.variant_get(v, "$.data", "variant")
     inner = F.variant_get("_data", "$", "array<variant>")
-    parsed = lines.where(strict_json_object(F.col(line_col))).select(F.col(id_col), data.alias("_data")).where(
+    parsed = lines.where(strict_json_object(F.col(line_col))).select(F.col(id_col), *keep, data.alias("_data")).where(
         F.when(F.schema_of_variant("_data").startswith("ARRAY<"), F.forall(inner, lambda x: F.schema_of_variant(x).startswith("ARRAY<")))
     )
-    exploded = parsed.select(F.col(id_col), F.posexplode(F.variant_get("_data", "$", "array<variant>")).alias("pos", "_inner"))
+    exploded = parsed.select(F.col(id_col), *keep, F.posexplode(F.variant_get("_data", "$", "array<variant>")).alias("pos", "_inner"))
 
     def element(i: int):
         e = F.variant_get(F.col("_inner"), f"$[{i}]", "variant")
@@ -70,5 +70,6 @@ def explode_payload(lines: DataFrame, line_col: str = "line", id_col: str = "lin
     return exploded.select(
         F.col(id_col).cast("long").alias(id_col),
         F.col("pos").cast("int"),
+        *keep,
         *[element(i).alias(name) for i, name in enumerate(ARRAY_PAYLOAD_FIELDS)],
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.audit import as_timestamp
-from eventmart.functions.dates import age_years, valid_date
-from eventmart.functions.times import elapsed_time, epoch_seconds
-from eventmart.operators.events import MICROS_PER_SECOND, ORDER_TYPES
-from eventmart.operators.ordered import hour_bucket, with_previous
+from eventmart.functions.dates import age_years, as_date, valid_date
+from eventmart.functions.times import elapsed_time, epoch_seconds, utc_date
+from eventmart.functions.keys import customer_key_text, md5_key
+from eventmart.operators.events import MICROS_PER_SECOND, ORDER_TYPES, micros_between
+from eventmart.operators.ordered import hour_bucket, with_last_marked, with_previous
 
 COMPLETION_TYPES = ("order_accepted", "order_fulfilled")
 
@@ -70,12 +71,12 @@ def _earliest_of(kind: str) -> Column:
     return F.min(F.when(F.col("type") == kind, F.col("event_timestamp")))
 
 
-def order_state(flat: DataFrame) -> DataFrame:
+def order_state(flat: DataFrame, part: Column | None = None) -> DataFrame:
     """Mergeable per-order state: earliest time per kind and the customer pick.
 
     Every field is a minimum, so states of disjoint batches combine by taking
     minimums again; that is what lets the lifecycle table be updated batch by
-    batch.
+    batch. With ``part`` an order has one state for each of its values.
     """
     ts = F.col("event_timestamp")
     customer_pick = F.when(
@@ -84,7 +85,7 @@ def order_state(flat: DataFrame) -> DataFrame:
     )
     return (
         flat.where(F.col("type").isin(*ORDER_TYPES))
-        .groupBy("aggregate_id")
+        .groupBy("aggregate_id", *([] if part is None else [part]))
         .agg(
             _earliest_of("order_accepted").alias("accepted_at"),
             _earliest_of("order_fulfilled").alias("fulfilled_at"),
@@ -104,8 +105,8 @@ def merge_order_states(states: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_from_state(state: DataFrame) -> DataFrame:
-    """The published lifecycle row of an order state."""
+def lifecycle_from_state(state: DataFrame, *carry: str) -> DataFrame:
+    """The published lifecycle row of an order state, after the columns in ``carry``."""
     fulfil = epoch_seconds("fulfilled_at") - epoch_seconds("accepted_at")
     status = (
         F.when(F.col("cancelled_at").isNotNull(), F.lit("cancelled"))
@@ -113,6 +114,7 @@ def lifecycle_from_state(state: DataFrame) -> DataFrame:
         .otherwise(F.lit("open"))
     )
     return state.select(
+        *carry,
         "aggregate_id",
         F.col("customer_pick.customer_id").alias("customer_id"),
         "accepted_at",
@@ -270,3 +272,127 @@ def monthly_order_outcomes(lifecycle: DataFrame) -> DataFrame:
         )
         .withColumn("cancel_rate", F.col("cancelled") / F.col("orders"))
     )
+
+
+def order_fact(lifecycle: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per order with the key and age of its customer's profile when it was accepted.
+
+    Orders and profile versions are merged into one stream per customer, in
+    which each order takes the version begun last before it. No order is paired
+    with every version, and a customer with very many orders is split by hour.
+    Orders without a customer, an acceptance time or a fitting version keep NULLs.
+    """
+    # A version that ended as it began was never in force.
+    versions = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))).select(
+        F.concat(F.lit("customer "), "customer_id").alias("_who"),
+        F.col("valid_from").alias("_at"),
+        F.lit(0).alias("_is_order"),
+        F.struct("valid_from", "customer_id", "birthdate", "name").alias("_version"),
+    )
+    # Orders of unknown customers stay apart, so that they do not meet in one group.
+    who = F.coalesce(F.concat(F.lit("customer "), "customer_id"), F.concat(F.lit("order "), "aggregate_id"))
+    orders = lifecycle.select("*", who.alias("_who"), F.col("accepted_at").alias("_at"), F.lit(1).alias("_is_order"))
+    stream = orders.unionByName(versions, allowMissingColumns=True)
+    tagged = with_last_marked(stream, "_who", hour_bucket("_at"), ["_at", "_is_order", "aggregate_id"], F.col("_version"), "_profile")
+    p = F.col("_profile")
+    key = md5_key(customer_key_text(p["customer_id"], p["birthdate"], p["name"]))
+    return tagged.where(F.col("_is_order") == 1).select(
+        "aggregate_id",
+        "customer_id",
+        F.when(p.isNotNull(), key).alias("customer_hash_key"),
+        p["valid_from"].alias("profile_valid_from"),
+        age_years(valid_date(p["birthdate"]), utc_date("accepted_at")).alias("age_in_year"),
+        "accepted_at",
+        "fulfil_seconds",
+        "status",
+    )
+
+
+def changed_orders(flat: DataFrame, before: Column) -> DataFrame:
+    """Lifecycle rows that differ from those over the events ``before`` alone, marked insert or update.
+
+    Both states come from one pass: each order is summed up once over its older
+    and once over its newer events, and the two are merged.
+    """
+    fields = ["accepted_at", "fulfilled_at", "cancelled_at", "customer_pick"]
+    parts = order_state(flat, before.alias("_old"))
+    both = parts.groupBy("aggregate_id").agg(
+        *[F.min(c).alias(c) for c in fields],
+        F.max(F.when(F.col("_old"), F.struct(*fields))).alias("_before"),
+    )
+    # Status and duration follow from these.
+    pairs = [(F.col(c), F.col(f"_before.{c}")) for c in fields[:3]] + [(F.col("customer_pick.customer_id"), F.col("_before.customer_pick.customer_id"))]
+    same = F.lit(True)
+    for now, then in pairs:
+        same = same & now.eqNullSafe(then)
+    change = F.when(F.col("_before").isNull(), F.lit("insert")).when(~same, F.lit("update"))
+    changed = both.withColumn("change", change).where(F.col("change").isNotNull())
+    return lifecycle_from_state(changed, "change")
+
+
+def daily_order_backlog(lifecycle: DataFrame, last_day: dt.date | str) -> DataFrame:
+    """Per UTC date up to ``last_day``: orders accepted, orders closed and orders open at its end.
+
+    An order closes when it is fulfilled or cancelled, though never before it is
+    accepted. Each order adds at most two counts to its days; the running balance
+    is over calendar days, not over orders.
+    """
+    end = F.least("fulfilled_at", "cancelled_at")
+    closed_at = F.when(end.isNotNull(), F.greatest("accepted_at", end))
+    moves = F.array(F.struct(utc_date("accepted_at").alias("day"), F.lit(1).alias("in")), F.struct(utc_date(closed_at).alias("day"), F.lit(0).alias("in")))
+    last = as_date(last_day)
+    counts = (
+        lifecycle.where(F.col("accepted_at").isNotNull())
+        .select(F.explode(moves).alias("_m"))
+        .select("_m.*")
+        .where(F.col("day") <= last)
+        .groupBy("day")
+        .agg(F.sum("in").alias("accepted"), F.sum(1 - F.col("in")).alias("closed"))
+    )
+    days = counts.agg(F.min("day").alias("_first")).select(F.explode(F.sequence("_first", last)).alias("day"))
+    filled = days.join(counts, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("accepted", "closed")])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.withColumn("open_orders", F.sum(F.col("accepted") - F.col("closed")).over(so_far))
+
+
+def late_event_impact(flat: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
+    """Per landing day with late events: how many there were and which order summaries they changed.
+
+    A day's late events of an order are compared with all its events that landed
+    earlier or on time. Orders are first summed up by landing day, so the
+    comparison walks over days, not events.
+    """
+    ts = F.col("event_timestamp")
+    late = F.coalesce(micros_between(ts, F.col("received_at")) > threshold_seconds * MICROS_PER_SECOND, F.lit(False))
+    on_time = F.when(~late, ts)
+    days = (
+        flat.where(F.col("type").isin(*COMPLETION_TYPES))
+        .groupBy("aggregate_id", utc_date("received_at").alias("landing_date"))
+        .agg(
+            F.count_if(late).alias("late_rows"),
+            F.bool_or(~late).alias("has_other"),
+            F.min(on_time).alias("low"),
+            F.max(on_time).alias("high"),
+            F.min(F.when(late, ts)).alias("late_low"),
+            F.max(F.when(late, ts)).alias("late_high"),
+        )
+    )
+    earlier = Window.partitionBy("aggregate_id").orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select(
+        "landing_date",
+        "late_rows",
+        "late_low",
+        "late_high",
+        (F.col("has_other") | (F.count(F.lit(1)).over(earlier) > 0)).alias("known"),
+        F.least("low", F.min(F.least("low", "late_low")).over(earlier)).alias("low"),
+        F.greatest("high", F.max(F.greatest("high", "late_high")).over(earlier)).alias("high"),
+    ).where(F.col("late_rows") > 0)
+    # Without any earlier time the summary had only NULLs, and a late time fills it.
+    moved = F.col("low").isNull() | (F.col("late_low") < F.col("low")) | (F.col("late_high") > F.col("high"))
+    changed, added = F.col("known") & moved, ~F.col("known")
+    return known.groupBy("landing_date").agg(
+        F.sum("late_rows").alias("late_rows"),
+        F.count_if(changed).alias("changed_orders"),
+        F.count_if(added).alias("added_orders"),
+        F.min(F.when(changed | added, F.col("late_low"))).alias("oldest_event_time"),
+    )

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from eventmart.functions.times import utc_date
 from eventmart.operators.customers import profile_state
 from eventmart.operators.events import dedup_events, flat_events
-from eventmart.operators.ingest import parse_event_lines, quarantined_lines
+from eventmart.operators.ingest import parse_event_lines
 from eventmart.operators.orders import lifecycle_from_state, merge_order_states, order_state
+from eventmart.plans.quarantine import quarantine as quarantine_lines
 from eventmart.plans.storage import bucket_of
-from eventmart.session import path_exists, run_dir
+from eventmart.session import path_exists, run_dir, write_mark
 from eventmart.sources.sinks import append_parquet, overwrite_parquet, write_partitioned
 
 DEFAULT_BUCKETS = 64
@@ -40,15 +41,20 @@ def merge_into(
 
     Matched keys are combined with their stored rows and rewritten in place;
     unmatched keys are inserted. Buckets the batch does not touch are neither
-    read nor written.
+    read nor written. A table whose first write broke off is refused, since
+    part of its rows may be missing.
     """
     keys = [key] if isinstance(key, str) else list(key)
     bucket = bucket_of(F.struct(*keys), buckets)
     upd = updates.withColumn("bucket", bucket)
-    # A write marks its end, so one that broke off counts as none; an empty one would leave a table without a schema.
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        if not upd.isEmpty():
+    begun = f"{table}/_finished_first_write"
+    # Spark's own mark may be switched off, so the table keeps one too.
+    if not path_exists(spark, begun) and not path_exists(spark, f"{table}/_SUCCESS"):
+        if path_exists(spark, table) and spark.read.format("binaryFile").load(table).select("path").take(1):
+            raise RuntimeError(f"{table} holds files of a write that did not finish: remove them, then merge all batches again")
+        if not upd.isEmpty():  # an empty write would leave a table without a schema
             overwrite_parquet(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
+            write_mark(spark, begun)
         return
     # The batch state is read twice (touched buckets, then the merge): keep it.
     upd = upd.persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,11 +149,11 @@ def merge_event_lines(
 
     Valid lines are deduplicated by id (smallest line_id wins); ids already
     stored are left untouched, so merging the same lines again inserts
-    nothing. Only the store buckets the batch touches are read, and new rows
+    nothing, in the quarantine table neither. Only the store buckets the batch touches are read, and new rows
     are appended. Invalid lines go to the quarantine table.
     """
     parsed = parse_event_lines(lines)
-    append_parquet(quarantined_lines(parsed), quarantine)
+    quarantine_lines(spark, parsed, quarantine)
     ok = parsed.where((F.col("status") == "ok") & F.col("id").isNotNull())
     cols = [c for c in STORE_COLUMNS if c != "origin"]
     first = ok.groupBy("id").agg(F.min_by(F.struct(*cols[1:]), F.col("line_id")).alias("_e"))

@@ -21,9 +21,9 @@ from the whole raw zone, so late events reach them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
@@ -68,22 +68,40 @@ def fixed_clock(as_of=None, run_ts=None) -> tuple[dt.date | str, dt.datetime | s
     return (as_of if as_of is not None else now.date(), run_ts if run_ts is not None else now)
 
 
-def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of, flat: DataFrame | None = None) -> None:
-    """Rebuild the summaries named in ``tables`` from the whole flat log.
+def counted_write(rows: DataFrame, write: Callable[[DataFrame, str], None], path: str) -> int:
+    """Write ``rows`` and count them on the way, without reading them again."""
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return seen.get["rows"]
+
+
+def event_tables(flat: DataFrame, as_of, run_ts, user: str) -> dict[str, DataFrame]:
+    """The dimension and both facts, one row in each for every flat event."""
+    return {
+        "customer_demographic": customer_demographic(flat, as_of, run_ts, user),
+        "aggregate_id_fl_fact": aggregate_id_fact(flat, run_ts, user),
+        "id_fl_fact": id_fact(flat, run_ts, user),
+    }
+
+
+def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of, flat: DataFrame | None = None) -> dict[str, int]:
+    """Rebuild the summaries named in ``tables`` from the whole flat log; returns the rows written to each.
 
     The flat log is the raw zone under ``root`` unless ``flat`` is given.
     """
     raw = flat if flat is not None else spark.read.parquet(table_path(root, "raw_nested_df"))
+    written = {}
     order_tables = [t for t in ("order_specific_time_summary", "time_to_fulfil_order_summary") if t in tables]
     if order_tables:
         # Computed once; the second table is a copy of the first, read back
         # from the small summary instead of the whole raw zone.
         first = table_path(root, order_tables[0])
-        overwrite_parquet(order_completion(raw), first)
+        written[order_tables[0]] = counted_write(order_completion(raw), overwrite_parquet, first)
         for other in order_tables[1:]:
-            overwrite_parquet(spark.read.parquet(first).orderBy("aggregate_id"), table_path(root, other))
+            written[other] = counted_write(spark.read.parquet(first).orderBy("aggregate_id"), overwrite_parquet, table_path(root, other))
     if "probability_summary" in tables:
-        overwrite_parquet(cancellations_by_age(raw, as_of), table_path(root, "probability_summary"))
+        written["probability_summary"] = counted_write(cancellations_by_age(raw, as_of), overwrite_parquet, table_path(root, "probability_summary"))
+    return written
 
 
 def refresh(
@@ -95,42 +113,25 @@ def refresh(
     run_ts=None,
     user: str = "etl",
 ) -> DataFrame:
-    """Land ``batch`` and build the named tables; report rows held per table.
+    """Land ``batch`` and build the named tables.
 
-    Unknown table names fail the run before anything is written. The flat
-    batch is persisted once and reused by the raw zone, the dimension and both
-    facts. The report is lazy: one count per table, read back from storage.
+    Returns table_name, rows_written (by this run) and row_count (held after
+    it). Unknown table names fail the run before anything is written. The batch
+    is read again for each table that it goes to: each needs other columns, so
+    this costs less than keeping the flat batch.
     """
     tables = list(DEFAULT_TABLES if tables is None else tables)
     unknown = [t for t in tables if t not in TABLE_FOLDERS]
     if unknown:
         raise ValueError(f"unknown tables: {unknown}")
     as_of, run_ts = fixed_clock(as_of, run_ts)
-    # A cached frame no longer tells what it reads, so this comes first.
     for table in {"raw_nested_df", *tables}:
         check_not_reading(batch, table_path(root, table))
-    flat = flat_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The raw zone is always landed: the summaries are rebuilt from it.
-        append_parquet(flat, table_path(root, "raw_nested_df"))
-        builders = {
-            "customer_demographic": lambda: customer_demographic(flat, as_of, run_ts, user),
-            "aggregate_id_fl_fact": lambda: aggregate_id_fact(flat, run_ts, user),
-            "id_fl_fact": lambda: id_fact(flat, run_ts, user),
-        }
-        for name, build in builders.items():
-            if name in tables:
-                append_parquet(build(), table_path(root, name))
-        write_summaries(spark, root, tables, as_of)
-    finally:
-        flat.unpersist()
-    counts = [
-        spark.read.parquet(table_path(root, t)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), "row_count"
-        )
-        for t in tables
-    ]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report
+    flat = flat_events(batch)
+    # The raw zone is always landed: the summaries are rebuilt from it.
+    appended = {"raw_nested_df": flat, **event_tables(flat, as_of, run_ts, user)}
+    written = {t: counted_write(rows, append_parquet, table_path(root, t)) for t, rows in appended.items() if t in ["raw_nested_df", *tables]}
+    written |= write_summaries(spark, root, tables, as_of)
+    # Counted now, since the next run changes the tables.
+    report = [(t, written[t], spark.read.parquet(table_path(root, t)).count()) for t in tables]
+    return spark.createDataFrame(report, "table_name string, rows_written long, row_count long")

@@ -74,6 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, by which a later run can tell that a step was finished."""
+    fs, p = _file_system(spark, path)
+    fs.create(p).close()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/eventmart/{name}-{uuid.uuid4().hex[:12]}"

@@ -68,6 +68,13 @@ CASES = [
     (warehouse.order_lifecycle_upsert, orders.ORDER_LIFECYCLE_SQL, False),
     (campaigns.tenant_slice_overwrite, campaigns.TENANT_SLICE_OVERWRITE_SQL, False),
     (campaigns.campaign_report_history, campaigns.CAMPAIGN_REPORT_HISTORY_SQL, False),
+    (orders.order_fact, orders.ORDER_FACT_SQL, False),
+    (orders.order_delta_extract, orders.ORDER_DELTA_EXTRACT_SQL, False),
+    (orders.daily_order_backlog, orders.DAILY_ORDER_BACKLOG_SQL, False),
+    (orders.late_event_impact, orders.LATE_EVENT_IMPACT_SQL, False),
+    (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL, False),
+    (warehouse.customer_erasure, warehouse.CUSTOMER_ERASURE_SQL, False),
+    (warehouse.warehouse_incremental_refresh, warehouse.WAREHOUSE_INCREMENTAL_REFRESH_SQL, False),
     (warehouse.warehouse_sql, warehouse.WAREHOUSE_SQL_SQL, False),
     (warehouse.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL, False),
     (warehouse.batch_landing, warehouse.BATCH_LANDING_SQL, False),
