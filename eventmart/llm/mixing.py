@@ -80,7 +80,7 @@ def shard_quotas(targets: list[float], blocks: int, shards: int) -> list[list[in
     return [[end[i] for end in ends] for i in range(len(targets))]
 
 
-def mix_sources(
+def _mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
     total_share: float = 1.5,
@@ -89,21 +89,10 @@ def mix_sources(
     shards: int = 64,
     seed: int = 17,
 ) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    Sources in code-point order (null last) take ``weights`` in turn, repeating
-    them. The mix holds ``total_share`` times the words of the corpus and uses
-    no document more than ``max_repeats`` times.
-
-    Columns: doc_id, source, size (words; 0 for a null or blank text),
-    source_size, target (of the source), taken (words taken, repeats counted)
-    and shard (the first shard that uses the document, null if none does). One
-    row for each input row, repeated rows and null ids included; an empty
-    corpus gives no rows.
-    """
+    """``mix_sources`` with a hash of each text, which tells documents without an id of their own apart."""
     spark = docs.sparkSession
     sized = materialize(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        docs.select("doc_id", "source", F.xxhash64("text").alias("mark"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "mix-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).limit(MAX_SOURCES + 1).collect()
@@ -121,11 +110,11 @@ def mix_sources(
         "of string, source_size long, target double, take long, ends array<long>",
     )
     buckets = max(1, sum(r.rows for r in totals) // BUCKET_ROWS)
-    placed = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id")).withColumn("bucket", F.pmod("place", F.lit(buckets)))
+    placed = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "mark")).withColumn("bucket", F.pmod("place", F.lit(buckets)))
     before = placed.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
     upto = W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     before = before.select(F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"), F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("skipped"))
-    inside = W.partitionBy("source", "bucket").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("source", "bucket").orderBy("place", "doc_id", "mark").rowsBetween(W.unboundedPreceding, -1)
     placed = placed.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(before, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
     start = F.col("start") + F.col("skipped")
@@ -140,22 +129,44 @@ def mix_sources(
         "target",
         taken.alias("taken"),
         F.when(taken > 0, F.size(F.filter("ends", lambda end: end <= start))).alias("shard"),
+        "mark",
     )
 
 
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document the mix takes.
+
+    Sources in code-point order (null last) take ``weights`` in turn, repeating
+    them. The mix holds ``total_share`` times the words of the corpus and uses
+    no document more than ``max_repeats`` times. ``options`` are those of ``_mix``.
+
+    Columns: doc_id, source, size (words; 0 for a null or blank text),
+    source_size, target (of the source), taken (words taken, repeats counted)
+    and shard (the first shard that uses the document, null if none does). One
+    row for each input row, repeated rows and null ids included; an empty
+    corpus gives no rows.
+    """
+    return _mix(docs, **options).drop("mark")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
     A document appears once for each time the mix starts on it, so up to
     ``max_repeats`` times; the one at which a source's quota ends is kept whole.
-    Documents without words are left out.
+    Documents without words are left out. Ids may be missing or repeated:
+    documents are told apart by id, source and text, and rows that agree in all
+    three share what the mix takes of them.
     """
-    times = free_name(docs, "times")
-    mark = free_name(docs, "mixed_id")
-    taken = mix_sources(docs, **options).where(F.col("taken") > 0)
-    # Repeated rows share an id and a size; the mean share of an id serves all of its rows.
-    uses = taken.groupBy(F.col("doc_id").alias(mark)).agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias(times))
-    return docs.join(uses, F.col("doc_id").eqNullSafe(F.col(mark))).withColumn(times, F.explode(F.array_repeat(F.lit(1), F.col(times)))).select(*docs.columns)
+    times, of_id, of_source, of_text = (free_name(docs, c) for c in ("times", "mixed_id", "mixed_source", "mixed_text"))
+    uses = (
+        _mix(docs, **options)
+        .groupBy(F.col("doc_id").alias(of_id), F.col("source").alias(of_source), F.col("mark").alias(of_text))
+        .agg(F.ceil(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias(times))
+        .where(F.col(times) > 0)
+    )
+    same = F.col("doc_id").eqNullSafe(F.col(of_id)) & F.col("source").eqNullSafe(F.col(of_source)) & (F.xxhash64("text") == F.col(of_text))
+    return docs.join(uses, same).withColumn(times, F.explode(F.array_repeat(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
