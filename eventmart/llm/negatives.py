@@ -21,11 +21,11 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from eventmart.llm.vectors import embeddings, matrix
+from eventmart.llm.vectors import matrix
 from eventmart.session import materialize
 
 POSITIVES, NEGATIVES = 5, 3
@@ -181,12 +181,7 @@ def mine_negatives(
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def embedding_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hard negatives for every fiftieth vector; components count as ``floor(256 * x)``.
-
-    Every seventh row is given the next label, as if it had been labelled wrongly.
-    """
-    rows = embeddings(spark, source_dir)
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row of ``embeddings`` (vec_id, label, embedding); components count as ``floor(256 * x)``."""
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    return mine_negatives(rows.select("vec_id", label.alias("label"), vector.alias("vector")), F.col("vec_id") % 50 == 0)
+    return mine_negatives(embeddings.select("vec_id", "label", vector.alias("vector")), F.col("vec_id") % 50 == 0)
