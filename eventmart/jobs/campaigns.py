@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.jobs import REPORT_RUN_TS, REPORT_USER
-from eventmart.jobs.common import flat_log, table
+from eventmart.jobs.common import event_log, flat_log, table
 from eventmart.jobs.orders import ORDER_LIFECYCLE_SQL
 from eventmart.jobs.sqlparts import kind as _kind
 from eventmart.jobs.sqlparts import week_start as _week
 from eventmart.operators import campaigns as ops
 from eventmart.operators.approx import approx_distinct
+from eventmart.operators.events import flat_events
+from eventmart.operators.identity import identity_clusters
 from eventmart.operators.orders import order_lifecycle
 from eventmart.plans import tenant
 from eventmart.session import run_dir
@@ -130,6 +132,12 @@ def tenant_slice_overwrite(
     )
 
 
+def campaign_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mailing list for the next campaign of each client and brand."""
+    log = event_log(spark, source_dir)
+    return ops.campaign_audience(_responses(spark, source_dir), identity_clusters(log), order_lifecycle(flat_events(log)))
+
+
 def campaign_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report measures of each campaign in every slice of the store, to follow it across weekly loads."""
     root = f"{run_dir(spark, 'campaign_report')}/email_campaign_historical"

@@ -12,7 +12,7 @@ from eventmart.operators.nested import event_envelope as _envelope
 from eventmart.operators.nested import flatten_struct as _flatten
 from eventmart.plans.warehouse import land_events, table_path
 from eventmart.session import run_dir
-from eventmart.sources.sinks import overwrite_parquet, write_partitioned
+from eventmart.sources.sinks import append_parquet, overwrite_parquet, write_partitioned
 from eventmart.functions.times import utc_date
 
 
@@ -80,6 +80,13 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.data_quality_profile(flat_log(spark, source_dir))
 
 
+def pseudonymous_event_export(spark: SparkSession, source_dir: str, secret: str = "change this secret") -> DataFrame:
+    """The event log for analysts, without names or real ids, written as a table of its own and read back."""
+    path = f"{run_dir(spark, 'export')}/events"
+    append_parquet(ops.pseudonymous_events(flat_log(spark, source_dir), secret), path)
+    return spark.read.parquet(path)
+
+
 # --- reference SQL -----------------------------------------------------------
 
 _FLAT_COLS = "id, aggregate_id, type, event_timestamp, received_at, birthdate, customer_id, name"

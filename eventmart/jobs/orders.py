@@ -123,6 +123,10 @@ def late_event_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.late_event_impact(flat_log(spark, source_dir))
 
 
+def fulfilment_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.fulfilment_probability(ops.order_lifecycle(flat_log(spark, source_dir)), REPORT_RUN_TS)
+
+
 # --- reference SQL -----------------------------------------------------------
 
 _COMPLETION_FROM = """SELECT min(event_timestamp) AS order_accepted_time, max(event_timestamp) AS order_fulfilled_time,
@@ -285,3 +289,19 @@ compared AS (
 SELECT day AS landing_date, sum(late_rows) AS late_rows, count(*) FILTER (WHERE others > 0 AND moved) AS changed_orders,
   count(*) FILTER (WHERE others = 0) AS added_orders, min(oldest) FILTER (WHERE others = 0 OR moved) AS oldest_event_time
 FROM compared GROUP BY day"""
+
+FULFILMENT_PROBABILITY_SQL = f"""WITH {LIFECYCLE_CTE},
+ends AS (
+  SELECT *, CASE WHEN fulfilled_at < cancelled_at OR cancelled_at IS NULL THEN fulfilled_at ELSE cancelled_at END AS ended
+  FROM lifecycle WHERE accepted_at < TIMESTAMP '2025-01-01'),
+spans AS (
+  SELECT (epoch_us(CASE WHEN ended < TIMESTAMP '2025-01-01' THEN ended ELSE TIMESTAMP '2025-01-01' END) - epoch_us(accepted_at)) // 3600000000 AS hour,
+    CASE WHEN ended < TIMESTAMP '2025-01-01' THEN CASE WHEN ended = cancelled_at THEN 'c' ELSE 'f' END END AS outcome
+  FROM ends WHERE ended IS NULL OR ended >= accepted_at),
+counts AS (
+  SELECT h.hour, count(*) AS at_risk, count(*) FILTER (WHERE s.hour = h.hour AND outcome = 'f') AS f,
+    count(*) FILTER (WHERE s.hour = h.hour AND outcome = 'c') AS c
+  FROM (SELECT DISTINCT hour FROM spans WHERE outcome IS NOT NULL) h JOIN spans s ON s.hour >= h.hour GROUP BY h.hour),
+steps AS (SELECT *, product(1 - (f + c) / at_risk) OVER (ORDER BY hour) AS p FROM counts),
+befores AS (SELECT *, coalesce(lag(p) OVER (ORDER BY hour), 1) AS b FROM steps)
+SELECT hour, at_risk, f, c, p, sum(f / at_risk * b) OVER (ORDER BY hour), sum(c / at_risk * b) OVER (ORDER BY hour) FROM befores"""

@@ -392,3 +392,41 @@ def customer_campaign_engagement(responses: DataFrame, lifecycle: DataFrame, att
         F.coalesce("_orders", F.lit(0)).alias("orders"),
         F.coalesce("_attributed", F.lit(0)).alias("attributed_orders"),
     )
+
+
+def campaign_audience(responses: DataFrame, clusters: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Per client and brand: recipients who may still be written to, with their latest contact, response and order.
+
+    Someone who unsubscribed is left out under every address that shares a
+    customer account with theirs. ``clusters`` says which accounts are one
+    person; comparing persons instead of accounts keeps the joins at one row for
+    each recipient and person.
+    """
+    brand, who = ["client", "brand"], ["client", "brand", "recipient_id"]
+    kind = F.col("kind")
+    rows = with_kind(responses)
+
+    def latest(*kinds: str) -> Column:
+        return F.max(F.when(kind.isin(*kinds), F.col("response_ts")))
+
+    recipients = rows.groupBy(*who).agg(
+        F.bool_or(kind == "sent").alias("_sent"),
+        F.coalesce(F.bool_or(kind.isin("unsubscribe", "unsubscribed")), F.lit(False)).alias("_left"),
+        latest("sent").alias("last_sent_at"),
+        latest("open", "click").alias("last_response_at"),
+    )
+    persons = clusters.select(F.col("customer_id").alias("account"), "cluster_id")
+
+    def with_person(df: DataFrame) -> DataFrame:
+        """Accounts that the event log does not know are persons of their own."""
+        return df.join(persons, "account", "left").withColumn("person", F.coalesce("cluster_id", "account")).drop("account", "cluster_id")
+
+    accounts = rows.select(*who, normalized_kind("customer_id").alias("account")).where(F.col("account") != "").distinct()
+    held = with_person(accounts).distinct()
+    unwilling = held.join(recipients.where(F.col("_left")), who, "left_semi").select(*brand, "person").distinct()
+    blocked = held.join(unwilling, [*brand, "person"], "left_semi").select(*who).distinct()
+    orders = lifecycle.groupBy(normalized_kind("customer_id").alias("account")).agg(F.max("accepted_at").alias("_at")).where(F.col("account") != "")
+    orders = with_person(orders).groupBy("person").agg(F.max("_at").alias("_at"))
+    ordered = held.join(orders, "person").groupBy(*who).agg(F.max("_at").alias("last_order_at"))
+    wanted = recipients.where(F.col("_sent") & ~F.col("_left")).join(blocked, who, "left_anti").join(ordered, who, "left")
+    return wanted.select(*who, "last_sent_at", "last_response_at", "last_order_at")

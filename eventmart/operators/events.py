@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.text import stripped
+from eventmart.functions.dates import valid_date
+from eventmart.functions.text import normalized_kind, stripped
 from eventmart.functions.times import parse_event_time, utc_date
 from eventmart.operators.nested import flatten_struct
 
@@ -190,3 +193,30 @@ def daily_order_activity(flat: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("aggregate_id").alias("orders"),
     )
+
+
+def keyed_hash(text: Column, secret: str) -> Column:
+    """HMAC-SHA256 of the text in hexadecimal digits: nobody can compute it without the secret."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
+
+
+def pseudonymous_events(flat: DataFrame, secret: str, least_customers: int = 10) -> DataFrame:
+    """The event log without names or real ids; equal ids have equal references in every column.
+
+    The year of birth is kept only where at least ``least_customers`` customers
+    of the log share it.
+    """
+    if not secret:
+        raise ValueError("references need a secret")
+    rows = flat.withColumn("_year", F.year(valid_date("birthdate")))
+    customer = normalized_kind("customer_id")
+    common = rows.where(F.col("_year").isNotNull()).groupBy("_year").agg(F.countDistinct(customer).alias("_n")).where(F.col("_n") >= least_customers)
+    # One row for each calendar year.
+    years = F.broadcast(common.select("_year", F.col("_year").alias("birth_year")))
+    refs = {"event_ref": "id", "entity_ref": "aggregate_id", "customer_ref": "customer_id"}
+    return rows.join(years, "_year", "left").select(
+        *[keyed_hash(normalized_kind(c), secret).alias(name) for name, c in refs.items()], "type", "event_timestamp", "birth_year"
+    )

@@ -85,6 +85,28 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "quarantined").select("line_id", "source_file", "line")
 
 
+#: Members of event lines beside the envelope and payload: column, path and type.
+FURTHER_MEMBERS = [
+    ("note", "$.note", "string"),
+    ("city", "$.data.address.city", "string"),
+    ("lat", "$.data.address.geo.lat", "double"),
+    ("lon", "$.data.address.geo.lon", "double"),
+    ("app_version", "$.meta.app.version", "string"),
+    ("channel", "$.meta.app.channel", "string"),
+]
+
+
+def with_further_members(parsed: DataFrame, members: list[tuple[str, str, str]] = FURTHER_MEMBERS) -> DataFrame:
+    """Parsed lines with more members of their JSON text; NULL where one is missing or of another type."""
+    v = F.try_parse_json(stripped("line"))
+
+    def member(path: str, kind: str) -> Column:
+        wanted = "string" if kind == "string" else "number"
+        return F.when(_json_type(_member(v, path)) == wanted, F.variant_get(v, path, kind))
+
+    return parsed.select("*", *[member(path, kind).alias(name) for name, path, kind in members])
+
+
 def recovered_events(quarantined: DataFrame) -> DataFrame:
     """Flat events from quarantined lines whose payload is a list of customer arrays, one for each array.
 

@@ -396,3 +396,33 @@ def late_event_impact(flat: DataFrame, threshold_seconds: int = 3600) -> DataFra
         F.count_if(added).alias("added_orders"),
         F.min(F.when(changed | added, F.col("late_low"))).alias("oldest_event_time"),
     )
+
+
+def fulfilment_probability(lifecycle: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Chance that an order is open, fulfilled or cancelled after each hour since it was accepted.
+
+    Orders still open at ``as_of`` count as at risk for as long as they were
+    observed, so recent orders do not make fulfilment look slow. Orders are first
+    counted by hour; the running products are over hours.
+    """
+    ref = as_timestamp(as_of)
+    end = F.least("fulfilled_at", "cancelled_at")
+    ended = end.isNotNull() & (end < ref)
+    outcome = F.when(ended, F.when(end == F.col("cancelled_at"), F.lit("cancelled")).otherwise(F.lit("fulfilled")))
+    hours = F.floor(micros_between(F.col("accepted_at"), F.when(ended, end).otherwise(ref)) / (3600 * MICROS_PER_SECOND))
+    counts = (
+        lifecycle.where((F.col("accepted_at") < ref) & (end.isNull() | (end >= F.col("accepted_at"))))
+        .select(hours.alias("hour"), outcome.alias("outcome"))
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col("outcome") == k).alias(k) for k in ("fulfilled", "cancelled")])
+    )
+    later = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = counts.withColumn("at_risk", F.sum("orders").over(later)).where(F.col("fulfilled") + F.col("cancelled") > 0)
+    by_hour = Window.orderBy("hour")
+    so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("p_open", F.product(1 - (F.col("fulfilled") + F.col("cancelled")) / F.col("at_risk")).over(so_far))
+    before = F.coalesce(F.lag("p_open").over(by_hour), F.lit(1.0))
+    rows = rows.withColumns({f"_{k}": F.col(k) / F.col("at_risk") * before for k in ("fulfilled", "cancelled")})
+    return rows.select(
+        "hour", "at_risk", "fulfilled", "cancelled", "p_open", F.sum("_fulfilled").over(so_far).alias("p_fulfilled"), F.sum("_cancelled").over(so_far).alias("p_cancelled")
+    )

@@ -98,3 +98,28 @@ def with_merged_accounts(flat: DataFrame, accounts: DataFrame) -> DataFrame:
 def merge_accounts(spark: SparkSession, root: str, accounts: DataFrame, as_of=None, run_ts=None, user: str = "etl") -> None:
     """Give every person in ``accounts`` one id throughout the warehouse under ``root``."""
     correct_events(spark, root, lambda flat: with_merged_accounts(flat, accounts), as_of, run_ts, user)
+
+
+def repair_tables(spark: SparkSession, root: str, as_of=None, run_ts=None, user: str = "etl") -> DataFrame:
+    """Compare dimension and facts with the raw zone, and rebuild those that doubled or lost rows.
+
+    Returns table_name, missing_rows, surplus_rows (both before the repair) and
+    row_count (after it). Rows are compared on all but their audit columns.
+    Sound tables are left alone; the summaries are rebuilt in any case.
+    """
+    as_of, run_ts = fixed_clock(as_of, run_ts)
+    report = []
+    for table, wanted in event_tables(spark.read.parquet(table_path(root, "raw_nested_df")), as_of, run_ts, user).items():
+        path = table_path(root, table)
+        columns = [c for c in wanted.columns if not c.startswith("etl_")]
+        balance = wanted.select(*columns, F.lit(-1).alias("_n"))
+        if path_exists(spark, path):
+            balance = balance.unionByName(spark.read.parquet(path).select(*columns, F.lit(1).alias("_n")))
+        # Equal rows are summed up before they are shuffled, so common ones cost no more than others.
+        off = balance.groupBy(*columns).agg(F.sum("_n").alias("_n"))
+        missing, surplus = off.agg(*[F.coalesce(F.sum(F.greatest(s * F.col("_n"), F.lit(0))), F.lit(0)) for s in (-1, 1)]).first()
+        if missing or surplus:
+            overwrite_parquet(wanted, path)
+        report.append((table, missing, surplus, spark.read.parquet(path).count()))
+    write_summaries(spark, root, DEFAULT_TABLES, as_of)
+    return spark.createDataFrame(report, "table_name string, missing_rows long, surplus_rows long, row_count long")

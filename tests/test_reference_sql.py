@@ -75,6 +75,7 @@ CASES = [
     (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL, False),
     (warehouse.customer_erasure, warehouse.CUSTOMER_ERASURE_SQL, False),
     (warehouse.warehouse_incremental_refresh, warehouse.WAREHOUSE_INCREMENTAL_REFRESH_SQL, False),
+    (orders.fulfilment_probability, orders.FULFILMENT_PROBABILITY_SQL, False),
     (warehouse.warehouse_sql, warehouse.WAREHOUSE_SQL_SQL, False),
     (warehouse.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL, False),
     (warehouse.batch_landing, warehouse.BATCH_LANDING_SQL, False),
