@@ -115,10 +115,14 @@ def replace_slice(df: DataFrame, root: str, keys: dict[str, str]) -> None:
 def replace_slices(df: DataFrame, root: str, keys: list[str], slices: DataFrame) -> None:
     """Overwrite the partitions named in ``slices``; those without rows in ``df`` are left empty.
 
-    Partitions that are not named stay as they are. ``df`` is written once
-    first, so it should be small beside the data it was computed from.
+    Partitions that are not named stay as they are. Unless the store is new,
+    ``df`` is written once first, so it should be small beside the data it was
+    computed from.
     """
     spark = df.sparkSession
+    if not path_exists(spark, root):
+        write_partitioned(df, root, keys)
+        return
     rows = materialize(df, "slices")
     write_partitioned(rows, root, keys)
     for key in slices.select(*keys).distinct().join(rows, keys, "left_anti").collect():
