@@ -21,10 +21,8 @@ from the whole raw zone, so late events reach them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
@@ -68,11 +66,9 @@ def fixed_clock(as_of=None, run_ts=None) -> tuple[dt.date | str, dt.datetime | s
     return (as_of if as_of is not None else now.date(), run_ts if run_ts is not None else now)
 
 
-def counted_write(rows: DataFrame, write: Callable[[DataFrame, str], None], path: str) -> int:
-    """Write ``rows`` and count them on the way, without reading them again."""
-    seen = Observation()
-    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    return seen.get["rows"]
+def rows_held(spark: SparkSession, path: str) -> int:
+    """Rows of a table, from the footers of its files; 0 before its first load."""
+    return spark.read.parquet(path).count() if path_exists(spark, path) else 0
 
 
 def event_tables(flat: DataFrame, as_of, run_ts, user: str) -> dict[str, DataFrame]:
@@ -84,24 +80,22 @@ def event_tables(flat: DataFrame, as_of, run_ts, user: str) -> dict[str, DataFra
     }
 
 
-def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of, flat: DataFrame | None = None) -> dict[str, int]:
-    """Rebuild the summaries named in ``tables`` from the whole flat log; returns the rows written to each.
+def write_summaries(spark: SparkSession, root: str, tables: list[str], as_of, flat: DataFrame | None = None) -> None:
+    """Rebuild the summaries named in ``tables`` from the whole flat log.
 
     The flat log is the raw zone under ``root`` unless ``flat`` is given.
     """
     raw = flat if flat is not None else spark.read.parquet(table_path(root, "raw_nested_df"))
-    written = {}
     order_tables = [t for t in ("order_specific_time_summary", "time_to_fulfil_order_summary") if t in tables]
     if order_tables:
         # Computed once; the second table is a copy of the first, read back
         # from the small summary instead of the whole raw zone.
         first = table_path(root, order_tables[0])
-        written[order_tables[0]] = counted_write(order_completion(raw), overwrite_parquet, first)
+        overwrite_parquet(order_completion(raw), first)
         for other in order_tables[1:]:
-            written[other] = counted_write(spark.read.parquet(first).orderBy("aggregate_id"), overwrite_parquet, table_path(root, other))
+            overwrite_parquet(spark.read.parquet(first).orderBy("aggregate_id"), table_path(root, other))
     if "probability_summary" in tables:
-        written["probability_summary"] = counted_write(cancellations_by_age(raw, as_of), overwrite_parquet, table_path(root, "probability_summary"))
-    return written
+        overwrite_parquet(cancellations_by_age(raw, as_of), table_path(root, "probability_summary"))
 
 
 def refresh(
@@ -130,8 +124,11 @@ def refresh(
     flat = flat_events(batch)
     # The raw zone is always landed: the summaries are rebuilt from it.
     appended = {"raw_nested_df": flat, **event_tables(flat, as_of, run_ts, user)}
-    written = {t: counted_write(rows, append_parquet, table_path(root, t)) for t, rows in appended.items() if t in ["raw_nested_df", *tables]}
-    written |= write_summaries(spark, root, tables, as_of)
+    before = {t: rows_held(spark, table_path(root, t)) for t in appended}
+    for table, rows in appended.items():
+        if table in ("raw_nested_df", *tables):
+            append_parquet(rows, table_path(root, table))
+    write_summaries(spark, root, tables, as_of)
     # Counted now, since the next run changes the tables.
-    report = [(t, written[t], spark.read.parquet(table_path(root, t)).count()) for t in tables]
-    return spark.createDataFrame(report, "table_name string, rows_written long, row_count long")
+    held = {t: rows_held(spark, table_path(root, t)) for t in tables}
+    return spark.createDataFrame([(t, n - before.get(t, 0), n) for t, n in held.items()], "table_name string, rows_written long, row_count long")
