@@ -25,15 +25,27 @@ def order_completion(flat: DataFrame) -> DataFrame:
     seconds. Seconds are the difference of whole epoch seconds; minutes and
     hours are whole totals, not remainders. Rows are sorted by order id.
     """
-    spans = (
+    return completion_columns(completion_spans(flat)).orderBy("aggregate_id")
+
+
+def completion_spans(flat: DataFrame, *parts: str) -> DataFrame:
+    """Earliest and latest accepted-or-fulfilled event of each order, within each value of the columns ``parts``."""
+    return (
         flat.where(F.col("type").isin(*COMPLETION_TYPES))
-        .groupBy("aggregate_id")
+        .groupBy(*parts, "aggregate_id")
         .agg(
             F.min("event_timestamp").alias("order_accepted_time"),
             F.max("event_timestamp").alias("order_fulfilled_time"),
         )
     )
-    return completion_columns(spans).orderBy("aggregate_id")
+
+
+def completion_from_spans(spans: DataFrame) -> DataFrame:
+    """``order_completion`` from the spans of separate parts of the events."""
+    whole = spans.groupBy("aggregate_id").agg(
+        F.min("order_accepted_time").alias("order_accepted_time"), F.max("order_fulfilled_time").alias("order_fulfilled_time")
+    )
+    return completion_columns(whole).orderBy("aggregate_id")
 
 
 def completion_columns(spans: DataFrame) -> DataFrame:
@@ -60,6 +72,18 @@ def cancellations_by_age(flat: DataFrame, as_of: dt.date | str | Column | None =
     return cancelled.groupBy(age.alias("age_in_year")).agg(F.count(F.lit(1)).alias("cancelled_count"))
 
 
+def cancellations_by_birthdate(flat: DataFrame, *parts: str) -> DataFrame:
+    """Cancellation events per birthdate (NULL if not valid), within each value of the columns ``parts``."""
+    cancelled = flat.where(F.col("type") == "order_cancelled")
+    return cancelled.groupBy(*parts, valid_date("birthdate").alias("born_on")).agg(F.count(F.lit(1)).alias("cancelled_count"))
+
+
+def cancellations_by_age_from_counts(counts: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
+    """``cancellations_by_age`` from counts per birthdate, which hold for any ``as_of``."""
+    age = age_years(F.col("born_on"), as_of)
+    return counts.groupBy(age.alias("age_in_year")).agg(F.sum("cancelled_count").alias("cancelled_count"))
+
+
 def cancellations_by_age_at_event(flat: DataFrame) -> DataFrame:
     """Cancellation events per age in whole years on the day of the cancellation."""
     cancelled = flat.where(F.col("type") == "order_cancelled")

@@ -8,6 +8,11 @@ version holds each day. Readers see only what the log names, so:
   those days again;
 * a day that is sent again, or has grown since, replaces its earlier rows;
 * compaction swaps all its days in one step, and later days stay visible.
+
+Beside the raw zone each day leaves its share of the summaries: the span of each
+order and the cancellations per birthdate, as far as that day's events tell.
+The summaries are rebuilt from these shares, so a run reads its own day's events
+but never the raw zone, and a day that is sent again takes its old share away.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +29,31 @@ from pyspark.sql import functions as F
 from eventmart.functions.times import utc_date
 from eventmart.operators.customers import aggregate_id_fact, customer_demographic, id_fact
 from eventmart.operators.events import flat_events
-from eventmart.plans.warehouse import fixed_clock, table_path, write_summaries
+from eventmart.operators.orders import (
+    cancellations_by_age_from_counts,
+    cancellations_by_birthdate,
+    completion_from_spans,
+    completion_spans,
+)
+from eventmart.plans.warehouse import TABLE_FOLDERS, fixed_clock, table_path
 from eventmart.session import path_exists
-from eventmart.sources.sinks import append_parquet
+from eventmart.sources.sinks import append_parquet, overwrite_parquet
 
 COMMIT_LOG = "_commits"
 COMMIT_SCHEMA = "table_name string, landing_date date, version string, row_count long, committed_at timestamp"
 RAW_ZONE = "raw_nested_df"
 ROWS_PER_FILE = 2_000_000
 BATCH_TABLES = (RAW_ZONE, "customer_demographic", "aggregate_id_fl_fact", "id_fl_fact")
+ORDER_SPANS, CANCELLATIONS = "order_spans", "cancellations"
+#: Shares of the summaries, kept for every day of the raw zone.
+DAILY_SHARES = {
+    ORDER_SPANS: lambda flat: completion_spans(flat, "landing_date"),
+    CANCELLATIONS: lambda flat: cancellations_by_birthdate(flat, "landing_date"),
+}
+
+
+def _path(root: str, table: str) -> str:
+    return table_path(root, table) if table in TABLE_FOLDERS else f"{root.rstrip('/')}/daily/{table}"
 
 
 def with_landing_date(flat: DataFrame) -> DataFrame:
@@ -51,7 +73,7 @@ def live_batches(spark: SparkSession, root: str, table: str = RAW_ZONE) -> DataF
     return log.where(F.col("table_name") == table).groupBy("landing_date").agg(last).select("landing_date", "last.*")
 
 
-def commit(spark: SparkSession, root: str, tables: tuple[str, ...], version: str, sizes: dict[dt.date, int]) -> None:
+def commit(spark: SparkSession, root: str, tables: Iterable[str], version: str, sizes: dict[dt.date, int]) -> None:
     """Make ``version`` the one that readers see for these days, in a single file."""
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(t, day, version, n, now) for t in tables for day, n in sizes.items()]
@@ -69,7 +91,9 @@ def read_landed(spark: SparkSession, root: str, table: str = RAW_ZONE, pending:
         new = spark.createDataFrame([(version, day) for day in days], live.schema)
         live = live.join(new, "landing_date", "left_anti").select(*live.columns).unionByName(new)
     versions = [r.version for r in live.select("version").distinct().collect()]
-    rows = spark.read.parquet(table_path(root, table)).where(F.col("version").isin(versions))
+    path = _path(root, table)
+    # Only live versions are listed, however many older ones the folder holds.
+    rows = spark.read.option("basePath", path).parquet(*[f"{path}/version={v}" for v in versions])
     # One row per calendar day: small at any size of the table.
     return rows.join(F.broadcast(live), ["version", "landing_date"], "left_semi").drop("version")
 
@@ -85,9 +109,43 @@ def write_batches(flat_dated: DataFrame, sizes: dict[dt.date, int], root: str, t
     version = f"v-{uuid.uuid4().hex}"
     for table in tables:
         _write_version(builders[table](flat_dated), table_path(root, table), version, sizes)
+    if RAW_ZONE in tables:
+        write_shares(flat_dated, root, version)
     return version
 
 
+def write_shares(flat_dated: DataFrame, root: str, version: str) -> None:
+    """Write what each day in ``flat_dated`` adds to the summaries.
+
+    These rows are few, so the days of a version share files.
+    """
+    for table, share in DAILY_SHARES.items():
+        append_parquet(share(flat_dated), f"{_path(root, table)}/version={version}")
+
+
+def with_shares(tables: tuple[str, ...]) -> tuple[str, ...]:
+    """The tables to commit after ``write_batches`` wrote ``tables``."""
+    return (*tables, *DAILY_SHARES) if RAW_ZONE in tables else tables
+
+
+def _add_missing_shares(spark: SparkSession, root: str) -> None:
+    """Give days of the raw zone that have no shares theirs, as in a raw zone that was filled by other means."""
+    days = live_batches(spark, root)
+    held = live_batches(spark, root, CANCELLATIONS).select("landing_date")
+    sizes = {r.landing_date: r.row_count for r in days.join(held, "landing_date", "left_anti").collect()}
+    if sizes:
+        version = f"v-{uuid.uuid4().hex}"
+        write_shares(read_landed(spark, root).where(F.col("landing_date").isin(list(sizes))), root, version)
+        commit(spark, root, DAILY_SHARES, version, sizes)
+
+
+def rebuild_summaries(spark: SparkSession, root: str, as_of, pending: tuple[str, list[dt.date]] | None = None) -> None:
+    """Write the order and cancellation summaries over all landed days, ``pending`` ones included."""
+    spans, counts = (read_landed(spark, root, table, pending) for table in (ORDER_SPANS, CANCELLATIONS))
+    overwrite_parquet(completion_from_spans(spans), table_path(root, "order_specific_time_summary"))
+    overwrite_parquet(cancellations_by_age_from_counts(counts, as_of), table_path(root, "probability_summary"))
+
+
 def _write_version(rows: DataFrame, path: str, version: str, sizes: dict[dt.date, int]) -> None:
     """Write days side by side, each in as many parts as the largest of them needs."""
     parts = math.ceil(max(sizes.values()) / ROWS_PER_FILE)
@@ -112,8 +170,8 @@ def land_pending_batches(
 
     ``nested`` holds whole days as far as they have arrived. Days are landed in
     date order, ``days_per_run`` in each run (a long backlog is cheaper to catch
-    up with in larger runs). A run writes its days, rebuilds the summaries and
-    then commits. ``stop_after_runs`` ends the job early. Returns the days of each run.
+    up with in larger runs). A run writes its days, rebuilds the summaries from
+    each day's share of them and then commits. ``stop_after_runs`` ends the job early. Returns the days of each run.
     """
     as_of, run_ts = fixed_clock(as_of, run_ts)
     flat = with_landing_date(flat_events(nested)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -122,12 +180,12 @@ def land_pending_batches(
         sizes = {day: n for day, n in batch_sizes(flat).items() if n > done.get(day, 0)}
         pending = list(sizes)
         groups = [pending[i : i + days_per_run] for i in range(0, len(pending), days_per_run)]
+        _add_missing_shares(spark, root)
         for days in groups[:stop_after_runs]:
             batch = flat.where(F.col("landing_date").isin(days))
             version = write_batches(batch, {day: sizes[day] for day in days}, root, tables, as_of, run_ts, user)
-            raw = read_landed(spark, root, pending=(version, days))
-            write_summaries(spark, root, ["order_specific_time_summary", "probability_summary"], as_of, raw)
-            commit(spark, root, tables, version, {day: sizes[day] for day in days})
+            rebuild_summaries(spark, root, as_of, (version, days))
+            commit(spark, root, with_shares(tables), version, {day: sizes[day] for day in days})
         return groups
     finally:
         flat.unpersist()
@@ -139,7 +197,7 @@ def resend_batches(spark: SparkSession, nested: DataFrame, root: str, tables: tu
     flat = with_landing_date(flat_events(nested))
     sizes = batch_sizes(flat)
     if sizes:
-        commit(spark, root, tables, write_batches(flat, sizes, root, tables, as_of, run_ts, user), sizes)
+        commit(spark, root, with_shares(tables), write_batches(flat, sizes, root, tables, as_of, run_ts, user), sizes)
 
 
 def compact_raw_zone(spark: SparkSession, root: str) -> None:

@@ -12,7 +12,7 @@ from eventmart.jobs import campaigns, customers
 from eventmart.jobs.common import event_log
 from eventmart.operators.events import flat_events
 from eventmart.operators.models import cancellation_propensity
-from eventmart.operators.orders import order_completion
+from eventmart.operators.orders import cancellations_by_age, order_completion
 from eventmart.operators.ordered import with_last_marked, with_previous, with_running_totals
 from eventmart.plans import batches, tenant
 from eventmart.plans.upserts import read_customer_dimension, upsert_customer_dimension
@@ -140,6 +140,12 @@ def few_days(log):
     return log.where("received_at >= '2024-03-04' and received_at < '2024-03-08'")
 
 
+def assert_summaries(spark, root, flat):
+    orders, ages = (spark.read.parquet(table_path(root, t)) for t in ("order_specific_time_summary", "probability_summary"))
+    assert_same_rows(orders.collect(), order_completion(flat).collect(), ordered=True)
+    assert_same_rows(ages.collect(), cancellations_by_age(flat, CLOCK["as_of"]).collect())
+
+
 def test_days_land_once_each_whatever_stops_or_arrives_late(spark, tiny):
     root = run_dir(spark, "landing-law")
     log = few_days(event_log(spark, tiny))
@@ -160,12 +166,17 @@ def test_days_land_once_each_whatever_stops_or_arrives_late(spark, tiny):
     for table in batches.BATCH_TABLES:
         assert batches.read_landed(spark, root, table).count() == log.count()
     assert_same_rows(batches.read_landed(spark, root).select(*flat.columns).collect(), flat.collect())
-    summary = spark.read.parquet(table_path(root, "order_specific_time_summary"))
-    assert_same_rows(summary.collect(), order_completion(flat).collect())
+    assert_summaries(spark, root, flat)
 
     batches.resend_batches(spark, log.where("received_at >= '2024-03-07'"), root, ("id_fl_fact",), **CLOCK)
     assert batches.read_landed(spark, root, "id_fl_fact").count() == log.count()
 
+    # A day that is sent again with fewer events takes its old share of the summaries away.
+    less = log.where("received_at < '2024-03-06' or received_at >= '2024-03-06 18:00:00'")
+    batches.resend_batches(spark, less.where("received_at >= '2024-03-06' and received_at < '2024-03-07'"), root, batches.BATCH_TABLES, **CLOCK)
+    batches.rebuild_summaries(spark, root, CLOCK["as_of"])
+    assert_summaries(spark, root, flat_events(less))
+
 
 def test_compaction_keeps_rows_and_later_landings_stay_visible(spark, tiny):
     root = run_dir(spark, "compaction-law")
@@ -183,3 +194,4 @@ def test_compaction_keeps_rows_and_later_landings_stay_visible(spark, tiny):
 
     batches.land_pending_batches(spark, log, root, **CLOCK)
     assert batches.read_landed(spark, root).count() == log.count() > early.count()
+    assert_summaries(spark, root, flat_events(log))
