@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.vectors import FOUND, best_in_block, distinct_vectors, embeddings, matrix, merge_found, search_block, usable
+from eventmart.llm.vectors import FOUND, SLICE_QUERIES, best_in_block, distinct_vectors, embeddings, matrix, merge_found, search_block, usable
 from eventmart.session import materialize
 
 CURVES, DIMENSIONS, BITS = 2, 8, 7
@@ -119,30 +119,54 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL
     queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct()
     queries = materialize(queries.mapInPandas(keyed(True, ["query_id", "vector"]), "query_id long, vector array<double>, keys array<long>"), "hilbert-queries")
     reach = window_for(data, queries, block_of, blocks, k, recall)
+    slices = slices_for(queries, block_of, blocks, reach)
 
     def to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             if len(x):
                 own = block_of(x.pop("keys"))
                 for c in range(CURVES):
-                    yield x.assign(curve=c, block=own[:, c])
+                    copies = slices[c, own[:, c]]
+                    for n in range(copies.max()):
+                        yield x[copies > n].assign(curve=c, block=own[copies > n, c], slice=n)
 
     def to_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             if len(x):
                 own = block_of(x.pop("keys"))
+                # Ids of queries may share factors, so they are mixed first.
+                mixed = x["query_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+                mixed = mixed.astype(np.int64)
                 for c in range(CURVES):
                     for step in range(-reach, reach + 1):
                         at = own[:, c] + step
                         real = (at >= 0) & (at < blocks)
-                        yield x[real].assign(to_curve=c, to_block=at[real])
+                        yield x[real].assign(to_curve=c, to_block=at[real], to_slice=mixed[real] % slices[c, at[real]])
 
-    sent = queries.mapInPandas(to_windows, "query_id long, vector array<double>, to_curve int, to_block int")
-    dealt = data.mapInPandas(to_blocks, "vector array<double>, ids array<long>, curve int, block int")
-    found = sent.groupBy("to_curve", "to_block").cogroup(dealt.groupBy("curve", "block")).applyInPandas(lambda key, a, b: search_block(key, a, b, k), FOUND)
+    sent = queries.mapInPandas(to_windows, "query_id long, vector array<double>, to_curve int, to_block int, to_slice int")
+    dealt = data.mapInPandas(to_blocks, "vector array<double>, ids array<long>, curve int, block int, slice int")
+    found = sent.groupBy("to_curve", "to_block", "to_slice").cogroup(dealt.groupBy("curve", "block", "slice")).applyInPandas(lambda key, a, b: search_block(key, a, b, k), FOUND)
     return merge_found(found, k, -F.col("hit.low"))
 
 
+def slices_for(queries: DataFrame, block_of, blocks: int, reach: int) -> np.ndarray:
+    """Slices into which the queries that search each block are dealt, by curve and block; 0 where none comes."""
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for x in batches:
+            if len(x):
+                own = block_of(x["keys"])
+                for c in range(CURVES):
+                    block, n = np.unique(own[:, c], return_counts=True)
+                    yield pd.DataFrame({"curve": c, "block": block, "n": n})
+
+    held = np.zeros((CURVES, blocks + 2 * reach + 1), np.int64)
+    for r in queries.select("keys").mapInPandas(placed, "curve int, block int, n long").groupBy("curve", "block").agg(F.sum("n").alias("n")).collect():
+        held[r.curve, r.block + reach + 1] = r.n
+    sums = held.cumsum(axis=1)
+    return -(-(sums[:, 2 * reach + 1 :] - sums[:, :blocks]) // SLICE_QUERIES)
+
+
 def window_for(data: DataFrame, queries: DataFrame, block_of, blocks: int, k: int, recall: float) -> int:
     """Blocks on either side that would have found ``recall`` of a query sample's exact neighbours."""
     some = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE_QUERIES).toPandas()

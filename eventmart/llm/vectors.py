@@ -12,6 +12,8 @@ from pyspark.sql.window import Window as W
 
 FOUND = "query_id long, found array<struct<low:double,vec_id:long>>"
 ROWS = 256
+#: Queries that meet a block of vectors in one task; more are dealt into slices, each with its copy of the block.
+SLICE_QUERIES = 16_384
 
 
 def embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ exact. How much is left out depends on how clustered the vectors are.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.vectors import FOUND, distinct_vectors, embeddings, matrix, merge_found, search_block, usable
+from eventmart.llm.vectors import FOUND, SLICE_QUERIES, distinct_vectors, embeddings, matrix, merge_found, search_block, usable
 from eventmart.session import materialize
 
 GROUP_ROWS, MAX_PIVOTS = 4_096, 512
@@ -76,17 +77,23 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     # At most MAX_PIVOTS rows each.
     held = {r.cell: (r.far, r.n, r.rows) for r in data.groupBy("cell").agg(F.max("far").alias("far"), F.sum(F.size("ids")).alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
-    asked = {r.cell: r.far for r in queries.groupBy("cell").agg(F.max("far").alias("far")).collect()}
-    plan = visits(pivots, {g: x[:2] for g, x in held.items()}, asked, k)
-    # Large groups are searched in parts.
-    parts = {g: -(-rows // (2 * GROUP_ROWS)) for g, (_, _, rows) in held.items()}
-    routes = [(q, g, part) for q, groups in plan.items() for g in groups for part in range(parts[g])]
+    asked = {r.cell: (r.far, r.n) for r in queries.groupBy("cell").agg(F.max("far").alias("far"), F.count(F.lit(1)).alias("n")).collect()}
+    plan = visits(pivots, {g: x[:2] for g, x in held.items()}, {q: far for q, (far, _) in asked.items()}, k)
+    # Large groups are searched in parts, and many visitors in slices.
+    visitors = Counter()
+    for q, groups in plan.items():
+        visitors.update(dict.fromkeys(groups, asked[q][1]))
+    sizes = {g: (-(-rows // (2 * GROUP_ROWS)), -(-visitors[g] // SLICE_QUERIES)) for g, (_, _, rows) in held.items() if visitors[g]}
     spark = vectors.sparkSession
-    routes = spark.createDataFrame(pd.DataFrame(routes, columns=["from_cell", "to_cell", "part"]), "from_cell int, to_cell int, part int")
-    sizes = spark.createDataFrame(pd.DataFrame(parts.items(), columns=["in_cell", "parts"]), "in_cell int, parts int")
-    sent = queries.join(F.broadcast(routes), F.col("cell") == F.col("from_cell")).select("to_cell", "part", "query_id", "vector")
-    dealt = data.join(F.broadcast(sizes), F.col("cell") == F.col("in_cell")).select("cell", F.pmod(F.xxhash64("vector"), "parts").cast("int").alias("of_part"), "ids", "vector")
-    found = sent.groupBy("to_cell", "part").cogroup(dealt.groupBy("cell", "of_part")).applyInPandas(lambda key, a, b: search_block(key, a, b, k), FOUND)
+    # At most a row for each pair of pivots, whatever the number of parts.
+    routes = [(q, g, *sizes[g]) for q, groups in plan.items() for g in groups]
+    routes = spark.createDataFrame(pd.DataFrame(routes, columns=["from_cell", "to_cell", "parts", "slices"]), "from_cell int, to_cell int, parts int, slices int")
+    sizes = spark.createDataFrame(pd.DataFrame([(g, *n) for g, n in sizes.items()], columns=["in_cell", "parts", "slices"]), "in_cell int, parts int, slices int")
+    each_part, each_slice = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("parts", "slices"))
+    own_slice, own_part = (F.pmod(F.xxhash64(c), n).cast("int") for c, n in (("query_id", "slices"), ("vector", "parts")))
+    sent = queries.join(F.broadcast(routes), F.col("cell") == F.col("from_cell")).select("to_cell", each_part.alias("part"), own_slice.alias("slice"), "query_id", "vector")
+    dealt = data.join(F.broadcast(sizes), F.col("cell") == F.col("in_cell")).select("cell", own_part.alias("of_part"), each_slice.alias("of_slice"), "ids", "vector")
+    found = sent.groupBy("to_cell", "part", "slice").cogroup(dealt.groupBy("cell", "of_part", "of_slice")).applyInPandas(lambda key, a, b: search_block(key, a, b, k), FOUND)
     return merge_found(found, k, -F.col("hit.low"))
 
 

@@ -30,8 +30,11 @@ def _best(data, i, k):
     return np.lexsort((np.arange(len(data)), -score))[:k].tolist()
 
 
+@pytest.mark.parametrize("slice_queries", [16_384, 7])
 @pytest.mark.parametrize("search", ["voronoi", "hilbert"])
-def test_search(spark, table, search, monkeypatch):
+def test_search(spark, table, search, slice_queries, monkeypatch):
+    for module in (voronoi, hilbert):
+        monkeypatch.setattr(module, "SLICE_QUERIES", slice_queries)
     monkeypatch.setattr(voronoi, "GROUP_ROWS", 60)
     monkeypatch.setattr(hilbert, "BLOCK_ROWS", 60)
     run = voronoi.exact_top_k if search == "voronoi" else hilbert.nearest
