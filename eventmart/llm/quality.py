@@ -6,12 +6,19 @@ filter responds in it, the strongest and the mean chunk are kept for each
 filter, and one output unit turns them into a probability. Nothing but the text
 is an input.
 
+The filters learn from a few chunks of each text in a bounded sample of labelled
+rows. The output unit is then fitted to what the finished filters find in the
+whole texts of that sample, so that it knows how strong the strongest of many
+chunks tends to be. Both are cut or computed where the texts are; texts never
+leave the executors.
+
 Filters of width ``WIDTH`` over one-hot bytes are tables with one row for each
 byte value and place, so a convolution is a sum of table rows.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.common import documents, free_name
+from eventmart.session import materialize
 
 FILTERS, WIDTH, STEP = 8, 4, 128
 SAMPLE_ROWS, SAMPLE_CHUNKS, EPOCHS = 2_500, 6, 10
 THRESHOLD = 0.3
 FOLDS = 5
 BLOCK = STEP << 11
+CHUNK_BYTES = 2 * STEP + WIDTH - 1
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -63,11 +72,19 @@ def pair_tables(model: dict[str, np.ndarray]) -> list[np.ndarray]:
     return [(b[:, None] + a[None]).reshape(1 << 16, -1) for a, b in ((one + model["bias"], two), (three, four))]
 
 
-def score_text(text: str | None, model: dict[str, np.ndarray], pairs: list[np.ndarray]) -> float:
-    """Probability that the text is of good quality; null counts as empty."""
+def pooled_features(text: str | None, pairs: list[np.ndarray]) -> np.ndarray:
+    """Each filter's response in its strongest chunk of the whole text and its mean response; null counts as empty."""
     chunks = chunk_features(_bytes(text), pairs)
-    pooled = np.concatenate([chunks.max(axis=0), chunks.mean(axis=0)])
-    return float(1 / (1 + np.exp(-np.clip(pooled @ model["out"] + model["base"][0], -30, 30))))
+    return np.concatenate([chunks.max(axis=0), chunks.mean(axis=0)])
+
+
+def _probability(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def score_text(text: str | None, model: dict[str, np.ndarray], pairs: list[np.ndarray]) -> float:
+    """Probability that the text is of good quality."""
+    return float(_probability(pooled_features(text, pairs) @ model["out"] + model["base"][0]))
 
 
 def _responses(data: np.ndarray, tables: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -78,18 +95,19 @@ def _responses(data: np.ndarray, tables: np.ndarray, bias: np.ndarray) -> np.nda
     return np.maximum(out, 0, out=out)
 
 
-def train(texts: list[str], good: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
-    """Fit the network by Adam on up to ``SAMPLE_CHUNKS`` random chunks of each text."""
+def some_chunks(text: str | None) -> list[bytes]:
+    """``SAMPLE_CHUNKS`` random chunks from anywhere in the text, the same ones in each run."""
+    raw = _bytes(text)
+    chunks = max(1, -(-(len(raw) - WIDTH + 1) // STEP) - 1)
+    chosen = np.random.default_rng(zlib.crc32(raw)).choice(chunks, SAMPLE_CHUNKS, replace=chunks < SAMPLE_CHUNKS)
+    return [raw[a : a + CHUNK_BYTES].tobytes() for a in STEP * chosen]
+
+
+def train_filters(texts: list[list[bytes]], good: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
+    """Fit the network by Adam on ``some_chunks`` of each text."""
     rng = np.random.default_rng(seed)
-    length = 2 * STEP + WIDTH - 1
-    data = np.zeros((len(texts), SAMPLE_CHUNKS, length), np.uint8)
-    size = np.zeros((len(texts), SAMPLE_CHUNKS), np.int64)
-    for i, text in enumerate(texts):
-        raw = _bytes(text)
-        chunks = max(1, -(-(len(raw) - WIDTH + 1) // STEP) - 1)
-        for j, a in enumerate(STEP * rng.choice(chunks, SAMPLE_CHUNKS, replace=chunks < SAMPLE_CHUNKS)):
-            part = raw[a : a + length]
-            data[i, j, : len(part)], size[i, j] = part, len(part) - WIDTH + 1
+    data = np.frombuffer(b"".join(c.ljust(CHUNK_BYTES, b"\0") for chunks in texts for c in chunks), np.uint8).reshape(len(texts), SAMPLE_CHUNKS, CHUNK_BYTES)
+    size = np.array([[len(c) - WIDTH + 1 for c in chunks] for chunks in texts])
     places = np.arange(2 * STEP)
     p = {
         "tables": rng.normal(0, 0.15, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -101,14 +119,14 @@ def train(texts: list[str], good: np.ndarray, seed: int = 7) -> dict[str, np.nda
     step = 0
     for epoch in range(EPOCHS):
         rate = 0.02 * (1 - epoch / EPOCHS) + 0.001
-        for rows in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 64)):
+        for rows in np.array_split(rng.permutation(len(data)), max(1, len(data) // 64)):
             x, n = data[rows], size[rows]
             real = (places < n[..., None])[..., None]
             act = _responses(x, p["tables"], p["bias"]) * real
             chunk = act.sum(axis=2) / n[..., None]
             top = chunk.argmax(axis=1)
             pooled = np.concatenate([np.take_along_axis(chunk, top[:, None], 1)[:, 0], chunk.mean(axis=1)], axis=1)
-            score = 1 / (1 + np.exp(-np.clip(pooled @ p["out"] + p["base"], -30, 30)))
+            score = _probability(pooled @ p["out"] + p["base"])
             error = ((score - good[rows]) / len(rows)).astype(np.float32)
             back = error[:, None] * p["out"]
             to_chunk = np.repeat(back[:, None, FILTERS:] / SAMPLE_CHUNKS, SAMPLE_CHUNKS, axis=1)
@@ -129,6 +147,19 @@ def train(texts: list[str], good: np.ndarray, seed: int = 7) -> dict[str, np.nda
     return p
 
 
+def fit_output(features: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> dict[str, np.ndarray]:
+    """The output unit as a logistic regression on pooled features, by Newton's method."""
+    middle, spread = features.mean(axis=0), features.std(axis=0) + 1e-6
+    x = np.column_stack([(features - middle) / spread, np.ones(len(features))])
+    penalty = np.append(np.full(features.shape[1], ridge), 1e-3)
+    w = np.zeros(x.shape[1])
+    for _ in range(25):
+        p = _probability(x @ w)
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (good - p) - penalty * w)
+    out = w[:-1] / spread
+    return {"out": out, "base": np.array([w[-1] - middle @ out])}
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document belongs to the fold that training never sees."""
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(FOLDS)) == 0, F.lit(False))
@@ -138,14 +169,30 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """Train on at most ``sample_rows`` labelled documents outside the held-out fold.
 
     The sample is the labelled rows with the smallest hashes of their ids, so
-    reruns learn the same model. Without labelled rows every score is 0.5.
+    reruns learn the same model. Without labelled rows every score is 0.5. The
+    driver gets a few chunks and a few numbers for each of them, however long
+    their texts are.
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    if not rows:
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "quality-sample")
+
+    @F.pandas_udf("array<binary>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return pd.Series([some_chunks(t) for t in texts])
+
+    rows = sample.select("doc_id", "quality", cut("text").alias("chunks")).toPandas().sort_values("doc_id")
+    if not len(rows):
         return {"tables": np.zeros((WIDTH, 256, 1), np.float32), "bias": np.zeros(1, np.float32), "out": np.zeros(2), "base": np.zeros(1)}
-    return train([r.text for r in rows], np.array([r.quality for r in rows], np.float32))
+    model = train_filters(rows["chunks"].to_list(), rows["quality"].to_numpy(np.float32))
+
+    @F.pandas_udf("array<double>")
+    def pooled(texts: pd.Series) -> pd.Series:
+        pairs = pair_tables(model)
+        return pd.Series([pooled_features(t, pairs).astype(float) for t in texts])
+
+    found = sample.select("doc_id", "quality", pooled("text").alias("features")).toPandas().sort_values("doc_id")
+    return model | fit_output(np.stack(found["features"].to_list()), found["quality"].to_numpy(float))
 
 
 def with_quality(docs: DataFrame, model: dict[str, np.ndarray], name: str = "score") -> DataFrame:
