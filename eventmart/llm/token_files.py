@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from eventmart.session import materialize
+
 BLOCK_BYTES = 1 << 20
 #: Files up to this size are read as one value; one task reads about as much of a larger file.
 RANGE_BYTES = 1 << 26
@@ -91,18 +93,24 @@ def count_tokens(blocks: DataFrame, end_id: int, width: int = 2) -> DataFrame:
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in batches:
             ids = [np.frombuffer(d or b"", f"<u{width}", len(d or b"") // width) for d in x.pop("data")]
-            yield x.assign(tokens=[len(i) for i in ids], ends=[np.flatnonzero(i == end_id) for i in ids])
-
-    found = blocks.select("file", "block", "data").mapInPandas(scanned, "file string, block int, tokens long, ends array<long>")
-    order = W.partitionBy("file").orderBy("block")
+            # A name for each row, by which the scan's results find back to it.
+            row = np.random.default_rng().integers(0, 1 << 63, len(x))
+            yield x.assign(row=row, tokens=[len(i) for i in ids], ends=[np.flatnonzero(i == end_id) for i in ids])
+
+    # Written once: the scan reads a few numbers of each block, never the closing ids of a whole file.
+    found = blocks.select("file", "block", "data").mapInPandas(scanned, "file string, block int, row long, tokens long, ends array<long>")
+    found = materialize(found, "token-blocks")
+    order = W.partitionBy("file").orderBy("block", "row")
     before = order.rowsBetween(W.unboundedPreceding, -1)
-    found = found.withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    found = found.withColumn("ends", F.transform("ends", lambda e: e + F.col("first")))
-    found = (
-        found.withColumn("documents", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-        .withColumn("open", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)) + 1)
-        .withColumn("last", F.lead("block").over(order).isNull())
+    scan = found.select("file", "block", "row", "tokens", F.size("ends").alias("closing"), F.array_max("ends").alias("final"))
+    scan = scan.withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0))).select(
+        F.col("row").alias("of_row"),
+        "first",
+        F.coalesce(F.sum("closing").over(before), F.lit(0)).alias("documents"),
+        (F.coalesce(F.max(F.col("final") + F.col("first")).over(before), F.lit(-1)) + 1).alias("open"),
+        F.lead("block").over(order).isNull().alias("last"),
     )
+    found = found.join(scan, F.col("row") == F.col("of_row")).withColumn("ends", F.transform("ends", lambda e: e + F.col("first")))
     # The tokens after a file's last closing id make an open document that ends with the file.
     total = F.col("first") + F.col("tokens")
     begun = F.coalesce(F.array_max("ends") + 1, F.col("open"))
