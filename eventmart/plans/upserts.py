@@ -46,19 +46,19 @@ def merge_into(
     """
     keys = [key] if isinstance(key, str) else list(key)
     bucket = bucket_of(F.struct(*keys), buckets)
-    upd = updates.withColumn("bucket", bucket)
     begun = f"{table}/_finished_first_write"
     # Spark's own mark may be switched off, so the table keeps one too.
-    if not path_exists(spark, begun) and not path_exists(spark, f"{table}/_SUCCESS"):
-        if path_exists(spark, table) and spark.read.format("binaryFile").load(table).select("path").take(1):
-            raise RuntimeError(f"{table} holds files of a write that did not finish: remove them, then merge all batches again")
-        if not upd.isEmpty():  # an empty write would leave a table without a schema
-            overwrite_parquet(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
-            write_mark(spark, begun)
-        return
-    # The batch state is read twice (touched buckets, then the merge): keep it.
-    upd = upd.persist(StorageLevel.MEMORY_AND_DISK)
+    new = not path_exists(spark, begun) and not path_exists(spark, f"{table}/_SUCCESS")
+    if new and path_exists(spark, table) and spark.read.format("binaryFile").load(table).select("path").take(1):
+        raise RuntimeError(f"{table} holds files of a write that did not finish: remove them, then merge all batches again")
+    # The batch state is read twice (is it empty, or which buckets does it touch; then the merge): keep it.
+    upd = updates.withColumn("bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if new:
+            if not upd.isEmpty():  # an empty write would leave a table without a schema
+                write_partitioned(combine(upd.drop("bucket")).withColumn("bucket", bucket), table, ["bucket"])
+                write_mark(spark, begun)
+            return
         touched = [r.bucket for r in upd.select("bucket").distinct().collect()]
         stored = spark.read.parquet(table).where(F.col("bucket").isin(touched))
         merged = combine(stored.drop("bucket").unionByName(upd.drop("bucket"), allowMissingColumns=True))
