@@ -1,7 +1,9 @@
 """Streaming jobs over a folder of event files.
 
 Sources are Parquet files with the event log's schema (or the raw JSON lines'
-schema) arriving in a folder; ``max_files`` bounds each micro-batch. Queries
+schema) arriving in a folder. A micro-batch takes what has arrived, up to
+``BATCH_BYTES``, so that many small files do not each cost a batch of their own;
+``max_files`` bounds it by a number of files instead. Queries
 run with ``availableNow`` triggers: they process everything present and stop,
 which is how a scheduled incremental job runs; running again later picks up
 only new files from the checkpoint.
@@ -54,8 +56,12 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def read_event_stream(spark: SparkSession, source: str, max_files: int = 1, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+BATCH_BYTES = 4 << 30
+
+
+def read_event_stream(spark: SparkSession, source: str, max_files: int | None = None, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def _run(query) -> None:
@@ -64,7 +70,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_raw_landing(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int = 1) -> None:
+def stream_raw_landing(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None) -> None:
     """Flatten arriving events and append them to the raw zone, partitioned by landing date.
 
     The file sink records each committed micro-batch in its own log, so files
@@ -76,6 +82,7 @@ def stream_raw_landing(spark: SparkSession, source: str, target: str, checkpoint
         flat.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
+    flat = flat.hint("rebalance", F.col("landing_date"))
         .partitionBy("landing_date")
         .trigger(availableNow=True)
         .start()
@@ -100,7 +107,28 @@ def _upsert_sink(table: str, keys: list[str], buckets: int):
     return write
 
 
-def stream_event_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1, buckets: int = 64) -> None:
+def _merge_sink(table: str, key: str, combine: Callable[[DataFrame], DataFrame], buckets: int):
+    """Merges each micro-batch into the table; ``combine`` may see the same rows again."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_into(batch.sparkSession, table, combine(batch), key, combine, buckets)
+
+    return write
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    rest = [c for c in FLAT_COLUMNS if c != "id"]
+    first = rows.groupBy("id").agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("_e"))
+    return first.select("id", *[F.col(f"_e.{c}").alias(c) for c in rest])
+
+
+def _widest_spans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("aggregate_id").agg(
+        F.min("order_accepted_time").alias("order_accepted_time"), F.max("order_fulfilled_time").alias("order_fulfilled_time")
+    )
+
+
+def stream_event_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep each event id once: the first delivered copy, however late copies come.
 
     The state holds the earliest copy per id seen so far (no watermark: copies
@@ -125,7 +153,7 @@ def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*FLAT_COLUMNS)
 
 
-def stream_order_completion(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1, buckets: int = 64) -> None:
+def stream_order_completion(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep each order's earliest and latest accepted-or-fulfilled time current."""
     flat = flat_events(read_event_stream(spark, source, max_files))
     spans = (
@@ -147,7 +175,7 @@ def read_order_completion(spark: SparkSession, table: str) -> DataFrame:
     return completion_columns(spark.read.parquet(table))
 
 
-def stream_event_type_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int = 1, buckets: int = 64) -> None:
+def stream_event_type_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Hourly event counts per type by event time, corrected as late events arrive.
 
     No watermark is set, so no event is dropped for lateness; every hour
@@ -171,7 +199,7 @@ def read_event_type_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select("window_start", "window_end", "type", "events")
 
 
-def stream_json_ingest(spark: SparkSession, source: str, raw: str, quarantine: str, checkpoint: str, max_files: int = 1) -> None:
+def stream_json_ingest(spark: SparkSession, source: str, raw: str, quarantine: str, checkpoint: str, max_files: int | None = None) -> None:
     """Parse arriving JSON lines; land valid events and quarantine the rest.
 
     Each micro-batch writes into its own ``batch_id`` folder of both tables,
