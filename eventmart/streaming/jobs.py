@@ -8,14 +8,17 @@ run with ``availableNow`` triggers: they process everything present and stop,
 which is how a scheduled incremental job runs; running again later picks up
 only new files from the checkpoint.
 
-Aggregating jobs keep their running state in Spark's state store and emit
-updated groups per micro-batch. Emitted rows carry the group's full current
-value, so the sink replaces stored rows by key; a replayed micro-batch writes
-the same values again and changes nothing.
+Where merging the same rows twice changes nothing (first copies, earliest and
+latest times), the table itself is the running state: each micro-batch is merged
+into it by key. Counts keep their state in Spark's state store, and a micro-batch
+replaces the stored rows of its groups by their full current value. Either way a
+replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,14 +78,15 @@ def stream_raw_landing(spark: SparkSession, source: str, target: str, checkpoint
 
     The file sink records each committed micro-batch in its own log, so files
     of a batch that failed midway are never read, and a replayed batch is not
-    written twice.
+    written twice. Days are brought together first, so that a day gets a few
+    files from each micro-batch and not one from every task.
     """
     flat = flat_events(read_event_stream(spark, source, max_files)).withColumn("landing_date", utc_date("received_at"))
+    flat = flat.hint("rebalance", F.col("landing_date"))
     q = (
         flat.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
-    flat = flat.hint("rebalance", F.col("landing_date"))
         .partitionBy("landing_date")
         .trigger(availableNow=True)
         .start()
@@ -131,18 +135,13 @@ def _widest_spans(rows: DataFrame) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep each event id once: the first delivered copy, however late copies come.
 
-    The state holds the earliest copy per id seen so far (no watermark: copies
-    may arrive at any delay), and the table is upserted with each change.
+    The table holds the earliest copy per id seen so far, whatever the delay at
+    which others arrive.
     """
     flat = flat_events(read_event_stream(spark, source, max_files))
-    rest = [c for c in FLAT_COLUMNS if c != "id"]
-    first = flat.groupBy("id").agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("_e")).select(
-        "id", *[F.col(f"_e.{c}").alias(c) for c in rest]
-    )
     q = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_sink(table, ["id"], buckets))
+        flat.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_sink(table, "id", _first_copies, buckets))
         .trigger(availableNow=True)
         .start()
     )
@@ -156,15 +155,12 @@ def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_order_completion(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep each order's earliest and latest accepted-or-fulfilled time current."""
     flat = flat_events(read_event_stream(spark, source, max_files))
-    spans = (
-        flat.where(F.col("type").isin(*COMPLETION_TYPES))
-        .groupBy("aggregate_id")
-        .agg(F.min("event_timestamp").alias("order_accepted_time"), F.max("event_timestamp").alias("order_fulfilled_time"))
+    times = flat.where(F.col("type").isin(*COMPLETION_TYPES)).select(
+        "aggregate_id", F.col("event_timestamp").alias("order_accepted_time"), F.col("event_timestamp").alias("order_fulfilled_time")
     )
     q = (
-        spans.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_sink(table, ["aggregate_id"], buckets))
+        times.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_sink(table, "aggregate_id", _widest_spans, buckets))
         .trigger(availableNow=True)
         .start()
     )
