@@ -4,7 +4,9 @@ Vectors are projected to a few dimensions and ordered along several Hilbert
 curves, each with its own projection and shift. Near vectors tend to be near on
 at least one curve. Every curve is cut into blocks of neighbouring keys, and a
 query searches the blocks around its own on each curve; what the curves find is
-merged and ranked by the original vectors.
+merged and ranked by the original vectors. The sample that scales the curves also
+gives each query a score that its neighbours are sure to reach, so a block returns
+only the few rows above it.
 
 How many blocks a window needs depends on the data, so it is measured: a bounded
 sample of vectors is searched exactly, and the narrowest window that would have
@@ -21,12 +23,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
-from eventmart.llm.vectors import FOUND, SLICE_QUERIES, best_in_block, distinct_vectors, embeddings, matrix, merge_found, search_block, usable
+from eventmart.llm.vectors import SLICE_QUERIES, best_in_block, distinct_vectors, embeddings, least_of_best, matrix, search_above, usable
 from eventmart.session import materialize
 
 CURVES, DIMENSIONS, BITS = 2, 8, 7
-BLOCK_ROWS, MAX_BLOCKS = 2_048, 4_096
+BLOCK_ROWS, MAX_BLOCKS = 8_192, 4_096
 SAMPLE_QUERIES, SAMPLE_ROWS, RECALL = 256, 10_000, 0.97
 
 
@@ -101,7 +104,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for x in batches:
                 if len(x):
-                    yield x[head].assign(keys=list(curves.keys(matrix(x["vector"]), query)))
+                    v = matrix(x["vector"])
+                    keyed = x[head].assign(keys=list(curves.keys(v, query)))
+                    yield keyed.assign(least=least_of_best(v, sample, k)) if query else keyed
 
         return run
 
@@ -117,7 +122,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL
         return np.column_stack([np.searchsorted(cut, keys[:, c], side="right") for c, cut in enumerate(cuts)])
 
     queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct()
-    queries = materialize(queries.mapInPandas(keyed(True, ["query_id", "vector"]), "query_id long, vector array<double>, keys array<long>"), "hilbert-queries")
+    queries = materialize(queries.mapInPandas(keyed(True, ["query_id", "vector"]), "query_id long, vector array<double>, keys array<long>, least double"), "hilbert-queries")
     reach = window_for(data, queries, block_of, blocks, k, recall)
     slices = slices_for(queries, block_of, blocks, reach)
 
@@ -143,10 +148,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, recall: float = RECALL
                         real = (at >= 0) & (at < blocks)
                         yield x[real].assign(to_curve=c, to_block=at[real], to_slice=mixed[real] % slices[c, at[real]])
 
-    sent = queries.mapInPandas(to_windows, "query_id long, vector array<double>, to_curve int, to_block int, to_slice int")
+    sent = queries.mapInPandas(to_windows, "query_id long, vector array<double>, least double, to_curve int, to_block int, to_slice int")
     dealt = data.mapInPandas(to_blocks, "vector array<double>, ids array<long>, curve int, block int, slice int")
-    found = sent.groupBy("to_curve", "to_block", "to_slice").cogroup(dealt.groupBy("curve", "block", "slice")).applyInPandas(lambda key, a, b: search_block(key, a, b, k), FOUND)
-    return merge_found(found, k, -F.col("hit.low"))
+    found = sent.groupBy("to_curve", "to_block", "to_slice").cogroup(dealt.groupBy("curve", "block", "slice")).applyInPandas(
+        lambda a, b: search_above(a, b, k), "query_id long, low double, vec_id long"
+    )
+    # Several curves may find the same row.
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy("low", "vec_id"))
+    return found.distinct().select("query_id", rank.alias("rank"), "vec_id", (-F.col("low")).alias("score")).where(F.col("rank") <= k)
 
 
 def slices_for(queries: DataFrame, block_of, blocks: int, reach: int) -> np.ndarray:

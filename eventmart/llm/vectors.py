@@ -68,6 +68,42 @@ def search_block(key, queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.D
     return pd.DataFrame(found, columns=["query_id", "found"])
 
 
+def least_of_best(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """A score that each query's ``k`` best are sure to reach, from different vectors of the searched table."""
+    if len(sample) <= k:
+        return np.full(len(queries), -np.inf)
+    # One more than k, since the query may be among them.
+    parts = [np.partition(queries[at : at + ROWS] @ sample.T, -k - 1, axis=1)[:, -k - 1] for at in range(0, len(queries), ROWS)]
+    return np.concatenate(parts)
+
+
+def search_above(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Up to ``k`` best hits of each query in a block, of those that reach the query's ``least`` score.
+
+    Most blocks hold few such rows, so the cost of a block is that of one matrix product.
+    """
+    out = [pd.DataFrame({"query_id": np.array([], np.int64), "low": np.array([], float), "vec_id": np.array([], np.int64)})]
+    if len(queries) and len(data):
+        asked, rows, own = matrix(queries["vector"]), matrix(data["vector"]), queries["query_id"].to_numpy()
+        least = queries["least"].to_numpy()
+        # A hair below, since a product rounds in its own order.
+        least = least - 1e-9 * (1 + np.where(np.isfinite(least), np.abs(least), 0))
+        size, ids = data["ids"].map(len).to_numpy(), np.concatenate(data["ids"].to_list())
+        first = size.cumsum() - size
+        for at in range(0, len(asked), ROWS):
+            some = asked[at : at + ROWS]
+            query, row = np.nonzero(some @ rows.T >= least[at : at + ROWS, None])
+            score, copies = (rows[row] * some[query]).sum(axis=1), size[row]
+            nth = np.arange(copies.sum()) - np.repeat(copies.cumsum() - copies, copies)
+            who, query, score = ids[np.repeat(first[row], copies) + nth], np.repeat(query, copies) + at, np.repeat(score, copies)
+            order = np.lexsort((who, -score, query))
+            order = order[who[order] != own[query[order]]]
+            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            order = order[rank < k]
+            out.append(pd.DataFrame({"query_id": own[query[order]], "low": -score[order], "vec_id": who[order]}))
+    return pd.concat(out, ignore_index=True)
+
+
 def merge_found(found: DataFrame, k: int, score: Column) -> DataFrame:
     """The ``k`` best of all blocks: query_id, rank from 1, vec_id and score."""
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))

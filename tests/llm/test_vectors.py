@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventmart.llm import hilbert, voronoi
-from eventmart.llm.vectors import usable
+from eventmart.llm.vectors import least_of_best, search_above, usable
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,13 @@ def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert.hilbert_key(cells, 3))]
     assert set(np.abs(np.diff(path, axis=0)).sum(axis=1)) == {1}
+
+
+def test_a_block_returns_only_rows_that_can_be_among_the_best(table):
+    data = table[400:].astype(float)
+    least = least_of_best(data[:3], data[:300], 5)
+    queries = pd.DataFrame({"query_id": [0, 1, 2], "vector": list(data[:3]), "least": least})
+    rest = pd.DataFrame({"ids": [np.array([i]) for i in range(300, 500)], "vector": list(data[300:])})
+    found = search_above(queries, rest, 5)
+    want = {(q, i) for q in range(3) for i in _best(data, q, 5) if i >= 300}
+    assert want <= set(zip(found["query_id"], found["vec_id"])) and len(found) < 3 * 5
