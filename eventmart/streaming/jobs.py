@@ -112,10 +112,13 @@ def _upsert_sink(table: str, keys: list[str], buckets: int):
 
 
 def _merge_sink(table: str, key: str, combine: Callable[[DataFrame], DataFrame], buckets: int):
-    """Merges each micro-batch into the table; ``combine`` may see the same rows again."""
+    """Merges each micro-batch into the table; ``combine`` may see the same rows again.
+
+    New rows are combined once, together with the stored ones.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, combine(batch), key, combine, buckets)
+        merge_into(batch.sparkSession, table, batch, key, combine, buckets)
 
     return write
 

@@ -55,3 +55,17 @@ def test_a_new_table_has_few_files_without_adaptive_execution(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(list((tmp_path / "t").rglob("*.parquet"))) == 4
     assert spark.read.parquet(table).count() == 1000
+
+
+def test_a_micro_batch_is_combined_once(spark, tmp_path):
+    calls = []
+
+    def combine(rows):
+        calls.append(rows.columns)
+        return rows.distinct()
+
+    write = jobs._merge_sink(str(tmp_path / "t"), "k", combine, 4)
+    for ids in (range(3), range(2, 5)):
+        write(spark.createDataFrame([(i,) for i in [*ids, *ids]], "k long"), 0)
+    assert len(calls) == 2
+    assert sorted(r.k for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [0, 1, 2, 3, 4]
