@@ -49,11 +49,13 @@ def identity_links(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("data.name").alias("name"),
         F.col("data.birthdate").alias("birthdate"),
     ).where(F.col("cid").isNotNull() & (F.col("cid") != ""))
-    triples = payload.distinct()
+    # Written once: names are normalized for distinct rows only, and not for every event.
+    triples = materialize(payload.distinct(), "identity-payloads")
     nodes = triples.select("cid").distinct()
     person = triples.select(
         "cid", normalize_name(F.col("name")).alias("n"), valid_date("birthdate").alias("b")
     ).where(F.col("n").isNotNull() & (F.col("n") != "") & F.col("b").isNotNull())
+    person = materialize(person.distinct(), "identity-persons")
     groups = person.groupBy("n", "b").agg(F.min("cid").alias("hub"))
     edges = person.join(groups, ["n", "b"]).where(F.col("cid") != F.col("hub")).select(
         F.col("cid").alias("src"), F.col("hub").alias("dst")
@@ -105,7 +107,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 def identity_clusters(nested: DataFrame) -> DataFrame:
     """One row per normalized customer id: its cluster id and cluster size."""
     nodes, edges = identity_links(nested)
-    labels = connected_components(nodes, edges)
+    # Most ids have no links; they are clusters of their own and stay out of the rounds.
+    linked = edges.select(F.explode(F.array("src", "dst")).alias("cid")).distinct()
+    found = connected_components(linked, edges)
+    labels = nodes.join(found, F.col("cid") == F.col("node"), "left").select(
+        F.col("cid").alias("node"), F.coalesce("label", "cid").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"

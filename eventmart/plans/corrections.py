@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.text import normalized_kind as normalized
 from eventmart.plans.warehouse import DEFAULT_TABLES, event_tables, fixed_clock, table_path, write_summaries
-from eventmart.session import path_exists, write_mark
+from eventmart.session import materialize, path_exists, write_mark
 from eventmart.sources.sinks import overwrite_parquet
 
 
@@ -86,13 +86,20 @@ def with_merged_accounts(flat: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``accounts`` gives each merged id, trimmed and lower-cased (``customer_id``),
     the id that replaces it (``cluster_id``). Other ids keep their exact text.
+
+    A customer's own events need one lookup for both ids. The other subjects,
+    orders as a rule, are looked up by their ids alone, and the few merged ones
+    among them are written, so that whole events need not be shuffled for them.
     """
-    rows = flat
-    for column in ("customer_id", "aggregate_id"):
-        new = accounts.select(F.col("customer_id").alias("_merged"), F.col("cluster_id").alias("_into"))
-        rows = rows.join(new, normalized(F.col(column)) == F.col("_merged"), "left")
-        rows = rows.withColumn(column, F.coalesce("_into", column)).drop("_merged", "_into")
-    return rows.select(*flat.columns)
+    customer, subject = normalized("customer_id"), normalized("aggregate_id")
+    new = accounts.select(F.col("customer_id").alias("_merged"), F.col("cluster_id").alias("_into"))
+    others = flat.where(~customer.eqNullSafe(subject)).select(subject.alias("_merged")).distinct()
+    subjects = materialize(new.join(others, "_merged", "left_semi"), "merged-subjects")
+    subjects = subjects.select(F.col("_merged").alias("_subject"), F.col("_into").alias("_subject_into"))
+    rows = flat.join(new, customer == F.col("_merged"), "left").join(subjects, subject == F.col("_subject"), "left")
+    own = F.when(customer == subject, F.col("_into"))
+    changed = {"customer_id": F.coalesce("_into", "customer_id"), "aggregate_id": F.coalesce(own, "_subject_into", "aggregate_id")}
+    return rows.select(*[changed.get(c, F.col(c)).alias(c) for c in flat.columns])
 
 
 def merge_accounts(spark: SparkSession, root: str, accounts: DataFrame, as_of=None, run_ts=None, user: str = "etl") -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from eventmart.jobs import ingest
 from eventmart.operators.customers import merge_candidates
-from eventmart.operators.identity import identity_clusters
+from eventmart.operators.events import flat_events
+from eventmart.operators.identity import identity_clusters, identity_links
 from eventmart.plans import corrections, tenant
 from eventmart.plans.quarantine import ingest_lines, read_line_events, replay_quarantine
 from eventmart.plans.upserts import build_event_store, merge_event_lines, merge_into, read_event_store
@@ -193,3 +194,19 @@ def test_a_refresh_without_rows_counts(spark, tmp_path):
     report = refresh(spark, spark.createDataFrame([], EVENT), str(tmp_path), None, *CLOCK).collect()
     assert {(r.table_name, r.rows_written) for r in report[:4]} == {(t, 0) for t in list(TABLE_FOLDERS)[:4]}
     assert all(r.row_count > 0 for r in report) and all(r.rows_written == r.row_count for r in report[4:])
+
+
+def test_names_are_normalized_before_links_are_made(spark):
+    nodes, edges = identity_links(spark.createDataFrame(EVENTS, EVENT))
+    assert "_normalize_names" not in edges._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.cid for r in nodes.collect()) == ["cus_1", "cus_2", "cus_3"]
+    assert [tuple(r) for r in edges.collect()] == [("cus_2", "cus_1")]
+
+
+def test_merged_ids_are_replaced_where_the_customer_is_another_or_missing(spark):
+    rows = [event(1, " CUS_2", "note", None), event(2, "cus_2", "note", "cus_9"), event(3, "cus_9", "note", "Cus_2"), event(4, "cus_2", "note", "CUS_2"), event(5, "ord_1", "note", None)]
+    accounts = spark.createDataFrame([("cus_1", "cus_1"), ("cus_2", "cus_1")], "customer_id string, cluster_id string")
+    got = corrections.with_merged_accounts(flat_events(spark.createDataFrame(rows, EVENT)), accounts)
+    assert sorted((r.id, r.aggregate_id, r.customer_id) for r in got.collect()) == [
+        ("e1", "cus_1", None), ("e2", "cus_1", "cus_9"), ("e3", "cus_9", "cus_1"), ("e4", "cus_1", "cus_1"), ("e5", "ord_1", None)
+    ]
