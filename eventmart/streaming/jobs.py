@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from eventmart.functions.times import utc_date
 from eventmart.operators.events import FLAT_COLUMNS, flat_events
 from eventmart.operators.ingest import INGEST_COLUMNS, parse_event_lines
-from eventmart.operators.orders import COMPLETION_TYPES, completion_columns
+from eventmart.operators.orders import COMPLETION_TYPES, completion_columns, widest_spans
 from eventmart.plans.upserts import merge_into
 from eventmart.sources.sinks import replace_slice
 
@@ -129,12 +129,6 @@ def _first_copies(rows: DataFrame) -> DataFrame:
     return first.select("id", *[F.col(f"_e.{c}").alias(c) for c in rest])
 
 
-def _widest_spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("aggregate_id").agg(
-        F.min("order_accepted_time").alias("order_accepted_time"), F.max("order_fulfilled_time").alias("order_fulfilled_time")
-    )
-
-
 def stream_event_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Keep each event id once: the first delivered copy, however late copies come.
 
@@ -163,7 +157,7 @@ def stream_order_completion(spark: SparkSession, source: str, table: str, checkp
     )
     q = (
         times.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_sink(table, "aggregate_id", _widest_spans, buckets))
+        .foreachBatch(_merge_sink(table, "aggregate_id", widest_spans, buckets))
         .trigger(availableNow=True)
         .start()
     )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from eventmart.operators.events import duplicate_event_report
+from eventmart.operators.events import duplicate_event_report, flat_events
+from eventmart.operators.orders import completion_spans, completion_table
 from eventmart.plans import batches
 from eventmart.streaming.jobs import EVENT_SCHEMA
 
@@ -28,3 +29,9 @@ def test_only_repeated_ids_go_through_distinct_counts(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.index("Join LeftSemi")
     assert [(r.id, r.copies, r.deliveries, r.variants) for r in report.collect()] == [("e0", 2, 2, 2)]
+
+
+def test_stored_order_summaries_are_shuffled_once(spark):
+    rows = completion_table(completion_spans(flat_events(events(spark))))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows.count() == 6
