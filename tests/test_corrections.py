@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +211,11 @@ def test_merged_ids_are_replaced_where_the_customer_is_another_or_missing(spark)
     assert sorted((r.id, r.aggregate_id, r.customer_id) for r in got.collect()) == [
         ("e1", "cus_1", None), ("e2", "cus_1", "cus_9"), ("e3", "cus_9", "cus_1"), ("e4", "cus_1", "cus_1"), ("e5", "ord_1", None)
     ]
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    built(spark, str(tmp_path))
+    corrections.erase_customers(spark, str(tmp_path), ["cus_1"], *CLOCK)
+    for table in TABLE_FOLDERS:
+        files = list(Path(table_path(str(tmp_path), table)).glob("*.parquet"))
+        assert files and all(".zstd." in f.name for f in files)
