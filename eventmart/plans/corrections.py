@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.text import normalized_kind as normalized
@@ -107,11 +107,21 @@ def merge_accounts(spark: SparkSession, root: str, accounts: DataFrame, as_of=No
     correct_events(spark, root, lambda flat: with_merged_accounts(flat, accounts), as_of, run_ts, user)
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """96 bits that tell rows apart, by two hash functions.
+
+    Hashes skip NULL, so each value goes in with a mark that says whether it is there.
+    """
+    values = [v for c in columns for v in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*values).alias("_h"), F.hash(*values).alias("_g")]
+
+
 def repair_tables(spark: SparkSession, root: str, as_of=None, run_ts=None, user: str = "etl") -> DataFrame:
     """Compare dimension and facts with the raw zone, and rebuild those that doubled or lost rows.
 
     Returns table_name, missing_rows, surplus_rows (both before the repair) and
-    row_count (after it). Rows are compared on all but their audit columns.
+    row_count (after it). Rows are compared on all but their audit columns, by a
+    digest, since whole rows would be shuffled for every table.
     Sound tables are left alone; the summaries are rebuilt in any case.
     """
     as_of, run_ts = fixed_clock(as_of, run_ts)
@@ -119,11 +129,12 @@ def repair_tables(spark: SparkSession, root: str, as_of=None, run_ts=None, user:
     for table, wanted in event_tables(spark.read.parquet(table_path(root, "raw_nested_df")), as_of, run_ts, user).items():
         path = table_path(root, table)
         columns = [c for c in wanted.columns if not c.startswith("etl_")]
-        balance = wanted.select(*columns, F.lit(-1).alias("_n"))
+        digest = row_digest(columns)
+        balance = wanted.select(*digest, F.lit(-1).alias("_n"))
         if path_exists(spark, path):
-            balance = balance.unionByName(spark.read.parquet(path).select(*columns, F.lit(1).alias("_n")))
+            balance = balance.unionByName(spark.read.parquet(path).select(*digest, F.lit(1).alias("_n")))
         # Equal rows are summed up before they are shuffled, so common ones cost no more than others.
-        off = balance.groupBy(*columns).agg(F.sum("_n").alias("_n"))
+        off = balance.groupBy("_h", "_g").agg(F.sum("_n").alias("_n"))
         missing, surplus = off.agg(*[F.coalesce(F.sum(F.greatest(s * F.col("_n"), F.lit(0))), F.lit(0)) for s in (-1, 1)]).first()
         if missing or surplus:
             overwrite_parquet(wanted, path)

@@ -213,6 +213,11 @@ def test_merged_ids_are_replaced_where_the_customer_is_another_or_missing(spark)
     ]
 
 
+def test_a_repair_compares_digests_that_tell_missing_values_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("a", None)], "x string, y string")
+    assert rows.select(*corrections.row_digest(["x", "y"])).distinct().count() == 5
+
+
 def test_tables_are_stored_compactly(spark, tmp_path):
     built(spark, str(tmp_path))
     corrections.erase_customers(spark, str(tmp_path), ["cus_1"], *CLOCK)
