@@ -107,13 +107,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 def identity_clusters(nested: DataFrame) -> DataFrame:
     """One row per normalized customer id: its cluster id and cluster size."""
     nodes, edges = identity_links(nested)
+    edges = materialize(edges, "identity-links")
     # Most ids have no links; they are clusters of their own and stay out of the rounds.
     linked = edges.select(F.explode(F.array("src", "dst")).alias("cid")).distinct()
     found = connected_components(linked, edges)
-    labels = nodes.join(found, F.col("cid") == F.col("node"), "left").select(
-        F.col("cid").alias("node"), F.coalesce("label", "cid").alias("label")
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    sizes = found.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    joined = found.join(sizes, "label").select(F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size")
+    # Apart from the others, so that a reader of larger clusters only need not look at every id.
+    alone = nodes.join(found, F.col("cid") == F.col("node"), "left_anti").select(
+        F.col("cid").alias("customer_id"), F.col("cid").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size")
     )
+    return joined.unionByName(alone)

@@ -87,13 +87,17 @@ def with_merged_accounts(flat: DataFrame, accounts: DataFrame) -> DataFrame:
     ``accounts`` gives each merged id, trimmed and lower-cased (``customer_id``),
     the id that replaces it (``cluster_id``). Other ids keep their exact text.
 
+    The accounts are stored once, so that Spark knows how few they are before it
+    plans the lookups: a short list is sent to the events, and no event is shuffled.
+
     A customer's own events need one lookup for both ids. The other subjects,
     orders as a rule, are looked up by their ids alone, and the few merged ones
     among them are written, so that whole events need not be shuffled for them.
     """
     customer, subject = normalized("customer_id"), normalized("aggregate_id")
-    new = accounts.select(F.col("customer_id").alias("_merged"), F.col("cluster_id").alias("_into"))
+    new = materialize(accounts.select(F.col("customer_id").alias("_merged"), F.col("cluster_id").alias("_into")), "merged-accounts")
     others = flat.where(~customer.eqNullSafe(subject)).select(subject.alias("_merged")).distinct()
+    others = others.join(new, "_merged", "left_semi")
     subjects = materialize(new.join(others, "_merged", "left_semi"), "merged-subjects")
     subjects = subjects.select(F.col("_merged").alias("_subject"), F.col("_into").alias("_subject_into"))
     rows = flat.join(new, customer == F.col("_merged"), "left").join(subjects, subject == F.col("_subject"), "left")

@@ -204,6 +204,23 @@ def test_names_are_normalized_before_links_are_made(spark):
     assert [tuple(r) for r in edges.collect()] == [("cus_2", "cus_1")]
 
 
+def test_merging_accounts_finds_the_clusters_once(spark):
+    clusters = identity_clusters(spark.createDataFrame(EVENTS, EVENT)).where("cluster_size > 1")
+    assert not any("identity-payloads" in f for f in clusters.inputFiles())
+    merged = corrections.with_merged_accounts(flat_events(spark.createDataFrame(EVENTS, EVENT)), clusters)
+    assert "Aggregate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    # The list of accounts is short, so no event is shuffled.
+    assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clusters_hold_every_id_once(spark):
+    rows = [*EVENTS, *EVENTS, event(9, "cus_4", "note", "cus_4", None), event(10, "cus_5", "note", "cus_5", "Ada", "soon"), event(11, "x", "note", " "), ("e12", "x", "note", None, None, None)]
+    got = identity_clusters(spark.createDataFrame(rows, EVENT)).collect()
+    assert sorted(map(tuple, got)) == [("cus_1", "cus_1", 2), ("cus_2", "cus_1", 2), ("cus_3", "cus_3", 1), ("cus_4", "cus_4", 1), ("cus_5", "cus_5", 1)]
+    nobody = spark.createDataFrame([], EVENT)
+    assert identity_clusters(nobody).collect() == []
+
+
 def test_merged_ids_are_replaced_where_the_customer_is_another_or_missing(spark):
     rows = [event(1, " CUS_2", "note", None), event(2, "cus_2", "note", "cus_9"), event(3, "cus_9", "note", "Cus_2"), event(4, "cus_2", "note", "CUS_2"), event(5, "ord_1", "note", None)]
     accounts = spark.createDataFrame([("cus_1", "cus_1"), ("cus_2", "cus_1")], "customer_id string, cluster_id string")
