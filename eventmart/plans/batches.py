batch_landing: write the raw zone of all pending runs in one pass over the log

Symptom: catching up with a backlog read and parsed the whole event log again for every run, so the cost grew with the number of runs.
Evidence: batch_landing read 3.20 million rows for 222 thousand events; idempotent_fact_reload, which lands the same way, read 35.9 million for 2.2 million events, with five passes over the log to land five runs.
Fix: the raw zone rows of all pending runs are written in one pass, each run's days to a version of its own; runs then build their other tables, rebuild the summaries and commit in date order as before. A landing that stops early can leave hidden raw rows of later runs on disk.
Effect: at 1 GB of input CPU 2025 -> 2003 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 4.52 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 235 -> 470 MB; at 6 GB of input CPU 6888 -> 6759 s, shuffle 20.12 -> 20.15 GB, spill 0.00 -> 0.00 GB, read 46.53 -> 24.54 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2014 -> 1650 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 4.52 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 235 -> 470 MB.

@@ -98,31 +98,52 @@ def read_landed(spark: SparkSession, root: str, table: str = RAW_ZONE, pending:
     return rows.join(F.broadcast(live), ["version", "landing_date"], "left_semi").drop("version")
 
 
-def write_batches(flat_dated: DataFrame, sizes: dict[dt.date, int], root: str, tables: tuple[str, ...], as_of, run_ts, user: str) -> str:
+def new_version() -> str:
+    return f"v-{uuid.uuid4().hex}"
+
+
+def land_runs(flat_dated: DataFrame, root: str, runs: dict[str, dict[dt.date, int]]) -> None:
+    """Write the raw zone of several runs in one pass over their events, not visible until committed.
+
+    ``runs`` gives the rows of each day by the version that the run commits.
+    """
+    run_of = [(day, i) for i, days in enumerate(runs.values()) for day in days]
+    run_of = flat_dated.sparkSession.createDataFrame(run_of, "_day date, _run int")
+    # One row per calendar day. Events without a landing time are counted as a day of their own.
+    rows = flat_dated.join(F.broadcast(run_of), F.col("landing_date").eqNullSafe(F.col("_day"))).drop("_day")
+    sizes = {day: n for days in runs.values() for day, n in days.items()}
+    _write_version(rows, table_path(root, RAW_ZONE), sizes, list(runs))
+
+
+def write_batches(
+    flat_dated: DataFrame, sizes: dict[dt.date, int], root: str, tables: tuple[str, ...], as_of, run_ts, user: str, landed: str | None = None
+) -> str:
     """Write the batches in ``flat_dated``, of these sizes, to a new version, not visible until committed.
 
     The raw zone comes first; the other tables are built from its new files, in
     which the days are already apart, so rows are shuffled once and not for each table.
+    ``landed`` names the version to use if its raw zone has been written before.
     """
     builders = {
         "customer_demographic": lambda f: customer_demographic(f, as_of, run_ts, user, carry=("landing_date",)),
         "aggregate_id_fl_fact": lambda f: aggregate_id_fact(f, run_ts, user, carry=("landing_date",)),
         "id_fl_fact": lambda f: id_fact(f, run_ts, user, carry=("landing_date",)),
     }
-    version = f"v-{uuid.uuid4().hex}"
-    landed = RAW_ZONE in tables
-    if landed:
-        raw = table_path(root, RAW_ZONE)
-        _write_version(flat_dated, raw, version, sizes)
-        flat_dated = flat_dated.sparkSession.read.schema(flat_dated.schema).parquet(f"{raw}/version={version}")
+    version = landed or new_version()
+    from_raw = RAW_ZONE in tables
+    if from_raw:
+        raw = f"{table_path(root, RAW_ZONE)}/version={version}"
+        if not landed:
+            _write_version(flat_dated, raw, sizes)
+        flat_dated = flat_dated.sparkSession.read.schema(flat_dated.schema).parquet(raw)
         write_shares(flat_dated, root, version)
     for table in tables:
         if table != RAW_ZONE:
-            rows, path = builders[table](flat_dated), table_path(root, table)
-            if landed:
-                append_parquet(rows, f"{path}/version={version}", ["landing_date"])
+            rows, path = builders[table](flat_dated), f"{table_path(root, table)}/version={version}"
+            if from_raw:
+                append_parquet(rows, path, ["landing_date"])
             else:
-                _write_version(rows, path, version, sizes)
+                _write_version(rows, path, sizes)
     return version
 
 
@@ -146,7 +167,7 @@ def _add_missing_shares(spark: SparkSession, root: str) -> None:
     held = live_batches(spark, root, CANCELLATIONS).select("landing_date")
     sizes = {r.landing_date: r.row_count for r in days.join(held, "landing_date", "left_anti").collect()}
     if sizes:
-        version = f"v-{uuid.uuid4().hex}"
+        version = new_version()
         write_shares(read_landed(spark, root).where(F.col("landing_date").isin(list(sizes))), root, version)
         commit(spark, root, DAILY_SHARES, version, sizes)
 
@@ -158,13 +179,19 @@ def rebuild_summaries(spark: SparkSession, root: str, as_of, pending: tuple[str,
     overwrite_parquet(cancellations_by_age_from_counts(counts, as_of), table_path(root, "probability_summary"))
 
 
-def _write_version(rows: DataFrame, path: str, version: str, sizes: dict[dt.date, int]) -> None:
-    """Write days side by side, each in as many parts as the largest of them needs."""
+def _write_version(rows: DataFrame, path: str, sizes: dict[dt.date, int], versions: list[str] | None = None) -> None:
+    """Write days side by side, each in as many parts as the largest of them needs.
+
+    ``path`` is the folder of a version, or that of the table if there are ``versions``, which rows give by number (``_run``).
+    """
     parts = math.ceil(max(sizes.values()) / ROWS_PER_FILE)
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
-    # An explicit task count: adaptive execution would gather small days in one task.
-    tasks = min(len(sizes) * parts, max(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    append_parquet(rows.repartition(tasks, "landing_date", part), f"{path}/version={version}", ["landing_date"])
+    # An explicit task count: adaptive execution would gather small days in one task. More runs get more tasks, not larger ones.
+    most = len(versions or [path]) * max(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows, folders = rows.repartition(min(len(sizes) * parts, most), "landing_date", part), ["landing_date"]
+    if versions:
+        rows, folders = rows.withColumn("version", F.lit(versions)[F.col("_run")]).drop("_run"), ["version", *folders]
+    append_parquet(rows, path, folders)
 
 
 def land_pending_batches(
@@ -182,8 +209,9 @@ def land_pending_batches(
 
     ``nested`` holds whole days as far as they have arrived. Days are landed in
     date order, ``days_per_run`` in each run (a long backlog is cheaper to catch
-    up with in larger runs). A run writes its days, rebuilds the summaries from
-    each day's share of them and then commits. ``stop_after_runs`` ends the job early. Returns the days of each run.
+    up with in larger runs). The raw zone rows of all runs are written first, in one
+    pass over ``nested``. A run then writes the other tables of its days, rebuilds the summaries from
+    each day's share of them and commits. ``stop_after_runs`` ends the job early. Returns the days of each run.
     """
     as_of, run_ts = fixed_clock(as_of, run_ts)
     flat = with_landing_date(flat_events(nested))
@@ -192,11 +220,13 @@ def land_pending_batches(
     pending = list(sizes)
     groups = [pending[i : i + days_per_run] for i in range(0, len(pending), days_per_run)]
     _add_missing_shares(spark, root)
-    for days in groups[:stop_after_runs]:
-        batch = flat.where(F.col("landing_date").isin(days))
-        version = write_batches(batch, {day: sizes[day] for day in days}, root, tables, as_of, run_ts, user)
-        rebuild_summaries(spark, root, as_of, (version, days))
-        commit(spark, root, with_shares(tables), version, {day: sizes[day] for day in days})
+    runs = {new_version(): {day: sizes[day] for day in days} for days in groups[:stop_after_runs]}
+    if runs and RAW_ZONE in tables:
+        land_runs(flat, root, runs)
+    for version, days in runs.items():
+        write_batches(flat.where(F.col("landing_date").isin(list(days))), days, root, tables, as_of, run_ts, user, version)
+        rebuild_summaries(spark, root, as_of, (version, list(days)))
+        commit(spark, root, with_shares(tables), version, days)
     return groups
 
 
@@ -216,6 +246,6 @@ def compact_raw_zone(spark: SparkSession, root: str) -> None:
     """
     sizes = {r.landing_date: r.row_count for r in live_batches(spark, root).collect()}
     if sizes:
-        version = f"v-{uuid.uuid4().hex}"
-        _write_version(read_landed(spark, root), table_path(root, RAW_ZONE), version, sizes)
+        version = new_version()
+        _write_version(read_landed(spark, root), f"{table_path(root, RAW_ZONE)}/version={version}", sizes)
         commit(spark, root, (RAW_ZONE,), version, sizes)
